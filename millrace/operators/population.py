@@ -112,9 +112,20 @@ def sale_lines(
     `start`/`end` are inclusive dates on the order's `ordered_at` (half-open on timestamps). Columns: every line
     column plus the header columns of `order_headers`.
     """
-    headers = order_headers(t).filter(F.col("order_status") != policy.cancelled)
+    base = sales_base(t, policy)
     if start is not None or end is not None:
-        headers = headers.filter(in_period("ordered_at", start, end))
+        base = base.filter(in_period("ordered_at", start, end))
+    return base
+
+
+def sales_base(t: Tables, policy: SalesPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The population over all dates. Its plan is the same on every call for a `Tables`, so a report run that
+    persists it once (see `plans.dashboard`) has every later report read the cached copy.
+
+    `ordered_at` is part of the copy-removal key (it depends on `order_id` alone), which lets a period filter on
+    it move below the aggregate and reach the order scan when nothing is cached.
+    """
+    headers = order_headers(t).filter(F.col("order_status") != policy.cancelled)
     headers = domestic(headers, t, policy)
     lines = t.sales_order_item.filter(line_tests(policy))
     joined = lines.join(headers, "order_id", "inner")
@@ -122,7 +133,7 @@ def sale_lines(
         # Drop every line of an order that has any type-23 line anywhere in the extract.
         orders_23 = t.sales_order_item.filter(F.col("sale_type_id") == TYPE_23).select("order_id")
         joined = joined.join(orders_23, "order_id", "left_anti")
-    return joined.dropDuplicates(["order_id", "item_id"])
+    return joined.dropDuplicates(["order_id", "item_id", "ordered_at"])
 
 
 def valid_sales(t: Tables, start=None, end=None, policy: SalesPolicy = DEFAULT_POLICY) -> DataFrame:
