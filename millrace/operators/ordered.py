@@ -4,6 +4,11 @@ A window ordered over the whole table (`Window.orderBy(...)` without `partitionB
 `global_running` instead range-partitions the rows on the sort key, computes positions and running sums inside each
 range, and adds the totals of all earlier ranges. Those per-range totals have one row per partition, so their size is
 bounded by the partition count and broadcasting them is safe.
+
+The range-partitioned frame feeds two branches (the rows and the per-range totals). Spark may plan its exchange once
+per branch, and each plan samples its own range bounds, so partition ids would disagree. `_pin` therefore turns the
+frame into one checkpointed RDD (written to the shared checkpoint folder) that both branches read: one set of bounds,
+and a lost executor's partitions are read back from the checkpoint instead of being re-partitioned.
 """
 
 from __future__ import annotations
@@ -11,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.session import shared_dir
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -18,6 +25,12 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _pin(df: DataFrame) -> DataFrame:
+    """One RDD for every branch that reads `df`, checkpointed lazily to the shared folder."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=False)
+
+
 def global_running(
     df: DataFrame,
     order_by: list[Column],
@@ -32,7 +45,7 @@ def global_running(
     sums = sums or {}
     n = _partitions(df, partitions)
     value_cols = {f"_val_{name}": expr for name, expr in sums.items()}
-    ranged = (
+    ranged = _pin(
         df.select("*", *[expr.alias(alias) for alias, expr in value_cols.items()])
         .repartitionByRange(n, *order_by)
         .withColumn("_range", F.spark_partition_id())
@@ -69,6 +82,50 @@ def global_running(
     return out.select(*keep, *extra)
 
 
+def previous_within(
+    df: DataFrame,
+    keys: list[str],
+    order_cols: list[str],
+    value: str,
+    out: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add `out`: the `value` of the preceding row of the same key in `order_by` order (NULL for the first row).
+
+    A window partitioned by the key would put a hot key (say, a third of all rows) into one task. Instead rows are
+    range-partitioned on (keys, order): a hot key spreads over several ranges. Inside a range the previous row is a
+    plain lag; the first row of a key in a range takes the last row of the nearest earlier non-empty range when that
+    row has the same key. Those per-range last rows are one row per partition, a bounded table that is broadcast.
+    `order_cols` sort ascending with NULL first and must make the order within a key total.
+    """
+    n = _partitions(df, partitions)
+    key_cols = [F.col(k) for k in keys]
+    order_by = [F.col(c).asc_nulls_first() for c in order_cols]
+    ranged = _pin(df.repartitionByRange(n, *[k.asc_nulls_first() for k in key_cols], *order_by).withColumn(
+        "_range", F.spark_partition_id()
+    ))
+    w = Window.partitionBy("_range", *keys).orderBy(*order_by)
+    local = ranged.select(
+        "*", F.lag(F.col(value)).over(w).alias("_local_prev"), F.row_number().over(w).alias("_pos_in_range")
+    )
+    order_struct = F.struct(*[F.col(k) for k in keys], *[F.col(c) for c in order_cols])
+    last = ranged.groupBy("_range").agg(
+        F.max_by(F.struct(F.struct(*key_cols).alias("k"), F.col(value).alias("v")), order_struct).alias("_last")
+    )
+    carried = last.select(
+        "_range",
+        F.last("_last", ignorenulls=True).over(
+            Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        ).alias("_before"),
+    )
+    joined = local.join(F.broadcast(carried), "_range", "left")
+    same_key = F.col("_before.k") == F.struct(*key_cols)
+    prev = F.when(
+        F.col("_pos_in_range") == 1, F.when(F.coalesce(same_key, F.lit(False)), F.col("_before.v"))
+    ).otherwise(F.col("_local_prev"))
+    return joined.select(*df.columns, prev.alias(out))
+
+
 def ranked_top(df: DataFrame, order_by: list[Column], top: int | None, rank: str = "rank") -> DataFrame:
     """The first `top` rows in a total order (all rows when `top` is None or <= 0) with a 1-based rank.
 
