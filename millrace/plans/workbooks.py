@@ -18,14 +18,19 @@ from pyspark.sql import functions as F
 from millrace.functions.dates import add_months, month_end, month_start
 from millrace.operators.population import KEEP_TYPE_23, sales_base
 from millrace.plans import backlog as B
+from millrace.plans import commissions as CM
+from millrace.plans import fiscal as FI
 from millrace.plans import defaults as D
 from millrace.plans import inventory as I
 from millrace.plans import margins as M
 from millrace.plans import sales as S
 from millrace.plans import trends as TR
+from millrace.plans.commercial import territory_audit_tables
 from millrace.plans.quality import check_constraints
 from millrace.plans.receivables import (
     PRODUCT_CLASSES,
+    collection_list,
+    collection_summaries,
     ledger_totals,
     payment_allocation,
     payment_summaries,
@@ -33,8 +38,16 @@ from millrace.plans.receivables import (
     receivables_ledger,
     reconcile,
 )
+from millrace.plans.salaries import salary_report_tables
 from millrace.session import shared_dir
-from millrace.sources.reports import run_stamp, write_report, write_table, write_text
+from millrace.sources.reports import (
+    read_report,
+    run_stamp,
+    write_by_owner,
+    write_report,
+    write_table,
+    write_text,
+)
 from millrace.sources.tables import Tables
 
 
@@ -242,6 +255,89 @@ def director_stock_job(t: Tables, as_of: date, out_root: str, months: int = 24,
         F.col("run") == run_stamp(as_of)).drop("run")
 
 
+def commission_statement_job(t: Tables, month: int, year: int, rule_sheet: str, out_root: str, house: str = "HOUSE",
+                             seller: str | None = None, include_foreign: bool = False, sep: str = ",") -> DataFrame:
+    """Load and validate the rule sheet, price the month's commissionable invoices, write detail and summaries.
+
+    Rows of the sheet whose rate or year failed to parse are written beside the statement. Returns the statement as
+    written.
+    """
+    raw = CM.read_rule_sheet(t.spark, rule_sheet, sep)
+    rules = CM.conform_rules(raw)
+    statement = CM.commissions(t, month, year, rules, house, seller, include_foreign)
+    stamp = f"{year:04d}{month:02d}"
+    write_table(statement, out_root, "commissions", "statement", stamp)
+    written = t.spark.read.parquet(os.path.join(out_root, "commissions", "statement")).filter(
+        F.col("run") == stamp).drop("run")
+    write_report({"summaries": CM.commission_summaries(written), "rule_issues": CM.rule_parse_issues(raw),
+                  "rules": rules}, out_root, "commissions", stamp)
+    return written
+
+
+def fiscal_ledger_job(t: Tables, start: date, end: date, lists, folder: str, stamp: str | None = None) -> DataFrame:
+    """Write the fiscal ledger of a period as ';'-separated UTF-8 text with a header, and its net revenue beside
+    it. Returns (path, rows) of both files, read back from what was written."""
+    stamp = stamp or datetime.now().strftime("%Y%m%dT%H%M%S%f")
+    ledger = FI.fiscal_ledger(t, start, end, lists)
+    name = f"fiscal_ledger_{run_stamp(start)}_{run_stamp(end)}"
+    first = write_text(ledger, folder, name, stamp)
+    second = write_text(FI.net_revenue_of(ledger.select("kind", "total")), folder, name + "_net", stamp)
+    return first.unionByName(second)
+
+
+def revenue_forecast_job(t: Tables, as_of: date, lists, out_root: str, years: int = 5, reset_trend: bool = False
+                         ) -> DataFrame:
+    """Write the monthly base, its mean growth and the forecast row; return the forecast as written."""
+    monthly = FI.net_revenue_monthly(t, as_of, lists, years)
+    stamp = run_stamp(as_of)
+    write_table(monthly, out_root, "revenue_forecast", "monthly", stamp)
+    base = t.spark.read.parquet(os.path.join(out_root, "revenue_forecast", "monthly")).filter(
+        F.col("run") == stamp).drop("run")
+    write_report({"mean_growth": FI.mean_growth(base),
+                  "forecast": FI.revenue_forecast(t, as_of, lists, years, reset_trend)},
+                 out_root, "revenue_forecast", stamp)
+    return t.spark.read.parquet(os.path.join(out_root, "revenue_forecast", "forecast")).filter(
+        F.col("run") == stamp).drop("run")
+
+
+def collection_job(t: Tables, start: date, end: date, out_root: str, rules: DataFrame | None = None,
+                   excluded: DataFrame | None = None, house: str = "HOUSE", filters=None,
+                   states: list[str] | None = None) -> DataFrame:
+    """Write the collection list once per representative (safe folder names, a fallback for a missing one) and its
+    summaries; return the list."""
+    stamp = f"{run_stamp(start)}_{run_stamp(end)}"
+    listing = collection_list(t, start, end, rules, excluded, house, filters)
+    write_by_owner(listing, "representative", out_root, "collections_by_representative", stamp)
+    written = t.spark.read.parquet(os.path.join(out_root, "collections_by_representative")).filter(
+        F.col("run") == stamp).drop("run", "owner")
+    write_table(collection_summaries(written, states), out_root, "collections", "summaries", stamp)
+    return written
+
+
+def salary_report_job(hr, as_of: date, out_root: str, months: int = 12, limit_pct: float = 30) -> DataFrame:
+    """Write the salary report's tables as one run; return the active workforce as written."""
+    tables = salary_report_tables(hr, as_of, months, limit_pct)
+    spark = tables["active_workforce"].sparkSession
+    write_report(tables, out_root, "salaries", run_stamp(as_of))
+    return spark.read.parquet(os.path.join(out_root, "salaries", "active_workforce")).filter(
+        F.col("run") == run_stamp(as_of)).drop("run")
+
+
+def territory_audit_job(t: Tables, year: int, state: str, settings, out_root: str) -> DataFrame:
+    """Write one state's order detail and its totals by city and by representative; return the city totals."""
+    stamp = f"{year}_{run_stamp(state.strip().upper())}"
+    write_report(territory_audit_tables(t, year, state, settings), out_root, "territory_audit", stamp)
+    return t.spark.read.parquet(os.path.join(out_root, "territory_audit", "by_city")).filter(
+        F.col("run") == stamp).drop("run")
+
+
+def report_run_read(t: Tables, out_root: str) -> DataFrame:
+    """Write two runs of the order-count history, then read the newest run of its monthly table back."""
+    order_count_history(t, date(2021, 1, 1), date(2021, 12, 1), out_root)
+    order_count_history(t, date(2022, 1, 1), date(2022, 12, 1), out_root)
+    return read_report(t.spark, out_root, "order_counts", "monthly")
+
+
 # ---------------------------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB): row counts of the tables each job writes.
 

@@ -31,14 +31,12 @@ def table_path(root: str, report: str, table: str) -> str:
 
 
 def write_table(df: DataFrame, root: str, report: str, table: str, stamp: str) -> str:
+    """Write one table of a run into its own `run=<stamp>` folder, replacing that folder only.
+
+    An empty table still leaves a file carrying its schema, so the run stays readable.
+    """
     path = table_path(root, report, table)
-    (
-        df.withColumn(RUN_COLUMN, F.lit(stamp))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(RUN_COLUMN)
-        .parquet(path)
-    )
+    df.write.mode("overwrite").parquet(os.path.join(path, f"{RUN_COLUMN}={stamp}"))
     return path
 
 
