@@ -274,15 +274,17 @@ def commission_statement_job(t: Tables, month: int, year: int, rule_sheet: str,
     return written
 
 
-def fiscal_ledger_job(t: Tables, start: date, end: date, lists, folder: str, stamp: str | None = None) -> DataFrame:
+def fiscal_ledger_job(t: Tables, start: date, end: date, lists, folder: str, stamp: str | None = None
+                      ) -> tuple[DataFrame, DataFrame]:
     """Write the fiscal ledger of a period as ';'-separated UTF-8 text with a header, and its net revenue beside
-    it. Returns (path, rows) of both files, read back from what was written."""
+    it. Returns the ledger and the (path, rows) of both files, read back from what was written."""
     stamp = stamp or datetime.now().strftime("%Y%m%dT%H%M%S%f")
     ledger = FI.fiscal_ledger(t, start, end, lists)
     name = f"fiscal_ledger_{run_stamp(start)}_{run_stamp(end)}"
-    first = write_text(ledger, folder, name, stamp)
-    second = write_text(FI.net_revenue_of(ledger.select("kind", "total")), folder, name + "_net", stamp)
-    return first.unionByName(second)
+    files = write_text(ledger, folder, name, stamp).unionByName(
+        write_text(FI.net_revenue_of(ledger.select("kind", "total")), folder, name + "_net", stamp)
+    )
+    return ledger, files
 
 
 def revenue_forecast_job(t: Tables, as_of: date, lists, out_root: str, years: int = 5, reset_trend: bool = False
