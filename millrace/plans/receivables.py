@@ -369,7 +369,7 @@ def collection_list(
         rules = t.spark.createDataFrame([], "state string, representative string, valid_from date")
     j = assign_territory(j, F.col("state"), F.col("city"), F.col("issued_at"), rules, excluded, house)
     out = j.select(
-        "invoice_id", F.col("number").alias("invoice_number"), "customer_id", "customer_name", "state", "city",
+        "invoice_id", F.col("number").alias("invoice_number"), "customer_name", "state", "city",
         "issued_at", "last_due_at",
         dbl(F.coalesce(F.col("net"), F.col("total"), F.lit(0))).alias("value"),
         dbl(F.coalesce(F.col("instalment_total"), F.lit(0))).alias("instalment_total"),
