@@ -20,7 +20,9 @@ from millrace.operators.abc import abc_classify
 from millrace.operators.population import exclude_customers, sale_lines
 from millrace.plans import backlog as B
 from millrace.plans import commercial as C
+from millrace.plans import defaults as D
 from millrace.plans import margins as M
+from millrace.plans.sales import NON_SALE_SQL, valid_lines_sql
 from millrace.plans.workbooks import shared_sales_base
 from millrace.sources.reports import run_stamp, write_report
 from millrace.sources.tables import Tables
@@ -43,6 +45,32 @@ def abc_customers_by_name(t: Tables, year: int, exclude: list[str] | None, top:
     return classified.filter(F.col("rank") <= top).withColumn("revenue", F.col("revenue").cast("double"))
 
 
+def run_abc_customers_by_name(spark, root: str) -> DataFrame:
+    return abc_customers_by_name(Tables(spark, root), previous_month(D.AS_OF).year, None)
+
+
+def _abc_by_name_sql() -> str:
+    year = previous_month(D.AS_OF).year
+    order = "rev DESC NULLS LAST, customer_name NULLS LAST"
+    return f"""
+WITH v AS ({valid_lines_sql(NON_SALE_SQL, f"year(o.ordered_at) = {year}")}),
+g AS (SELECT p.name AS customer_name, count(DISTINCT v.order_id) AS orders, sum(total) AS rev
+      FROM v JOIN party p ON p.party_id = v.customer_id GROUP BY p.name),
+t AS (SELECT CAST(sum(rev) AS DOUBLE) AS tot FROM g),
+r AS (SELECT g.*, t.tot, sum(rev) OVER (ORDER BY {order} ROWS UNBOUNDED PRECEDING) AS running,
+             CASE WHEN t.tot <> 0 THEN round(CAST(rev AS DOUBLE) / t.tot * 100, 2) END AS share_pct,
+             row_number() OVER (ORDER BY {order}) AS rank FROM g, t),
+s AS (SELECT customer_name, orders, CAST(rev AS DOUBLE) AS revenue,
+             CASE WHEN tot IS NULL OR tot = 0 THEN NULL WHEN CAST(running AS DOUBLE) / tot * 100 <= 80 THEN 'A'
+                  WHEN CAST(running AS DOUBLE) / tot * 100 <= 95 THEN 'B' ELSE 'C' END AS class, share_pct,
+             round(sum(share_pct) OVER (ORDER BY {order} ROWS UNBOUNDED PRECEDING), 2) AS cumulative_pct,
+             CAST(rank AS INTEGER) AS rank FROM r)
+SELECT * FROM s WHERE rank <= 30"""
+
+
+ABC_CUSTOMERS_BY_NAME_SQL = _abc_by_name_sql()
+
+
 def _checks_base(t: Tables, as_of: date, s: C.CommercialSettings) -> DataFrame:
     """Independent counts the checks compare against: awaiting-invoice lines before the customer and seller joins,
     and the month's won quotes counted straight from the quote table."""

@@ -448,6 +448,20 @@ def run_director_stock_report(spark: SparkSession, root: str) -> DataFrame:
     return director_stock_job(Tables(spark, root), D.AS_OF, _stamped_root(spark))
 
 
+def run_order_count_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return order_count_series(Tables(spark, root), D.HISTORY_START_MONTH, D.HISTORY_END_MONTH)
+
+
+ORDER_COUNT_MONTHLY_SQL = f"""
+WITH m AS (SELECT CAST(r.month AS DATE) AS month FROM range(DATE '{D.HISTORY_START_MONTH}',
+                  DATE '{add_months(D.HISTORY_END_MONTH, 1)}', INTERVAL 1 MONTH) r(month)),
+c AS (SELECT CAST(date_trunc('month', ordered_at) AS DATE) AS month, count(DISTINCT order_id) AS n FROM sales_order
+      WHERE status <> 'C' GROUP BY 1)
+SELECT CAST(year(m.month) AS INTEGER) AS year, CAST(month(m.month) AS INTEGER) AS month,
+       strftime(m.month, '%m/%Y') AS label, coalesce(c.n, 0) AS orders
+FROM m LEFT JOIN c ON c.month = m.month"""
+
+
 def run_report_run_read(spark: SparkSession, root: str) -> DataFrame:
     return report_run_read(Tables(spark, root), _stamped_root(spark))
 
