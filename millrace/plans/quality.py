@@ -459,7 +459,7 @@ WITH lp AS (SELECT DISTINCT ii.invoice_id, i.order_id FROM invoice_item ii JOIN
             WHERE i.order_id IS NOT NULL),
 ls AS (SELECT invoice_id, list_sort(list(order_id)) AS line_orders FROM lp GROUP BY invoice_id),
 pairs AS (SELECT invoice_id, order_id FROM invoice WHERE order_id IS NOT NULL UNION SELECT * FROM lp),
-sn AS (SELECT p.invoice_id, list_sort(list(DISTINCT s.name)) AS sellers FROM pairs p
+sn AS (SELECT p.invoice_id, list_sort(list(DISTINCT s.name) FILTER (WHERE s.name IS NOT NULL)) AS sellers FROM pairs p
        JOIN order_seller os ON os.order_id = p.order_id JOIN seller s ON s.seller_id = os.seller_id GROUP BY p.invoice_id),
 j AS (SELECT n.invoice_id, CASE WHEN n.order_id IS NOT NULL THEN [n.order_id] ELSE []::BIGINT[] END AS header_orders,
              coalesce(ls.line_orders, []::BIGINT[]) AS line_orders, []::BIGINT[] AS link_orders,

@@ -103,7 +103,7 @@ def apply_batch(batch: DataFrame, t: Tables, state_dir: str, batch_id: int) -> N
         "order_date",
         F.coalesce("lines", F.lit(0).cast("bigint")).alias("lines"),
         F.coalesce("orders", F.lit(0).cast("bigint")).alias("orders"),
-        F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+        F.when(F.col("lines").isNull(), F.lit(0.0)).otherwise(F.col("revenue")).alias("revenue"),
     )
     _dynamic_overwrite(refreshed.checkpoint(eager=True), daily_path)
 
