@@ -37,6 +37,26 @@ class FilterLists:
     return_cfops: list | DataFrame = field(default_factory=list)
 
 
+# Saved-filter list ids of the ERP, per field of `FilterLists`.
+SAVED_FILTER_IDS = {
+    "outbound_cfops": 6958,
+    "doc_types": 6959,
+    "states": 6962,
+    "materials": 6963,
+    "statuses": 6965,
+    "return_cfops": 6966,
+}
+
+
+def saved_filter_lists(saved_filter: DataFrame, user_id: int) -> FilterLists:
+    """A user's saved lists from saved-filter rows (user_id, filter_id, value), each kept as a DataFrame so a long
+    list is applied by a semi-join and never collected."""
+    mine = saved_filter.filter(F.col("user_id") == user_id)
+    lists = {field: mine.filter(F.col("filter_id") == fid).select(F.col("value")) for field, fid in
+             SAVED_FILTER_IDS.items()}
+    return FilterLists(**lists)
+
+
 def _member(df: DataFrame, col: Column, allowed: list | DataFrame, name: str) -> DataFrame:
     """Keep rows whose `col` is in `allowed` (NULL never is); never repeats a row."""
     if isinstance(allowed, DataFrame):

@@ -54,6 +54,23 @@ class Tables:
         merged.update(frames)
         return Tables(self.spark, self.root, merged)
 
+    def register_views(self, names: tuple[str, ...] | None = None) -> list[str]:
+        """Register the tables as temporary views under their names, for ad hoc SQL; returns the names."""
+        done = []
+        for name in names or tuple(n for n in SCHEMAS if self.has(n)):
+            self.get(name).createOrReplaceTempView(name)
+            done.append(name)
+        return done
+
+    def query(self, sql: str, params: dict | None = None) -> DataFrame:
+        """Run ad hoc Spark SQL with named parameters (`:name`) over the registered tables."""
+        self.register_views()
+        return self.spark.sql(sql, args=params or {})
+
+    def preview(self, name: str, n: int = 10) -> DataFrame:
+        """Any `n` rows of a table."""
+        return self.get(name).limit(n)
+
     @cached_property
     def party(self) -> DataFrame:
         return self.get("party")

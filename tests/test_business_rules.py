@@ -287,3 +287,30 @@ def test_text_helpers(spark):
     assert rows[0]["f"] == "SAO PAULO"
     assert [r["s"] for r in rows] == [["AL", "BA", "CE", "MA", "PB", "PE", "PI", "RN", "SE"], ["*"], ["ES", "MG"]]
     assert [r["q"] for r in rows] == ["123.00007", "9", "ABC"]
+
+
+def test_saved_filter_lists_pass_only_listed_values(spark):
+    saved = spark.createDataFrame(
+        [(7, 6959, "NF"), (7, 6965, "A"), (7, 6962, "SP"), (7, 6963, "3000000001"), (7, 6963, "3000000001"),
+         (7, 6958, "5101"), (7, 6966, "5202"), (8, 6959, "ND")],
+        "user_id int, filter_id int, value string",
+    )
+    lists = fiscal.saved_filter_lists(saved, 7)
+    t = tables(
+        spark,
+        invoice=[dict(invoice_id=1, number=10, status="A", doc_type="NF", customer_id=1,
+                      issued_at=datetime(2025, 3, 1))],
+        invoice_item=[dict(invoice_item_id=1, invoice_id=1, material="3000000001", cfop="5101", total=500),
+                      dict(invoice_item_id=2, invoice_id=1, material="3000000002", cfop="5101", total=70),
+                      dict(invoice_item_id=3, invoice_id=1, material="3000000001", cfop="5202", total=20)],
+        party=[dict(party_id=1, state="SP")],
+    )
+    got = {r["kind"]: r["total"] for r in fiscal.net_revenue(t, date(2025, 3, 1), date(2025, 3, 31), lists).collect()}
+    assert got == {"S": 500.0, "D": 20.0, "NET": 480.0}
+
+
+def test_query_and_preview(spark):
+    t = tables(spark, party=[dict(party_id=i, state="SP" if i % 2 else "RJ") for i in range(1, 6)])
+    got = t.query("SELECT count(*) AS n FROM party WHERE state = :st", {"st": "SP"}).collect()[0]["n"]
+    assert got == 3
+    assert t.preview("party", 2).count() == 2
