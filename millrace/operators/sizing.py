@@ -1,0 +1,20 @@
+"""Broadcast only what is proven small.
+
+Side inputs supplied by users (rule sheets, key lists, territory rules) are usually tiny, but nothing in their type
+bounds them. `broadcast_if_small` counts at most `max_rows + 1` of their rows and adds a broadcast hint only below the
+bound; above it the join is left to the planner (a shuffle join, or a runtime broadcast when adaptive execution
+measures the side small).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

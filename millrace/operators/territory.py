@@ -3,7 +3,7 @@
 Rules are data: one row per state (state, representative, valid_from). A rule with `valid_from` applies only on or
 after that date; some states also exclude listed cities. Whatever no rule covers goes to the house account.
 
-The rule table has at most one row per state, so its size is bounded by the number of states and it is broadcast.
+The rule table should hold at most one row per state; it is broadcast after a bounded count confirms it is small.
 The excluded-city list is left to adaptive execution, which broadcasts it when it measures it small.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.text import normalize_text
+from millrace.operators.sizing import broadcast_if_small
 
 HOUSE = "HOUSE"
 
@@ -51,7 +52,7 @@ def assign_territory(
     """
     staged = df.withColumn("state_norm", normalize_text(state)).withColumn("city_norm", normalize_text(city))
     staged = staged.withColumn("_on", F.to_date(on_date))
-    r = F.broadcast(normalize_rules(rules))
+    r = broadcast_if_small(normalize_rules(rules))
     joined = staged.join(r, F.col("state_norm") == F.col("_rule_state"), "left")
     if excluded is not None:
         ex = normalize_excluded(excluded)

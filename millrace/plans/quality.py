@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millrace.operators.sizing import broadcast_if_small
 from millrace.sources.schemas import SCHEMAS
 from millrace.sources.tables import Tables, read_table
 
@@ -342,7 +343,7 @@ def find_entity_by_frame(t: Tables, tables: list[str], key_columns: list[str], k
     for table in tables:
         df = t.get(table)
         for col in [c for c in df.columns if c in key_columns]:
-            n = df.join(F.broadcast(key_vals), F.col(col) == F.col("_k"), "left_semi").agg(F.count(F.lit(1)))
+            n = df.join(broadcast_if_small(key_vals), F.col(col) == F.col("_k"), "left_semi").agg(F.count(F.lit(1)))
             frames.append(n.select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
                                    F.col(n.columns[0]).alias("rows")))
         if name:
