@@ -335,6 +335,37 @@ def net_revenue_regression_check(t: Tables, cases: list[RegressionCase], toleran
     )
 
 
+def _forecast_by_state_sql(years: int = 5) -> str:
+    from millrace.plans.sales import NON_SALE_SQL, valid_lines_sql
+
+    first, last = closed_months(D.AS_OF, 12 * years)
+    target = month_start(D.AS_OF)
+    period = (f"o.ordered_at >= TIMESTAMP '{first} 00:00:00' AND "
+              f"o.ordered_at < TIMESTAMP '{add_months(month_start(last), 1)} 00:00:00'")
+    same = "IS NOT DISTINCT FROM"
+    return f"""
+WITH v AS ({valid_lines_sql(NON_SALE_SQL, period)}),
+l AS (SELECT v.ordered_at, v.total, p.state AS key FROM v LEFT JOIN party p ON p.party_id = v.customer_id),
+mo AS (SELECT key, date_trunc('month', ordered_at) AS month, CAST(sum(total) AS DOUBLE) AS y FROM l GROUP BY ALL),
+s AS (SELECT key, (year(month) - {first.year}) * 12 + (month(month) - {first.month}) AS t, month(month) AS cm, y
+      FROM mo),
+mm AS (SELECT key, cm, avg(t) AS tb, avg(y) AS yb FROM s GROUP BY ALL),
+c AS (SELECT s.key, s.t - mm.tb AS dt, s.y - mm.yb AS dy FROM s JOIN mm ON mm.key {same} s.key AND mm.cm = s.cm),
+k AS (SELECT key, CASE WHEN sum(dt * dt) > 1e-12 THEN sum(dt * dy) / sum(dt * dt) END AS b, count(*) AS n
+      FROM c GROUP BY key),
+r AS (SELECT c.key, CASE WHEN count(*) <= 1 THEN 0 ELSE stddev_samp(c.dy - coalesce(k.b, 0) * c.dt) END AS sd
+      FROM c JOIN k ON k.key {same} c.key GROUP BY c.key),
+tg AS (SELECT key, tb, yb FROM mm WHERE cm = {target.month}),
+f AS (SELECT k.key, k.b, k.n, r.sd, tg.yb + k.b * ({12 * years} - tg.tb) AS fc FROM k JOIN r ON r.key {same} k.key
+      LEFT JOIN tg ON tg.key {same} k.key)
+SELECT key AS key_value, DATE '{target}' AS target_month, fc AS forecast, fc - 1.96 * sd AS low, fc + 1.96 * sd AS high,
+       b AS slope, CAST(n AS INTEGER) AS months_used
+FROM f"""
+
+
+REVENUE_FORECAST_BY_STATE_SQL = _forecast_by_state_sql()
+
+
 def run_parts_invoiced(spark: SparkSession, root: str) -> DataFrame:
     return parts_invoiced(Tables(spark, root), D.PERIOD_START, D.PERIOD_END)
 

@@ -220,7 +220,9 @@ def minimums_by_class(t: Tables, as_of: date, sheet: DataFrame | None = None, mo
     covers = cover_by_class or dict(DEFAULT_COVER_BY_CLASS)
     j = _item_consumption(t, as_of, months, sheet).withColumn("cover", _cover_for(covers))
     mean = F.col("total") / F.col("active_months")
-    from_use = F.ceil(F.coalesce(mean, F.lit(0)) * F.col("cover").cast("decimal(10,4)"))
+    # ceil(total x cover / months): multiplying first keeps the product exact, so a whole number is never pushed up.
+    from_use = F.ceil(F.coalesce(F.col("total") * F.col("cover").cast("decimal(10,4)") / F.col("active_months"),
+                                 F.lit(0)))
     suggested = dbl(F.greatest(F.col("base_minimum"), from_use.cast("decimal(38,4)")))
     stock = F.coalesce(F.col("stock"), F.lit(0.0))
     out = j.select(
@@ -243,13 +245,13 @@ def seasonal_minimums(t: Tables, as_of: date, sheet: DataFrame | None = None, mo
     items = minimums(sheet if sheet is not None else t.stock_minimum).withColumn("class", item_class(F.col("description")))
     items = items.filter(F.col("class").isin("ROTOR", "ESTATOR")).withColumn("cover", _cover_for(covers))
     per_month = monthly_consumption(t, as_of, months).groupBy("material", F.month("month").alias("calendar_month")).agg(
-        F.avg("qty").alias("month_mean")
+        F.avg("qty").alias("month_mean"), F.sum("qty").alias("_sum"), F.count(F.lit(1)).alias("_n")
     )
     spine = items.select("material", "class", "minimum", "cover", F.explode(F.sequence(F.lit(1), F.lit(12)))
                          .alias("calendar_month"))
     j = spine.join(per_month, ["material", "calendar_month"], "left")
     base_floor = F.ceil(F.col("minimum") * F.lit(fl).cast("decimal(10,4)"))
-    from_use = F.ceil(F.col("month_mean") * F.col("cover").cast("decimal(10,4)"))
+    from_use = F.ceil(F.col("_sum") * F.col("cover").cast("decimal(10,4)") / F.col("_n"))
     minimum = F.when(F.col("month_mean").isNull(), base_floor).otherwise(F.greatest(base_floor, from_use))
     return j.select("material", "class", "calendar_month", dbl(F.col("month_mean")).alias("month_mean"),
                     dbl(minimum).alias("minimum"))
@@ -332,6 +334,38 @@ SELECT material, description, class, base_minimum, stock, total, active_months,
             WHEN status = 'below_minimum' THEN 'medium' ELSE 'ok' END AS priority
 FROM l""")
 
+def _exact_ceil_ratio(num: str, den: str) -> str:
+    """ceil(num / den) for a decimal(.,4) numerator and an integer denominator, on scaled integers (exact)."""
+    a = f"CAST(({num}) * 10000 AS HUGEINT)"
+    b = f"(CAST({den} AS HUGEINT) * 10000)"
+    return f"(CASE WHEN {a} >= 0 THEN ({a} + {b} - 1) // {b} ELSE -((-{a}) // {b}) END)"
+
+
+DIRECTOR_STOCK_SQL = D.render_sql(f"""
+WITH m AS ({SHEET_SQL}), s AS ({STOCK_SQL}), mm AS ({_MONTHLY_24}),
+a AS (SELECT material, sum(qty) AS total, count(*) AS am FROM mm GROUP BY 1),
+j AS (SELECT m.material, m.description, {_CLASS} AS class, m.minimum AS bm, coalesce(s.stock, 0) AS stock,
+             a.total, a.am FROM m LEFT JOIN a ON a.material = m.material LEFT JOIN s ON s.material = m.material),
+k AS (SELECT *, CAST(greatest(bm, coalesce({_exact_ceil_ratio("total * 2", "am")}, 0)) AS DOUBLE) AS suggested FROM j)
+SELECT material, description, class, CAST(bm AS DOUBLE) AS base_minimum, stock,
+       CAST(total AS DOUBLE) / am AS mean_monthly, 2.0 AS cover, suggested, greatest(suggested - stock, 0) AS gap,
+       CASE WHEN stock <= 0 THEN 'stock_out' WHEN stock < suggested THEN 'below' ELSE 'ok' END AS status
+FROM k""")
+
+SEASONAL_MINIMUMS_SQL = D.render_sql(f"""
+WITH m AS (SELECT *, {_CLASS} AS class FROM ({SHEET_SQL}) x),
+i AS (SELECT * FROM m WHERE class IN ('ROTOR', 'ESTATOR')),
+mm AS ({_MONTHLY_24}),
+pm AS (SELECT material, month(month) AS cm, avg(qty) AS month_mean, sum(qty) AS sq, count(*) AS n FROM mm GROUP BY ALL),
+sp AS (SELECT i.material, i.class, i.minimum, r.cm FROM i, range(1, 13) r(cm)),
+j AS (SELECT sp.*, pm.month_mean, pm.sq, pm.n,
+             {_exact_ceil_ratio("sp.minimum * 0.35", "1")} AS base_floor FROM sp
+      LEFT JOIN pm ON pm.material = sp.material AND pm.cm = sp.cm)
+SELECT material, class, CAST(cm AS INTEGER) AS calendar_month, CAST(month_mean AS DOUBLE) AS month_mean,
+       CAST(CASE WHEN month_mean IS NULL THEN base_floor
+                 ELSE greatest(base_floor, {_exact_ceil_ratio("sq * 2", "n")}) END AS DOUBLE) AS minimum
+FROM j""")
+
 INVENTORY_SUMMARIES_SQL = f"""
 SELECT status, class, count(*) AS items, count(*) FILTER (WHERE priority = 'critical') AS critical_items,
        sum(gap) AS gap, sum(total) AS consumption

@@ -11,6 +11,8 @@ CASES = [
     (I.run_rotor_stator_minimums, I.ROTOR_STATOR_MINIMUMS_SQL),
     (I.run_inventory_summaries, I.INVENTORY_SUMMARIES_SQL),
     (I.run_seasonal_profile, I.SEASONAL_PROFILE_SQL),
+    (I.run_director_stock, I.DIRECTOR_STOCK_SQL),
+    (I.run_seasonal_minimums, I.SEASONAL_MINIMUMS_SQL),
 ]
 
 
