@@ -21,8 +21,9 @@ ERP_TABLES = ("party", "seller", "sales_order", "sales_order_item", "order_selle
 
 def _one_check(name: str, offenders: DataFrame, value: Column, count: Column | None = None) -> DataFrame:
     violations = offenders.agg((count if count is not None else F.count(F.lit(1))).alias("v")).scalar()
-    examples = offenders.select(value.cast("string").alias("x")).limit(EXAMPLES).agg(
-        F.collect_list("x")
+    # The ten smallest offending values (a distributed top-k), sorted, so a rerun shows the same examples.
+    examples = offenders.select(value.cast("string").alias("x")).orderBy("x").limit(EXAMPLES).agg(
+        F.array_sort(F.collect_list("x"))
     ).scalar()
     spark = offenders.sparkSession
     return spark.range(1).select(
@@ -389,6 +390,17 @@ def _duplicate_columns_sql(table: str) -> str:
 
 DUPLICATE_COLUMNS_SQL = _duplicate_columns_sql("receivable")
 
+CONSTRAINT_CHECK_SQL = """
+WITH d AS (SELECT CAST(receivable_id AS VARCHAR) AS x FROM receivable GROUP BY receivable_id HAVING count(*) > 1),
+b AS (SELECT coalesce(CAST(status AS VARCHAR), 'NULL') AS x FROM receivable
+      WHERE NOT coalesce(status IS NULL OR status IN ('A', 'R'), FALSE)),
+dd AS (SELECT count(*) AS v, (SELECT list(x ORDER BY x) FROM (SELECT x FROM d ORDER BY x LIMIT 10)) AS e FROM d),
+bb AS (SELECT count(*) AS v, (SELECT list(x ORDER BY x) FROM (SELECT x FROM b ORDER BY x LIMIT 10)) AS e FROM b)
+SELECT 'duplicate_key' AS "check", v AS violations, v = 0 AS ok,
+       CASE WHEN v = 0 THEN []::VARCHAR[] ELSE e END AS examples FROM dd
+UNION ALL
+SELECT 'domain:status', v, v = 0, CASE WHEN v = 0 THEN []::VARCHAR[] ELSE e END FROM bb"""
+
 ROW_RULE_CHECK_SQL = "\nUNION ALL ".join(
     f"SELECT '{name}' AS rule, count(*) AS rows, count(*) FILTER (WHERE ({cond})) AS holds, "
     f"count(*) FILTER (WHERE NOT ({cond})) AS fails, count(*) FILTER (WHERE ({cond}) IS NULL) AS unknown, "

@@ -314,3 +314,15 @@ def test_query_and_preview(spark):
     got = t.query("SELECT count(*) AS n FROM party WHERE state = :st", {"st": "SP"}).collect()[0]["n"]
     assert got == 3
     assert t.preview("party", 2).count() == 2
+
+
+def test_constraint_check_reports_sorted_examples(spark):
+    from millrace.plans.quality import check_constraints
+
+    rows = [(i % 12, s) for i, s in enumerate(["A", "R", None, "X", "A", "Y"] * 3)]
+    df = spark.createDataFrame(rows, "id int, status string")
+    got = {r["check"]: r for r in check_constraints(df, ["id"], {"status": ["A", "R", None]}).collect()}
+    assert got["duplicate_key"]["violations"] == 6
+    assert got["duplicate_key"]["examples"] == ["0", "1", "2", "3", "4", "5"]
+    assert (got["domain:status"]["violations"], got["domain:status"]["examples"]) == (6, ["X", "X", "X", "Y", "Y", "Y"])
+    assert not got["domain:status"]["ok"]
