@@ -114,8 +114,13 @@ class Tables:
 
     @cached_property
     def stock_movement(self) -> DataFrame:
-        """Movements without identical copies."""
-        return self.get("stock_movement").dropDuplicates(["movement_id"])
+        """Movements without identical copies.
+
+        Copies are whole-row identical, so a whole-row `distinct` removes them: every column is a grouping key, which
+        lets filters (event, status, material) move below the de-duplication to the scan, and the aggregate is
+        hash-based. The table is narrow, so reading all of its columns costs little.
+        """
+        return self.get("stock_movement").distinct()
 
     @cached_property
     def stock_minimum(self) -> DataFrame:
