@@ -29,6 +29,43 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Cast a source frame to the declared schema of `name`, matching column names ignoring case and padding.
+
+    Fails when a declared column is missing, so a changed extract stops the run instead of producing wrong reports.
+    """
+    schema = SCHEMAS[name]
+    by_name = {c.strip().lower(): c for c in df.columns}
+    missing = [f.name for f in schema.fields if f.name.lower() not in by_name]
+    if missing:
+        raise ValueError(f"{name} lacks declared columns: {missing}")
+    return df.select(*[F.col(by_name[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    source: str,
+    partition_column: str,
+    lower_bound: int,
+    upper_bound: int,
+    num_partitions: int,
+    properties: dict | None = None,
+    column_map: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read an ERP table straight from its database in `num_partitions` parallel range queries on a numeric key.
+
+    `source` is the database table or view; `column_map` renames its columns to the declared names before the frame
+    is conformed to the declared schema of `name`.
+    """
+    df = spark.read.jdbc(url, source, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
+                         numPartitions=num_partitions, properties=properties or {})
+    for src, dst in (column_map or {}).items():
+        df = df.withColumnRenamed(src, dst)
+    return conform(df, name)
+
+
 class Tables:
     """The table set one report run reads. Attributes are lazy DataFrames."""
 

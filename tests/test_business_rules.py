@@ -316,6 +316,17 @@ def test_query_and_preview(spark):
     assert t.preview("party", 2).count() == 2
 
 
+def test_conform_matches_headers_and_fails_on_missing_columns(spark):
+    from millrace.sources.tables import conform
+
+    src = spark.createDataFrame([("7", " SP ", "Ana")], "PARTY_ID string, State string, NAME string")
+    src = src.withColumn("trade_name", F.lit(None)).withColumn("tax_id", F.lit(None)).withColumn("City", F.lit("X"))
+    row = conform(src, "party").collect()[0]
+    assert (row["party_id"], row["state"], row["city"]) == (7, " SP ", "X")
+    with pytest.raises(ValueError):
+        conform(src.drop("City"), "party")
+
+
 def test_constraint_check_reports_sorted_examples(spark):
     from millrace.plans.quality import check_constraints
 
