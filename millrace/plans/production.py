@@ -16,6 +16,7 @@ The bill of materials is read one level deep, as plain joins; there is no recurs
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 from datetime import date
 
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.dates import add_months, days_from, ts_lit
 from millrace.operators.ordered import ranked_top
+from millrace.sources.reports import run_stamp, write_report
 
 IN_PRODUCTION = 2
 ROOT_POSITION = "00"
@@ -117,10 +119,6 @@ def oldest_stale_routings(stale: DataFrame, top: int = 100) -> DataFrame:
 def stale_routing_report(p: ProductionTables, as_of: date, cutoff: date, out_root: str) -> DataFrame:
     """Write the stale-routing detail, the priorities by drawing and the 100 oldest rows as one run; return the
     priorities as written."""
-    import os
-
-    from millrace.sources.reports import run_stamp, write_report
-
     stale = stale_routings(p, as_of, cutoff).drop("rank")
     stamp = f"{run_stamp(as_of)}_{run_stamp(cutoff)}"
     write_report({"detail": stale, "priorities": routing_priorities(stale), "oldest": oldest_stale_routings(stale)},

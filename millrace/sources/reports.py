@@ -67,10 +67,19 @@ def write_report(tables: dict[str, DataFrame], root: str, report: str, stamp: st
 
 
 def report_runs(spark: SparkSession, root: str, report: str, table: str) -> list[str]:
-    """The run stamps written for one table, oldest first (partition values only; no data is read)."""
-    path = table_path(root, report, table)
-    runs = spark.read.parquet(path).select(RUN_COLUMN).distinct().collect()
-    return sorted(str(r[0]) for r in runs)
+    """The run stamps written for one table, oldest first.
+
+    Lists the `run=` folders through the Hadoop file system of the path (local disk, HDFS or an object store), so an
+    empty run is listed too and no data file is opened.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path(root, report, table))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    prefix = f"{RUN_COLUMN}="
+    names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
+    return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
 
 
 def read_report(spark: SparkSession, root: str, report: str, table: str, run: str | None = None) -> DataFrame:
