@@ -24,8 +24,10 @@ def test_write_text_formats_and_refuses_to_overwrite(spark, tmp_path):
     assert row["rows"] == 1
     files = [f for f in os.listdir(row["path"]) if f.endswith(".csv")]
     text = "".join(open(os.path.join(row["path"], f), encoding="utf-8").read() for f in files)
-    assert text.splitlines()[0] == "at;value;note"
-    assert text.splitlines()[1].startswith("2025-01-02 03:04:05;12.5000;")
+    lines = text.splitlines()
+    assert lines[0] == "at;value;note"
+    data = [line for line in lines if line != "at;value;note"]
+    assert len(data) == 1 and data[0].startswith("2025-01-02 03:04:05;12.5000;")
     try:
         write_text(df, str(tmp_path), "snap", "20250102")
         raised = False
