@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.ordered import global_running
+from millrace.operators.ordered import global_running, materialize
 
 
 def abc_classify(
@@ -21,6 +21,8 @@ def abc_classify(
     A leader holding more than a_limit % alone is therefore B. A zero or NULL grand total gives NULL class and
     shares. The grand total is a scalar subquery, computed once and shipped to every task as a value.
     """
+    # Computed once into the checkpoint folder: the grand total and the ranking both read it.
+    df = materialize(df)
     total = df.agg(F.sum(value).cast("double")).scalar()
     share = F.round(F.col(value).cast("double") / total * F.lit(100.0), 2)
     valid_total = total.isNotNull() & (total != 0)
@@ -30,6 +32,7 @@ def abc_classify(
         order_by,
         sums={"_running": F.col(value), "_running_share": F.col("share_pct")},
         position="rank",
+        checkpoint_input=False,
     )
     pct = F.col("_running").cast("double") / total * F.lit(100.0)
     klass = F.when(~valid_total, F.lit(None).cast("string")).when(pct <= a_limit, "A").when(pct <= b_limit, "B")

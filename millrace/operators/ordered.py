@@ -31,22 +31,38 @@ def _pin(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=False)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once into the shared checkpoint folder.
+
+    Range partitioning samples its input before it shuffles it; without this the input's whole plan (scans, joins,
+    aggregation) would run twice. The input of an ordered operator is usually an aggregate far smaller than the
+    tables behind it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def global_running(
     df: DataFrame,
     order_by: list[Column],
     sums: dict[str, Column] | None = None,
     position: str | None = "position",
     partitions: int | None = None,
+    checkpoint_input: bool = True,
 ) -> DataFrame:
     """Add the 1-based position of each row in a total order and inclusive running sums of value columns.
 
-    `order_by` must make the order total (end it with a unique key), so positions are deterministic.
+    `order_by` must make the order total (end it with a unique key), so positions are deterministic. Pass
+    `checkpoint_input=False` when `df` already reads from a checkpoint.
     """
     sums = sums or {}
     n = _partitions(df, partitions)
     value_cols = {f"_val_{name}": expr for name, expr in sums.items()}
+    source = df.select("*", *[expr.alias(alias) for alias, expr in value_cols.items()])
+    if checkpoint_input:
+        source = materialize(source)
     ranged = _pin(
-        df.select("*", *[expr.alias(alias) for alias, expr in value_cols.items()])
+        source
         .repartitionByRange(n, *order_by)
         .withColumn("_range", F.spark_partition_id())
     )
@@ -101,7 +117,8 @@ def previous_within(
     n = _partitions(df, partitions)
     key_cols = [F.col(k) for k in keys]
     order_by = [F.col(c).asc_nulls_first() for c in order_cols]
-    ranged = _pin(df.repartitionByRange(n, *[k.asc_nulls_first() for k in key_cols], *order_by).withColumn(
+    source = materialize(df)
+    ranged = _pin(source.repartitionByRange(n, *[k.asc_nulls_first() for k in key_cols], *order_by).withColumn(
         "_range", F.spark_partition_id()
     ))
     w = Window.partitionBy("_range", *keys).orderBy(*order_by)
