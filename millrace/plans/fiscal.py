@@ -20,6 +20,7 @@ from millrace.operators.population import DEFAULT_POLICY, sale_lines
 from millrace.plans import defaults as D
 from millrace.plans.receivables import invoice_sellers, uncancelled_invoices
 from millrace.plans.sales import NON_SALE_SQL, valid_lines_sql
+from millrace.sources.reports import write_report
 from millrace.sources.tables import Tables
 
 TAXES = ("icms", "ipi", "ipi_returned", "icms_subst", "pis", "cofins")
@@ -336,6 +337,22 @@ def net_revenue_regression_check(t: Tables, cases: list[RegressionCase], toleran
     )
 
 
+class RegressionFailed(RuntimeError):
+    """A frozen net-revenue case no longer matches its expected totals."""
+
+
+def regression_check_job(t: Tables, cases: list[RegressionCase], out_root: str, stamp: str,
+                         tolerance: float = 0.01) -> DataFrame:
+    """Write the case results, then fail (raise `RegressionFailed`) when any case is outside the tolerance."""
+    write_report({"cases": net_revenue_regression_check(t, cases, tolerance)}, out_root, "net_revenue_regression",
+                 stamp)
+    written = t.spark.read.parquet(f"{out_root}/net_revenue_regression/cases/run={stamp}")
+    failed = [r["case_name"] for r in written.filter(F.col("status") == "FAIL").select("case_name").collect()]
+    if failed:
+        raise RegressionFailed(f"net revenue differs from the frozen totals for: {', '.join(sorted(failed))}")
+    return written
+
+
 def _forecast_by_state_sql(years: int = 5) -> str:
     first, last = closed_months(D.AS_OF, 12 * years)
     target = month_start(D.AS_OF)

@@ -6,14 +6,21 @@ Every check is a distributed aggregate. Examples of offending values are capped
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.operators.sizing import broadcast_if_small
+from millrace.session import shared_dir
+from millrace.sources.reports import write_report
 from millrace.sources.schemas import SCHEMAS
 from millrace.sources.tables import Tables, read_table
 
+# Run stamp of the checks written for the extract a job reads.
+EXTRACT_RUN = "extract"
+
 EXAMPLES = 10
 ERP_TABLES = ("party", "seller", "sales_order", "sales_order_item", "order_seller", "quote", "invoice",
               "invoice_item", "receivable", "stock", "stock_movement", "stock_minimum")
@@ -333,7 +340,8 @@ def run_table_census(spark: SparkSession, root: str) -> DataFrame:
 def run_entity_search(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     largest = t.sales_order.groupBy("customer_id").count().orderBy(F.col("count").desc(), "customer_id").limit(1)
-    return find_entity_by_frame(t, ENTITY_TABLES, ENTITY_KEY_COLUMNS, largest.select("customer_id"), "hidro")
+    return entity_search_job(t, ENTITY_TABLES, ENTITY_KEY_COLUMNS, largest.select("customer_id"), "hidro",
+                             os.path.join(shared_dir(spark), "reports"), EXTRACT_RUN)
 
 
 def find_entity_by_frame(t: Tables, tables: list[str], key_columns: list[str], keys: DataFrame,
@@ -360,6 +368,51 @@ def run_invoice_link_audit(spark: SparkSession, root: str) -> DataFrame:
     return invoice_link_audit(Tables(spark, root))
 
 
+def order_lines_conform_job(spark: SparkSession, root: str, out_root: str, stamp: str) -> DataFrame:
+    """Write the conformed order lines, the quarantined rows with their reason and the counts; return the
+    conformed lines as written."""
+    parts = conform_order_lines(spark, root)
+    write_report(parts, out_root, "order_lines", stamp)
+    return spark.read.parquet(os.path.join(out_root, "order_lines", "conformed", f"run={stamp}"))
+
+
+def entity_search_job(t: Tables, tables: list[str], key_columns: list[str], keys: DataFrame, name: str | None,
+                      out_root: str, stamp: str) -> DataFrame:
+    """Write every matching row of every table (stacked, missing columns as NULL); return the counts per table and
+    column."""
+    key_list = keys.select(keys.columns[0])
+    matched = entity_rows_by_frame(t, tables, key_columns, key_list, name)
+    if matched is not None:
+        write_report({"rows": matched}, out_root, "entity_search", stamp)
+    return find_entity_by_frame(t, tables, key_columns, key_list, name)
+
+
+def entity_rows_by_frame(t: Tables, tables: list[str], key_columns: list[str], keys: DataFrame,
+                         name: str | None = None) -> DataFrame | None:
+    """Matching rows of every table, stacked, with key values given as a small one-column DataFrame."""
+    key_vals = broadcast_if_small(keys.select(F.col(keys.columns[0]).alias("_k")).distinct())
+    out = None
+    for table in tables:
+        df = t.get(table)
+        conds = []
+        for col in [c for c in df.columns if c in key_columns]:
+            flagged = key_vals.select(F.col("_k").alias(f"_k_{col}"), F.lit(True).alias(f"_hit_{col}"))
+            df = df.join(flagged, F.col(col) == F.col(f"_k_{col}"), "left").drop(f"_k_{col}")
+            conds.append(F.coalesce(F.col(f"_hit_{col}"), F.lit(False)))
+        if name:
+            conds += [F.coalesce(c, F.lit(False)) for c in _entity_conditions(df, [], [], name).values()]
+        if not conds:
+            continue
+        hit = conds[0]
+        for c in conds[1:]:
+            hit = hit | c
+        base_cols = [c for c in t.get(table).columns]
+        rows = df.filter(hit).select(F.lit(table).alias("table_name"),
+                                     *[F.col(c).cast("string").alias(c) for c in base_cols])
+        out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
+    return out
+
+
 # ---------------------------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the default checks above.
 
@@ -490,4 +543,4 @@ WHERE item_id NOT IN (SELECT item_id FROM c) AND order_id IN (SELECT order_id FR
 
 
 def run_order_lines_conform(spark: SparkSession, root: str) -> DataFrame:
-    return conform_order_lines(spark, root)["conformed"]
+    return order_lines_conform_job(spark, root, os.path.join(shared_dir(spark), "reports"), EXTRACT_RUN)

@@ -35,3 +35,18 @@ def test_conformed_plus_quarantine_cover_every_distinct_row(spark, sf001):
     assert counts["written"] == parts["conformed"].count()
     distinct_in = counts["read"] - counts["repeated"]
     assert counts["written"] + counts["quarantined"] == distinct_in
+
+
+def test_entity_rows_are_written_once_per_matching_row(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from millrace.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    keys = t.sales_order.groupBy("customer_id").count().orderBy(F.col("count").desc(), "customer_id").limit(1)
+    rows = Q.entity_rows_by_frame(t, Q.ENTITY_TABLES, Q.ENTITY_KEY_COLUMNS, keys.select("customer_id"), "hidro")
+    per_table = {r["table_name"]: r["count"] for r in rows.groupBy("table_name").count().collect()}
+    counts = Q.run_entity_search(spark, sf001).collect()
+    for table in per_table:
+        by_col = [r["rows"] for r in counts if r["table_name"] == table]
+        assert max(by_col) <= per_table[table] <= sum(by_col)
