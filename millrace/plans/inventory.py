@@ -257,6 +257,15 @@ def seasonal_minimums(t: Tables, as_of: date, sheet: DataFrame | None = None, mo
                     dbl(minimum).alias("minimum"))
 
 
+def seasonal_minimums_wide(seasonal: DataFrame) -> DataFrame:
+    """The month-by-month minimums as one row per item with twelve month columns (m01 .. m12).
+
+    The pivot lists its twelve values explicitly, so Spark needs no extra pass to discover them.
+    """
+    wide = seasonal.groupBy("material", "class").pivot("calendar_month", list(range(1, 13))).agg(F.max("minimum"))
+    return wide.select("material", "class", *[F.col(str(m)).alias(f"m{m:02d}") for m in range(1, 13)])
+
+
 def seasonal_profile(t: Tables, as_of: date, months: int = 24) -> DataFrame:
     """Mean company-wide part consumption per calendar month over the years of the window (12 rows)."""
     start = trailing_start(as_of, months=months)

@@ -245,9 +245,11 @@ def director_stock_job(t: Tables, as_of: date, out_root: str, months: int = 24,
                        cover_by_class: dict[str, float] | None = None, floor: float = 0.35) -> DataFrame:
     """Write minimums by class with the seasonal minimums and profile beside them; return the plan."""
     with shared_sales_base(t):
+        seasonal = I.seasonal_minimums(t, as_of, None, months, cover_by_class, floor)
         tables = {
             "plan": I.minimums_by_class(t, as_of, None, months, cover_by_class),
-            "seasonal_minimums": I.seasonal_minimums(t, as_of, None, months, cover_by_class, floor),
+            "seasonal_minimums": seasonal,
+            "seasonal_minimums_by_month": I.seasonal_minimums_wide(seasonal),
             "seasonal_profile": I.seasonal_profile(t, as_of, months),
         }
         write_report(tables, out_root, "director_stock", run_stamp(as_of))

@@ -32,3 +32,13 @@ def test_director_stock_covers_every_sheet_item(spark, sf001):
 
     plan = I.run_director_stock(spark, sf001)
     assert plan.count() == I.minimums(Tables(spark, sf001).stock_minimum).count()
+
+
+def test_wide_seasonal_table_matches_long_rows(spark, sf001):
+    long = I.run_seasonal_minimums(spark, sf001)
+    wide = I.seasonal_minimums_wide(long).collect()
+    by = {(r["material"], r["calendar_month"]): r["minimum"] for r in long.collect()}
+    assert len(wide) == len({m for m, _ in by})
+    for r in wide:
+        for m in range(1, 13):
+            assert r[f"m{m:02d}"] == by[(r["material"], m)]
