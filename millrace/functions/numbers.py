@@ -1,4 +1,8 @@
-"""Numeric column helpers: guarded ratios and the two rounding modes the reports use."""
+"""Numeric column helpers: casts to double and guarded percentages.
+
+Rounding follows two rules in the reports: SQL-style half away from zero (`F.round`) for shares, margins and growth,
+and half to even (`F.bround`) where money is split into commission parts.
+"""
 
 from __future__ import annotations
 
@@ -13,22 +17,3 @@ def dbl(c: Column) -> Column:
 def ratio_pct(num: Column, den: Column) -> Column:
     """num / den x 100 as double; NULL when den is 0 or NULL."""
     return F.try_divide(num.cast("double") * F.lit(100.0), den.cast("double"))
-
-
-def ratio_pct_or_zero(num: Column, den: Column) -> Column:
-    """num / den x 100, and 0 when the base is 0 or NULL."""
-    return F.coalesce(F.when(den != 0, ratio_pct(num, den)), F.lit(0.0))
-
-
-def round_half_up(c: Column, digits: int) -> Column:
-    """Round half away from zero (SQL ROUND), as double."""
-    return F.round(c, digits).cast("double")
-
-
-def round_half_even(c: Column, digits: int) -> Column:
-    """Round half to even (banker's rounding), as double."""
-    return F.bround(c, digits).cast("double")
-
-
-def zero_if_null(c: Column) -> Column:
-    return F.coalesce(c, F.lit(0))

@@ -11,7 +11,7 @@ copies of a line are removed *after* that join with a key of (order_id, item_id)
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -38,11 +38,9 @@ class SalesPolicy:
     split_parent: str = "S"
     # How sale type 23 is treated: 'line' drops such lines, 'keep' keeps them, 'order' drops whole orders having one.
     type_23: str = "line"
-    extra: dict = field(default_factory=dict)
 
     def with_type_23(self, mode: str) -> "SalesPolicy":
-        return SalesPolicy(self.excluded_sale_types, self.unit_prefix, self.foreign_state, self.cancelled,
-                           self.split_parent, mode, self.extra)
+        return replace(self, type_23=mode)
 
     @property
     def line_excluded_types(self) -> tuple[int, ...]:
