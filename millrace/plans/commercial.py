@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.bands import margin_pct_raw
@@ -173,7 +173,10 @@ def territory_ranking(t: Tables, as_of: date, s: CommercialSettings) -> DataFram
         F.count(F.lit(1)).alias("orders"),
         F.round(F.avg("order_margin"), 1).alias("mean_margin_pct"),
     )
-    headline = per_rep.filter(F.col("year") == year).agg(F.avg("mean_margin_pct")).scalar()
+    # per_rep has at most two rows per representative, and representatives come from the territory rules (at most
+    # one per state) plus the house account, so a window over all of it is bounded; a scalar subquery instead would
+    # run the whole pipeline a second time.
+    headline = F.avg(F.when(F.col("year") == year, F.col("mean_margin_pct"))).over(Window.partitionBy())
     return per_rep.withColumn("headline_margin_pct", headline)
 
 
