@@ -17,7 +17,7 @@ from millrace.functions.bands import margin_pct_raw
 from millrace.functions.dates import add_months, in_period, month_end, month_start, previous_month
 from millrace.functions.numbers import dbl
 from millrace.functions.text import normalize_text
-from millrace.operators.ordered import ranked_top
+from millrace.operators.ordered import materialize, ranked_top
 from millrace.operators.population import exclude_customers, sale_lines
 from millrace.operators.territory import HOUSE, assign_territory
 from millrace.plans import defaults as D
@@ -315,7 +315,8 @@ def quote_conversion_by_state(t: Tables, as_of: date, s: CommercialSettings, top
 
 def open_quote_queue(t: Tables, as_of: date, s: CommercialSettings, top: int = 15) -> DataFrame:
     """Open quotes of the reference month, oldest first then largest; all of the month's quotes if none is open."""
-    mq = month_quotes(t, as_of, s)
+    # Computed once into the checkpoint folder: the "any open" test and the queue both read it.
+    mq = materialize(month_quotes(t, as_of, s))
     any_open = mq.agg(F.count_if(F.col("class") == "open") > 0).scalar()
     candidates = mq.filter((F.col("class") == "open") | ~any_open)
     ranked = ranked_top(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millrace.operators.ordered import materialize
 from millrace.operators.sizing import broadcast_if_small
 from millrace.session import shared_dir
 from millrace.sources.reports import write_report
@@ -27,6 +28,8 @@ ERP_TABLES = ("party", "seller", "sales_order", "sales_order_item", "order_selle
 
 
 def _one_check(name: str, offenders: DataFrame, value: Column, count: Column | None = None) -> DataFrame:
+    # The offenders are computed once into the checkpoint folder; the count and the examples both read that copy.
+    offenders = materialize(offenders)
     violations = offenders.agg((count if count is not None else F.count(F.lit(1))).alias("v")).scalar()
     # The ten smallest offending values (a distributed top-k), sorted, so a rerun shows the same examples.
     examples = offenders.select(value.cast("string").alias("x")).orderBy("x").limit(EXAMPLES).agg(
@@ -372,8 +375,19 @@ def order_lines_conform_job(spark: SparkSession, root: str, out_root: str, stamp
     """Write the conformed order lines, the quarantined rows with their reason and the counts; return the
     conformed lines as written."""
     parts = conform_order_lines(spark, root)
-    write_report(parts, out_root, "order_lines", stamp)
-    return spark.read.parquet(os.path.join(out_root, "order_lines", "conformed", f"run={stamp}"))
+    write_report({"conformed": parts["conformed"], "quarantine": parts["quarantine"]}, out_root, "order_lines", stamp)
+    folder = os.path.join(out_root, "order_lines")
+    conformed = spark.read.parquet(os.path.join(folder, "conformed", f"run={stamp}"))
+    quarantine = spark.read.parquet(os.path.join(folder, "quarantine", f"run={stamp}"))
+    # Counts come from the written tables (one pass over the raw extract), not from re-running the split.
+    quarantined = quarantine.drop("reason").distinct().agg(F.count(F.lit(1))).scalar()
+    written = conformed.agg(F.count(F.lit(1))).scalar()
+    counts = read_table(spark, root, "sales_order_item").agg(F.count(F.lit(1)).alias("read")).select(
+        "read", (F.col("read") - written - quarantined).alias("repeated"), quarantined.alias("quarantined"),
+        written.alias("written"),
+    )
+    write_report({"counts": counts}, out_root, "order_lines", stamp)
+    return conformed
 
 
 def entity_search_job(t: Tables, tables: list[str], key_columns: list[str], keys: DataFrame, name: str | None,

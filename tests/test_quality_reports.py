@@ -50,3 +50,10 @@ def test_entity_rows_are_written_once_per_matching_row(spark, sf001):
     for table in per_table:
         by_col = [r["rows"] for r in counts if r["table_name"] == table]
         assert max(by_col) <= per_table[table] <= sum(by_col)
+
+
+def test_conform_job_counts_match_the_split(spark, sf001, tmp_path):
+    Q.order_lines_conform_job(spark, sf001, str(tmp_path), "x")
+    written = spark.read.parquet(str(tmp_path / "order_lines" / "counts" / "run=x")).collect()[0]
+    direct = Q.conform_order_lines(spark, sf001)["counts"].collect()[0]
+    assert written.asDict() == direct.asDict()
