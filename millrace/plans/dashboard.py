@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from millrace.functions.dates import in_period, month_end, previous_month
 from millrace.functions.text import normalize_text
 from millrace.operators.abc import abc_classify
+from millrace.operators.ordered import materialize
 from millrace.operators.population import exclude_customers, sale_lines
 from millrace.plans import backlog as B
 from millrace.plans import commercial as C
@@ -185,9 +186,11 @@ def _scenario_settings(s: C.CommercialSettings, scenario: str, contract_patterns
 def dashboard_validation(t: Tables, as_of: date, s: C.CommercialSettings, contract_patterns: list[str]) -> DataFrame:
     """The checks of both scenarios, computed from freshly built datasets."""
     out = None
+    needed = ("backlog_summary", "invoicing_sla", "month_to_date", "quote_funnel", "checks_base")
     for scenario in SCENARIOS:
         d = dashboard_datasets(t, as_of, _scenario_settings(s, scenario, contract_patterns))
-        rows = validate(scenario, d)
+        # Each figure the checks read is computed once (one-row results, checkpointed), not once per check.
+        rows = validate(scenario, {name: materialize(d[name]) for name in needed})
         out = rows if out is None else out.unionByName(rows)
     return out
 
