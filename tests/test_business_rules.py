@@ -316,6 +316,53 @@ def test_query_and_preview(spark):
     assert t.preview("party", 2).count() == 2
 
 
+def test_territory_rules_cut_off_and_excluded_cities(spark):
+    from millrace.operators.territory import assign_territory
+
+    rules = spark.createDataFrame(
+        [("SP", "REP A", None), ("MG", "REP B", date(2025, 7, 1))], "state string, representative string, valid_from date")
+    excluded = spark.createDataFrame([("mg", " belo   horizonte ")], "state string, city string")
+    rows = spark.createDataFrame(
+        [(1, " sp", "Santos", datetime(2025, 1, 1)), (2, "MG", "Uberaba", datetime(2025, 6, 30)),
+         (3, "MG", "Uberaba", datetime(2025, 7, 1)), (4, "MG", "Uberaba", None),
+         (5, "MG", "BELO HORIZONTE", datetime(2025, 8, 1)), (6, None, None, datetime(2025, 8, 1))],
+        "id int, state string, city string, at timestamp_ntz",
+    )
+    out = assign_territory(rows, F.col("state"), F.col("city"), F.col("at"), rules, excluded, "CASA")
+    got = {r["id"]: (r["representative"], r["excluded_city"]) for r in out.collect()}
+    assert got == {1: ("REP A", False), 2: ("CASA", False), 3: ("REP B", False), 4: ("CASA", False),
+                   5: ("CASA", True), 6: ("CASA", False)}
+
+
+def test_seller_rule_precedence(spark):
+    raw = spark.createDataFrame(
+        [("1", "", "", "Ana", "REP", "SP RJ MG", "", "1", "1"),
+         ("2", "", "", "Ana", "REP", "SP", "", "2", "2"),
+         ("3", "", "", "Ana", "REP", "todas", "", "3", "3"),
+         ("4", "2020", "2021", "Beto", "REP", "BA", "", "4", "4"),
+         ("5", "", "", "Caio", "REP", "PR", "", "5", "5")],
+        ", ".join(f"{c} string" for c in commissions.RULE_COLUMNS),
+    )
+    rules = commissions.conform_rules(raw)
+    invoices = spark.createDataFrame(
+        [(1, "SP", "ana"), (2, "RJ", "Ana"), (3, "AM", "ANA"), (4, "SP", "Beto"), (5, "SC", "Caio"), (6, "SP", "Dora")],
+        "invoice_id long, state string, seller_name string",
+    )
+    got = {r["invoice_id"]: (r["rule_row_no"], r["precedence"]) for r in
+           commissions.seller_rule_match(invoices, rules, 2025).collect()}
+    # Beto's only rule is out of force in 2025, so all his rules are used; Dora has no rule at all.
+    assert got == {1: (2, "state"), 2: (1, "state"), 3: (3, "wildcard"), 4: (4, "first"), 5: (5, "first")}
+
+
+def test_invoice_product_mix_classes(spark):
+    items = [dict(invoice_item_id=i, invoice_id=inv, material=m) for i, (inv, m) in enumerate(
+        [(1, "3000000001"), (1, "8000000001"), (2, "8000000002"), (3, "3000000003"), (4, None), (5, None),
+         (5, "3000000004")])]
+    got = {r["invoice_id"]: r["product_class"] for r in
+           receivables.invoice_product_mix(tables(spark, invoice_item=items)).collect()}
+    assert got == {1: "both", 2: "unit", 3: "part", 4: "unclassified", 5: "part"}
+
+
 def test_conform_matches_headers_and_fails_on_missing_columns(spark):
     from millrace.sources.tables import conform
 
