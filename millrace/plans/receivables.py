@@ -233,11 +233,17 @@ def _month_bounds(month: int, year: int) -> tuple[date, date]:
     return first, month_end(first)
 
 
-def invoice_class_values(t: Tables, unit_prefix: str = DEFAULT_POLICY.unit_prefix) -> DataFrame:
-    """Per invoice: line value of units (material starting with the unit prefix) and of everything else."""
+def invoice_class_values(t: Tables, unit_prefix: str = DEFAULT_POLICY.unit_prefix,
+                         lines: DataFrame | None = None) -> DataFrame:
+    """Per invoice: line value of units (material starting with the unit prefix) and of everything else.
+
+    `lines` (invoice_id, material, total) defaults to the outbound invoice lines; another line table, such as the
+    inbound one, can be passed where an extract keys its lines that way.
+    """
     total = F.coalesce(F.col("total"), F.lit(0))
     unit = F.coalesce(F.col("material").startswith(unit_prefix), F.lit(False))
-    return t.invoice_item.groupBy("invoice_id").agg(
+    source = lines if lines is not None else t.invoice_item
+    return source.groupBy("invoice_id").agg(
         F.sum(F.when(unit, total).otherwise(F.lit(0))).alias("unit_value"),
         F.sum(F.when(~unit, total).otherwise(F.lit(0))).alias("part_value"),
     )
@@ -260,18 +266,19 @@ def header_order_sellers(t: Tables) -> DataFrame:
     )
 
 
-def payment_allocation(t: Tables, month: int, year: int, include_foreign: bool = False) -> DataFrame:
+def payment_allocation(t: Tables, month: int, year: int, include_foreign: bool = False,
+                       lines: DataFrame | None = None) -> DataFrame:
     """Split each instalment paid in the month between parts and units in proportion to invoice line value.
 
     Two rows per instalment come from an `inline` of a two-element array; shares <= 0 are dropped, so invoices
-    without lines vanish.
+    without lines vanish. `lines` selects the invoice line table (outbound lines by default).
     """
     first, last = _month_bounds(month, year)
     inv = uncancelled_invoices(t, include_foreign).select("invoice_id", "customer_id")
     r = t.receivable.filter(F.col("cancelled_at").isNull() & in_period("paid_at", first, last)).select(
         "receivable_id", "invoice_id", "paid_at", "amount_paid"
     )
-    values = invoice_class_values(t)
+    values = invoice_class_values(t, lines=lines)
     party = t.party.select(F.col("party_id").alias("customer_id"), "state", "city")
     base = (
         r.join(inv, "invoice_id", "inner")
