@@ -192,11 +192,13 @@ def action_queue(t: Tables, as_of: date, top: int = 20, exclude: list[str] | Non
     )
 
 
-def invoicing_sla(t: Tables, as_of: date, exclude: list[str] | None = None) -> DataFrame:
+def invoicing_sla(t: Tables, as_of: date, exclude: list[str] | None = None,
+                  invoice_lines: DataFrame | None = None) -> DataFrame:
     """Lines released today (entered), invoiced today on an uncancelled invoice (resolved) and awaiting (queued).
 
     One pass over the base: invoice lines of today's uncancelled invoices are reduced to distinct invoice-line ids
-    before a left join, and every measure is a conditional aggregate.
+    before a left join, and every measure is a conditional aggregate. `invoice_lines` (invoice_item_id, invoice_id)
+    defaults to the outbound invoice lines.
     """
     base = sale_lines(t)
     base = exclude_customers(base, t, exclude)
@@ -205,7 +207,7 @@ def invoicing_sla(t: Tables, as_of: date, exclude: list[str] | None = None) -> D
         (F.to_date("issued_at") == F.lit(as_of.isoformat()).cast("date")) & F.coalesce(F.col("status") != "C", F.lit(True))
     ).select("invoice_id")
     billed = (
-        t.invoice_item.join(today, "invoice_id", "left_semi")
+        (invoice_lines if invoice_lines is not None else t.invoice_item).join(today, "invoice_id", "left_semi")
         .select(F.col("invoice_item_id"), F.lit(True).alias("billed_today"))
         .distinct()
     )
