@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from millrace.functions.dates import as_date, in_period, month_end
 from millrace.functions.numbers import dbl
 from millrace.functions.text import quote_reference
+from millrace.operators.ordered import materialize
 from millrace.operators.population import DEFAULT_POLICY, line_tests
 from millrace.operators.territory import HOUSE, assign_territory
 from millrace.plans import defaults as D
@@ -302,7 +303,12 @@ def payment_allocation(t: Tables, month: int, year: int, include_foreign: bool =
 
 
 def payment_summaries(allocation: DataFrame) -> DataFrame:
-    """Stacked summaries of allocated payments by state, state x class, city x class and each seller kind x class."""
+    """Stacked summaries of allocated payments by state, state x class, city x class and each seller kind x class.
+
+    The allocation is computed once into the checkpoint folder; the five groupings all read that copy.
+    """
+    allocation = materialize(allocation)
+
     def summary(label: str, keys: dict[str, F.Column], customers: bool = False) -> DataFrame:
         g = allocation.groupBy(*[c.alias(k) for k, c in keys.items()]).agg(
             (F.count_distinct("customer_id") if customers else F.lit(None).cast("bigint")).alias("customers"),
@@ -396,8 +402,11 @@ def collection_list(
 
 
 def collection_summaries(collection: DataFrame, states: list[str] | None = None) -> DataFrame:
-    """Invoice counts, distinct customer names and value by representative, state, and state x city."""
-    rows = collection if not states else collection.filter(F.col("state").isin(*states))
+    """Invoice counts, distinct customer names and value by representative, state, and state x city.
+
+    The list is computed once into the checkpoint folder; the three groupings read that copy.
+    """
+    rows = materialize(collection if not states else collection.filter(F.col("state").isin(*states)))
 
     def summary(label: str, keys: list[str]) -> DataFrame:
         g = rows.groupBy(*keys).agg(
