@@ -34,6 +34,24 @@ def test_director_stock_covers_every_sheet_item(spark, sf001):
     assert plan.count() == I.minimums(Tables(spark, sf001).stock_minimum).count()
 
 
+def test_consumption_grains_add_up_to_the_total(spark, sf001):
+    from datetime import date
+
+    from pyspark.sql import functions as F
+
+    from millrace.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    as_of = date(2026, 10, 15)
+    total = {r["material"]: r["qty"] for r in I.material_consumption(t, as_of, months=24, grain="total").collect()}
+    for grain in ("month", "year"):
+        summed = I.material_consumption(t, as_of, months=24, grain=grain).groupBy("material").agg(
+            F.sum("qty").alias("qty"))
+        got = {r["material"]: r["qty"] for r in summed.collect()}
+        assert got.keys() == total.keys()
+        assert all(abs(got[m] - total[m]) < 1e-6 for m in total)
+
+
 def test_wide_seasonal_table_matches_long_rows(spark, sf001):
     long = I.run_seasonal_minimums(spark, sf001)
     wide = I.seasonal_minimums_wide(long).collect()
