@@ -31,3 +31,17 @@ CASES = [
 @pytest.mark.parametrize("run, sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf001, duck001, run, sql):
     assert_same(run(spark, sf001), duck001, sql)
+
+
+def test_retention_laws_hold(spark, sf001):
+    r = trends.run_retention_summary(spark, sf001).collect()[0]
+    assert r["new"] + r["retained"] == r["customers_current"]
+    assert r["retained"] + r["lost"] == r["customers_prior"]
+
+
+def test_abc_shares_add_up(spark, sf001):
+    rows = trends.run_abc_customers(spark, sf001).orderBy("rank").collect()
+    assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+    assert abs(rows[-1]["cumulative_pct"] - 100.0) < 0.5
+    classes = [r["class"] for r in rows]
+    assert classes == sorted(classes)
