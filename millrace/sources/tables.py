@@ -20,6 +20,13 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists on its Hadoop file system (local disk, HDFS or an object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one table with its declared schema (no inference)."""
     schema = SCHEMAS.get(name)
@@ -84,7 +91,7 @@ class Tables:
         return df
 
     def has(self, name: str) -> bool:
-        return name in self._overrides or os.path.exists(table_path(self.root, name))
+        return name in self._overrides or path_exists(self.spark, table_path(self.root, name))
 
     def with_tables(self, **frames: DataFrame) -> "Tables":
         merged = dict(self._overrides)
