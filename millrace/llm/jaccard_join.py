@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.components import connected_components
-from millrace.llm.words import blocks, hash_words, mix, runs, text_bytes
+from millrace.llm.words import blocks, distinct, hash_words, mix, runs, text_bytes
 from millrace.session import shared_dir
 
 RANKINGS = 20  # chance to miss a pair of similarity s: (1 - s * s) ** RANKINGS
@@ -128,7 +128,7 @@ def shingle_sets(texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray]:
     parts = []
     for k in range(len(texts)):
         if cuts[k + 1] > cuts[k]:
-            parts.append(np.unique(hashes[cuts[k]:cuts[k + 1]]))
+            parts.append(distinct(hashes[cuts[k]:cuts[k + 1]]))
         elif words.bounds[k + 1] > words.bounds[k]:
             whole = np.uint64(words.bounds[k + 1] - words.bounds[k])
             for h in words.hashes[words.bounds[k]:words.bounds[k + 1]]:
