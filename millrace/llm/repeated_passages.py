@@ -12,13 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.words import blocks, hash_words, mix, runs, text_bytes
 
 PERIOD = 13
 COVER = (0, 1, 3, 9)  # every difference modulo 13 is a difference of two of these
+PLACES = "key long, doc_id long, start int, repeated boolean"
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
@@ -35,18 +36,27 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     if length < PERIOD:
         raise ValueError(f"length must be at least {PERIOD}")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    unknown = docs.where("doc_id is null").withColumn("starts", F.lit(None).cast("array<int>"))
-    docs = docs.where("doc_id is not null").repartition("doc_id")  # one exchange of the texts serves all three steps
-    anchors = docs.mapInArrow(_anchors(length - PERIOD + 1), "key long, doc_id long, start int, repeated boolean")
-    near = _repeated(anchors, F.count("*").over(Window.partitionBy("key")) > 1)
-    windows = docs.join(near, "doc_id").mapInArrow(_windows(length), "key long, doc_id long, start int, repeated boolean")
-    place = F.struct("doc_id", "start")
-    later = _repeated(windows, place > F.min(place).over(Window.partitionBy("key")))
-    return docs.join(later, "doc_id", "left").union(unknown).mapInArrow(
-        _remover(length), "doc_id long, text string, n_words long, n_removed long")
-
-
-def _repeated(places: DataFrame, test) -> DataFrame:
+    unknown = docs.where("doc_id is null").select("doc_id", "text", F.lit(False).alias("copy"),
+                                                  F.lit(None).cast("array<int>").alias("starts"))
+    docs = docs.where("doc_id is not null")
+    # A text that an earlier document has as a whole repeats all of its runs there; it needs no search.
+    first = F.min("doc_id").over(Window.partitionBy("digest"))
+    copies = (docs.select("doc_id", F.md5("text").alias("digest")).where("digest is not null")
+              .groupBy("digest", "doc_id").agg(F.lit(True).alias("copy")).withColumn("first", first)
+              .where("doc_id > first").select("doc_id", "copy"))
+    # One exchange of the texts serves all steps.
+    docs = docs.repartition("doc_id").join(copies, "doc_id", "left").withColumn("copy", F.coalesce("copy", F.lit(False)))
+    new = docs.where("not copy").select("doc_id", "text")
+    by_key = Window.partitionBy("key")
+    near = _repeated(new.mapInArrow(_anchors(length - PERIOD + 1), PLACES), F.count("*").over(by_key) > 1)
+    windows = new.join(near, "doc_id").mapInArrow(_windows(length), PLACES)
+    later = _repeated(windows, F.rank().over(by_key.orderBy("doc_id", "start")) > 1)
+    result = "doc_id long, text string, n_words long, n_removed long"
+    return docs.join(later, "doc_id", "left").mapInArrow(_remover(length), result).union(
+        unknown.mapInArrow(_remover(length), result))
+
+
+def _repeated(places: DataFrame, test: Column) -> DataFrame:
     """Starts of each document's places that are known to be repeated or pass the test."""
     return (places.withColumn("found", F.col("repeated") | test).where("found")
             .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
@@ -124,11 +134,13 @@ def _windows(length: int):
 def _remover(length: int):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            starts, out = batch.column("starts"), []
+            starts, copy, out = batch.column("starts"), batch.column("copy"), []
             for k, text in enumerate(text_bytes(batch.column("text"))):
                 words = text.split()  # of bytes: at ASCII white space only
                 total, gone = len(words), 0
-                if starts[k].is_valid:
+                if copy[k].as_py():
+                    words, gone = ([], total) if total >= length else (words, 0)
+                elif starts[k].is_valid:
                     change = np.zeros(total + length + 1, np.int64)
                     found = starts[k].values.to_numpy()
                     found = found[found < total]
