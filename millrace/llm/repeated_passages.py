@@ -40,10 +40,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
                                                   F.lit(None).cast("array<int>").alias("starts"))
     docs = docs.where("doc_id is not null")
     # A text that an earlier document has as a whole repeats all of its runs there; it needs no search.
-    first = F.min("doc_id").over(Window.partitionBy("digest"))
-    copies = (docs.select("doc_id", F.md5("text").alias("digest")).where("digest is not null")
-              .groupBy("digest", "doc_id").agg(F.lit(True).alias("copy")).withColumn("first", first)
-              .where("doc_id > first").select("doc_id", "copy"))
+    digests = docs.select("doc_id", F.md5("text").alias("digest")).where("digest is not null")
+    copies = (digests.join(digests.groupBy("digest").agg(F.min("doc_id").alias("first")), "digest")
+              .where("doc_id > first").select("doc_id").distinct().withColumn("copy", F.lit(True)))
     # One exchange of the texts serves all steps.
     docs = docs.repartition("doc_id").join(copies, "doc_id", "left").withColumn("copy", F.coalesce("copy", F.lit(False)))
     new = docs.where("not copy").select("doc_id", "text")
