@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from millrace.session import shared_dir
 
 WINDOW = 13
-NEAR_WORDS = 10
+NEAR_WORDS = 9
 BROADCAST_WINDOWS = 50_000  # at about 250 bytes each, 12 MB
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -39,8 +39,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, n
                   broadcast_windows: int = BROADCAST_WINDOWS) -> DataFrame:
     """Matches of benchmark passages in documents: doc_id, start (word, from 0), n_words, item_id and exact.
 
-    A match is exact if all words agree. With at least near_words of them in place, among them the two rarest, it is a
-    proximity match. docs needs doc_id and text, benchmark item_id and text. Passages are sent to the executors in blocks
+    A match is exact if all words agree. If the two rarest stand in place and at least near_words different words of the
+    passage lie within its length, in any order, it is a proximity match. docs needs doc_id and text, benchmark item_id and text. Passages are sent to the executors in blocks
     of at most broadcast_windows, each of which is held against all documents. The passages with their chosen terms are
     checkpointed.
     """
@@ -69,10 +69,12 @@ def _matches(words: DataFrame, index: DataFrame, near_words: int) -> DataFrame:
     placed = words.select("doc_id", "words", F.posexplode("words").alias("place", "term"))
     lined_up = placed.join(F.broadcast(index), "term").withColumn("start", F.col("place") - F.col("at")).where(
         "start >= 0 and get(words, start + second.at) = second.term")
-    return (lined_up.select("doc_id", "start", "item_id", F.size("passage").alias("n_words"), F.expr(
-        "size(filter(zip_with(passage, slice(words, start + 1, size(passage)), (a, b) -> a <=> b), same -> same))"
-        ).alias("same")).where(F.col("same") >= F.least(F.lit(near_words), F.col("n_words")))
-        .select("doc_id", "start", "n_words", "item_id", (F.col("same") == F.col("n_words")).alias("exact")))
+    # Only built-in array functions without lambdas: they run inside the join's loop, so no row takes all words along.
+    there = F.expr("slice(words, start + 1, size(passage))")
+    return (lined_up.select("doc_id", "start", F.size("passage").alias("n_words"), "item_id",
+                            (there == F.col("passage")).alias("exact"),
+                            F.size(F.array_intersect(there, "passage")).alias("common"))
+            .where(F.col("exact") | (F.col("common") >= near_words)).drop("common"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
