@@ -34,6 +34,12 @@ def margin_pct_raw(unit_price: Column, unit_cost: Column) -> Column:
     )
 
 
+def margin_pct(unit_price: Column, unit_cost: Column) -> Column:
+    """The margin of `margin_pct_raw` to 2 decimal places, half away from zero; ties are exact, as prices are decimals."""
+    price, cost = unit_price.cast("decimal(18,4)"), unit_cost.cast("decimal(18,4)")
+    return F.when((cost > 0) & (price > 0), F.round(F.try_divide((price - cost) * 100, price), 2)).cast("double")
+
+
 def margin_band(margin: Column, unit_cost: Column) -> Column:
     """Band of an unrounded line margin: no_cost, negative, critical (< 20), low (< 40), normal (< 60), high."""
     return (

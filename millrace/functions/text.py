@@ -72,7 +72,7 @@ def quote_reference(internal_no: Column, number: Column, seq: Column) -> Column:
     is NULL); a non-numeric one is shown as given; no quote gives ''.
     """
     internal = F.trim(internal_no)
-    whole = F.trim(number).try_cast("double").try_cast("bigint").cast("string")
+    whole = F.when(F.trim(number).rlike(r"^[0-9]+([.][0-9]*)?$"), F.regexp_extract(F.trim(number), "^0*([0-9]+)", 1))
     numeric_ref = F.when(seq.isNotNull(), F.format_string("%s.%05d", whole, seq)).otherwise(whole)
     from_quote = F.when(whole.isNotNull(), numeric_ref).when(number.isNotNull(), number)
     return (

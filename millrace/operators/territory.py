@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.text import normalize_text
-from millrace.operators.sizing import broadcast_if_small
 
 HOUSE = "HOUSE"
 
@@ -52,7 +51,7 @@ def assign_territory(
     """
     staged = df.withColumn("state_norm", normalize_text(state)).withColumn("city_norm", normalize_text(city))
     staged = staged.withColumn("_on", F.to_date(on_date))
-    r = broadcast_if_small(normalize_rules(rules))
+    r = normalize_rules(rules)
     joined = staged.join(r, F.col("state_norm") == F.col("_rule_state"), "left")
     if excluded is not None:
         ex = normalize_excluded(excluded)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.bands import deadline_light, waiting_urgency
-from millrace.functions.dates import days_from, days_until
+from millrace.functions.dates import days_from, days_until, in_period
 from millrace.functions.numbers import dbl
 from millrace.operators.ordered import ranked_top
 from millrace.operators.population import exclude_customers, sale_lines
@@ -204,14 +204,16 @@ def invoicing_sla(t: Tables, as_of: date, exclude: list[str] | None = None,
     base = exclude_customers(base, t, exclude)
     base = base.join(t.party.select(F.col("party_id").alias("customer_id")), "customer_id", "left_semi")
     today = t.invoice.filter(
-        (F.to_date("issued_at") == F.lit(as_of.isoformat()).cast("date")) & F.coalesce(F.col("status") != "C", F.lit(True))
+        in_period("issued_at", as_of, as_of) & F.coalesce(F.col("status") != "C", F.lit(True))
     ).select("invoice_id")
     billed = (
         (invoice_lines if invoice_lines is not None else t.invoice_item).join(today, "invoice_id", "left_semi")
         .select(F.col("invoice_item_id"), F.lit(True).alias("billed_today"))
         .distinct()
     )
-    rows = base.join(billed, "invoice_item_id", "left").select(
+    unbilled = base.filter(F.col("invoice_item_id").isNull()).withColumn("billed_today", F.lit(False))
+    linked = base.filter(F.col("invoice_item_id").isNotNull()).join(billed, "invoice_item_id", "left")
+    rows = linked.unionByName(unbilled).select(
         "item_id", "status", "released_at", F.coalesce(F.col("total"), F.lit(0)).alias("total"),
         F.coalesce(F.col("billed_today"), F.lit(False)).alias("billed_today"),
     )

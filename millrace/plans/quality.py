@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.operators.ordered import materialize
-from millrace.operators.sizing import broadcast_if_small
 from millrace.session import shared_dir
 from millrace.sources.reports import write_report
 from millrace.sources.schemas import SCHEMAS
@@ -355,7 +354,7 @@ def find_entity_by_frame(t: Tables, tables: list[str], key_columns: list[str], k
     for table in tables:
         df = t.get(table)
         for col in [c for c in df.columns if c in key_columns]:
-            n = df.join(broadcast_if_small(key_vals), F.col(col) == F.col("_k"), "left_semi").agg(F.count(F.lit(1)))
+            n = df.join(key_vals, F.col(col) == F.col("_k"), "left_semi").agg(F.count(F.lit(1)))
             frames.append(n.select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
                                    F.col(n.columns[0]).alias("rows")))
         if name:
@@ -404,7 +403,7 @@ def entity_search_job(t: Tables, tables: list[str], key_columns: list[str], keys
 def entity_rows_by_frame(t: Tables, tables: list[str], key_columns: list[str], keys: DataFrame,
                          name: str | None = None) -> DataFrame | None:
     """Matching rows of every table, stacked, with key values given as a small one-column DataFrame."""
-    key_vals = broadcast_if_small(keys.select(F.col(keys.columns[0]).alias("_k")).distinct())
+    key_vals = keys.select(F.col(keys.columns[0]).alias("_k")).distinct()
     out = None
     for table in tables:
         df = t.get(table)

@@ -157,8 +157,24 @@ def receivables_ledger(t: Tables, start: date, end: date, include_foreign: bool
 
 
 def receivables_control_totals(t: Tables, start: date, end: date, include_foreign: bool = False) -> DataFrame:
-    """The ledger's totals by product class, recomputed without its seller joins."""
-    base = _ledger_selection(t, start, end, include_foreign)
+    """The ledger's totals by product class, recomputed from the tables with a selection of their own.
+
+    Nothing is shared with the ledger, so that a mistake in its selection shows as a difference. Invoices without a status
+    are left out, as those with status C are.
+    """
+    last = F.lit(end.isoformat()).cast("date")
+    invoices = t.invoice.where((F.col("issued_at") >= F.lit(start.isoformat()).cast("timestamp_ntz"))
+                               & (F.col("issued_at") < F.date_add(last, 1).cast("timestamp_ntz"))
+                               & (F.col("status") != "C")).select("invoice_id", "customer_id")
+    if not include_foreign:
+        abroad = t.party.where("state = 'EX'").select(F.col("party_id").alias("customer_id"))
+        invoices = invoices.join(abroad, "customer_id", "left_anti")
+    kinds = t.invoice_item.join(invoices, "invoice_id", "left_semi").groupBy("invoice_id").agg(
+        F.collect_set(F.col("material").startswith("8")).alias("unit"))
+    product_class = F.expr("""case when unit is null then 'part' when size(unit) = 2 then 'both'
+        when size(unit) = 0 then 'unclassified' when unit[0] then 'unit' else 'part' end""")
+    base = (t.receivable.where("cancelled_at is null").join(invoices, "invoice_id").join(kinds, "invoice_id", "left")
+            .withColumn("product_class", product_class))
     return base.groupBy("product_class").agg(
         F.count(F.lit(1)).alias("instalments"),
         F.count_distinct("invoice_id").alias("invoices"),
@@ -255,7 +271,9 @@ def header_order_sellers(t: Tables) -> DataFrame:
     inv = t.invoice.select("invoice_id", "order_id", "seller_id")
     os_ = order_sellers(t)
     inv_seller = t.seller.select("seller_id", F.col("name").alias("_n"), F.col("kind").alias("_k"))
-    j = inv.join(os_, "order_id", "left").join(inv_seller, "seller_id", "left")
+    with_order = inv.filter(F.col("order_id").isNotNull()).join(os_, "order_id", "left")
+    without = inv.filter(F.col("order_id").isNull())
+    j = with_order.unionByName(without, allowMissingColumns=True).join(inv_seller, "seller_id", "left")
     return j.select(
         "invoice_id",
         F.coalesce("external_principal", "external_any", F.when(F.col("_k") == "E", F.col("_n"))).alias(

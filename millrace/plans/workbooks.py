@@ -1,22 +1,19 @@
 """Whole report jobs: each builds a report's tables, writes them as one run, and returns what it wrote.
 
-A job persists the sales population once (`sales_base`) so every table of the run reads the same cached lines instead
-of re-joining the order-line table, and releases it at the end. Output goes under `out_root` (on a cluster, a folder
+Nothing is cached: every table reads only the columns and dates it needs, and what a job needs twice it reads back from
+the tables it wrote. Output goes under `out_root` (on a cluster, a folder
 every executor can reach, such as one under `spark.checkpoint.dir`).
 """
 
 from __future__ import annotations
 
 import os
-from contextlib import contextmanager
 from datetime import date, datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import add_months, month_end, month_start
-from millrace.operators.population import KEEP_TYPE_23, sales_base
 from millrace.plans import backlog as B
 from millrace.plans import commissions as CM
 from millrace.plans import fiscal as FI
@@ -55,50 +52,35 @@ class ReportCheckFailed(RuntimeError):
     """A check that must pass before a report is written did not."""
 
 
-@contextmanager
-def shared_sales_base(t: Tables):
-    """Persist the sales populations a run reads, and release them afterwards."""
-    bases = [sales_base(t), sales_base(t, KEEP_TYPE_23)]
-    for b in bases:
-        b.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield
-    finally:
-        for b in bases:
-            b.unpersist()
-
-
 def default_out_root(spark: SparkSession) -> str:
     return os.path.join(shared_dir(spark), "reports")
 
 
 def backlog_workbook(t: Tables, as_of: date, production_orders: DataFrame, out_root: str) -> DataFrame:
     """The daily backlog report: six tables written under the as_of run stamp."""
-    with shared_sales_base(t):
-        tables = {
-            "backlog": B.backlog(t, as_of),
-            "awaiting_invoice": B.awaiting_invoice(t, as_of),
-            "lines_in_production": B.lines_in_production(t, production_orders, as_of),
-            "stock_availability": B.stock_availability(t),
-            "backlog_summary": B.backlog_summary(t, as_of),
-            "backlog_top_customers": B.backlog_top_customers(t, as_of),
-        }
-        return write_report(tables, out_root, "backlog", run_stamp(as_of))
+    tables = {
+        "backlog": B.backlog(t, as_of),
+        "awaiting_invoice": B.awaiting_invoice(t, as_of),
+        "lines_in_production": B.lines_in_production(t, production_orders, as_of),
+        "stock_availability": B.stock_availability(t),
+        "backlog_summary": B.backlog_summary(t, as_of),
+        "backlog_top_customers": B.backlog_top_customers(t, as_of),
+    }
+    return write_report(tables, out_root, "backlog", run_stamp(as_of))
 
 
 def margin_workbook(t: Tables, month: date, out_root: str, threshold: float = 20) -> DataFrame:
     """The monthly margin report for the calendar month starting at `month`."""
     start, end = month_start(month), month_end(month)
-    with shared_sales_base(t):
-        tables = {
-            "line_margins": M.line_margins(t, start, end),
-            "margin_by_seller": M.margin_by_seller(t, start, end),
-            "margin_by_customer": M.margin_by_customer(t, start, end),
-            "margin_alerts": M.margin_alerts(t, start, end, threshold),
-            "last_purchase_margin": M.last_purchase_margin(t, start, end),
-            "margin_summary": M.margin_summary(t, start, end, threshold),
-        }
-        return write_report(tables, out_root, "margins", run_stamp(start))
+    tables = {
+        "line_margins": M.line_margins(t, start, end),
+        "margin_by_seller": M.margin_by_seller(t, start, end),
+        "margin_by_customer": M.margin_by_customer(t, start, end),
+        "margin_alerts": M.margin_alerts(t, start, end, threshold),
+        "last_purchase_margin": M.last_purchase_margin(t, start, end),
+        "margin_summary": M.margin_summary(t, start, end, threshold),
+    }
+    return write_report(tables, out_root, "margins", run_stamp(start))
 
 
 def sales_workbook(t: Tables, as_of: date, out_root: str, start: date | None = None, end: date | None = None
@@ -106,34 +88,32 @@ def sales_workbook(t: Tables, as_of: date, out_root: str, start: date | None = N
     """The period sales report (default: month to date of as_of)."""
     start = start or month_start(as_of)
     end = end or as_of
-    with shared_sales_base(t):
-        tables = {
-            "sales_lines": S.sales_lines(t, start, end),
-            "order_summary": S.order_summary(t, start, end),
-            "sales_by_seller_month": S.sales_by_seller_month(t, start, end),
-            "customer_ranking": S.customer_ranking(t, start, end),
-            "top_products": S.top_products(t, start, end, 50),
-            "undelivered_lines": S.undelivered_lines(t, as_of),
-            "order_quote_origin": S.order_quote_origin(t, start, end),
-            "invoices_for_orders": S.invoices_for_orders(t, start, end),
-            "monthly_comparison": S.monthly_comparison(t, as_of),
-        }
-        return write_report(tables, out_root, "sales", f"{run_stamp(start)}_{run_stamp(end)}")
+    tables = {
+        "sales_lines": S.sales_lines(t, start, end),
+        "order_summary": S.order_summary(t, start, end),
+        "sales_by_seller_month": S.sales_by_seller_month(t, start, end),
+        "customer_ranking": S.customer_ranking(t, start, end),
+        "top_products": S.top_products(t, start, end, 50),
+        "undelivered_lines": S.undelivered_lines(t, as_of),
+        "order_quote_origin": S.order_quote_origin(t, start, end),
+        "invoices_for_orders": S.invoices_for_orders(t, start, end),
+        "monthly_comparison": S.monthly_comparison(t, as_of),
+    }
+    return write_report(tables, out_root, "sales", f"{run_stamp(start)}_{run_stamp(end)}")
 
 
 def comparatives_workbook(t: Tables, year: int, out_root: str) -> DataFrame:
     """The yearly comparison report."""
-    with shared_sales_base(t):
-        tables = {
-            "monthly_sales_yoy": TR.monthly_sales_yoy(t, year),
-            "abc_customers": TR.abc_customers(t, year),
-            "abc_materials": TR.abc_materials(t, year),
-            "customer_retention": TR.customer_retention(t, year),
-            "retention_summary": TR.retention_summary(t, year),
-            "quote_conversion_monthly": TR.quote_conversion_monthly(t, date(year - 1, 1, 1), date(year, 12, 31)),
-            "seller_ranking_yoy": TR.seller_ranking_yoy(t, year),
-        }
-        return write_report(tables, out_root, "comparatives", str(year))
+    tables = {
+        "monthly_sales_yoy": TR.monthly_sales_yoy(t, year),
+        "abc_customers": TR.abc_customers(t, year),
+        "abc_materials": TR.abc_materials(t, year),
+        "customer_retention": TR.customer_retention(t, year),
+        "retention_summary": TR.retention_summary(t, year),
+        "quote_conversion_monthly": TR.quote_conversion_monthly(t, date(year - 1, 1, 1), date(year, 12, 31)),
+        "seller_ranking_yoy": TR.seller_ranking_yoy(t, year),
+    }
+    return write_report(tables, out_root, "comparatives", str(year))
 
 
 def order_count_series(t: Tables, start_month: date, end_month: date) -> DataFrame:
@@ -187,21 +167,17 @@ def receivables_ledger_job(t: Tables, start: date, end: date, out_root: str, inc
                            tolerance: float = 0.01) -> DataFrame:
     """Check, reconcile and write the receivables ledger of invoices issued in [start, end].
 
-    The ledger is written first to a staging run; the key and class checks and the reconciliation read that written
-    table, so the expensive joins run once and the lineage is cut at a shared folder.
+    The ledger is checkpointed first; the key and class checks and the reconciliation read that copy, so the joins run
+    once. If a check fails, nothing is written.
     """
+    shared_dir(t.spark)
     stamp = f"{run_stamp(start)}_{run_stamp(end)}"
-    staging = f"{stamp}_staging"
-    ledger = receivables_ledger(t, start, end, include_foreign)
-    write_table(ledger, out_root, "receivables", "ledger", staging)
-    written = t.spark.read.parquet(os.path.join(out_root, "receivables", "ledger")).filter(
-        F.col("run") == staging).drop("run")
-    _fail_on(check_constraints(written, ["receivable_id"], {"product_class": list(PRODUCT_CLASSES)}), "ledger")
-    recon = reconcile(ledger_totals(written), receivables_control_totals(t, start, end, include_foreign), tolerance)
-    write_report({"ledger": written, "summary": ledger_totals(written), "reconciliation": recon}, out_root,
-                 "receivables", stamp)
-    return t.spark.read.parquet(os.path.join(out_root, "receivables", "ledger")).filter(
-        F.col("run") == stamp).drop("run")
+    ledger = receivables_ledger(t, start, end, include_foreign).checkpoint()
+    _fail_on(check_constraints(ledger, ["receivable_id"], {"product_class": list(PRODUCT_CLASSES)}), "ledger")
+    totals = ledger_totals(ledger)
+    recon = reconcile(totals, receivables_control_totals(t, start, end, include_foreign), tolerance)
+    write_report({"ledger": ledger, "summary": totals, "reconciliation": recon}, out_root, "receivables", stamp)
+    return read_report(t.spark, out_root, "receivables", "ledger", stamp)
 
 
 def paid_receivables_job(t: Tables, month: int, year: int, out_root: str, include_foreign: bool = False) -> DataFrame:
@@ -219,24 +195,23 @@ def warehouse_minimums_job(t: Tables, as_of: date, out_root: str, days: int = 90
                            sheet: DataFrame | None = None) -> DataFrame:
     """Load the minimum-stock sheet, write the prioritised replenishment plan, its issues and its summaries."""
     sheet = sheet if sheet is not None else t.stock_minimum
-    with shared_sales_base(t):
-        plan = I.replenishment(t, as_of, sheet, days, stock_type)
-        tables = {
-            "plan": plan.orderBy(*I.plan_order("consumption_qty")),
-            "sheet_issues": I.minimum_issues(sheet),
-            "summaries": I.inventory_summaries(plan, "consumption_qty"),
-        }
-        write_report(tables, out_root, "warehouse_minimums", run_stamp(as_of))
+    plan = I.replenishment(t, as_of, sheet, days, stock_type)
+    tables = {
+        "plan": plan.orderBy(*I.plan_order("consumption_qty")),
+        "sheet_issues": I.minimum_issues(sheet),
+        "summaries": I.inventory_summaries(plan.withColumn("class", I.item_class(F.col("description"))),
+                                           "consumption_qty"),
+    }
+    write_report(tables, out_root, "warehouse_minimums", run_stamp(as_of))
     return t.spark.read.parquet(os.path.join(out_root, "warehouse_minimums", "plan")).filter(
         F.col("run") == run_stamp(as_of)).drop("run")
 
 
 def rotor_stator_job(t: Tables, as_of: date, out_root: str, months: int = 24, cover: float = 2.0) -> DataFrame:
     """Write the suggested-minimum plan and its summaries; return the plan as written."""
-    with shared_sales_base(t):
-        plan = I.suggested_minimums(t, as_of, None, months, cover)
-        write_report({"plan": plan.orderBy(*I.plan_order("total")), "summaries": I.inventory_summaries(plan)},
-                     out_root, "rotor_stator", run_stamp(as_of))
+    plan = I.suggested_minimums(t, as_of, None, months, cover)
+    write_report({"plan": plan.orderBy(*I.plan_order("total")), "summaries": I.inventory_summaries(plan)},
+                 out_root, "rotor_stator", run_stamp(as_of))
     return t.spark.read.parquet(os.path.join(out_root, "rotor_stator", "plan")).filter(
         F.col("run") == run_stamp(as_of)).drop("run")
 
@@ -244,15 +219,14 @@ def rotor_stator_job(t: Tables, as_of: date, out_root: str, months: int = 24, co
 def director_stock_job(t: Tables, as_of: date, out_root: str, months: int = 24,
                        cover_by_class: dict[str, float] | None = None, floor: float = 0.35) -> DataFrame:
     """Write minimums by class with the seasonal minimums and profile beside them; return the plan."""
-    with shared_sales_base(t):
-        seasonal = I.seasonal_minimums(t, as_of, None, months, cover_by_class, floor)
-        tables = {
-            "plan": I.minimums_by_class(t, as_of, None, months, cover_by_class),
-            "seasonal_minimums": seasonal,
-            "seasonal_minimums_by_month": I.seasonal_minimums_wide(seasonal),
-            "seasonal_profile": I.seasonal_profile(t, as_of, months),
-        }
-        write_report(tables, out_root, "director_stock", run_stamp(as_of))
+    seasonal = I.seasonal_minimums(t, as_of, None, months, cover_by_class, floor)
+    tables = {
+        "plan": I.minimums_by_class(t, as_of, None, months, cover_by_class),
+        "seasonal_minimums": seasonal,
+        "seasonal_minimums_by_month": I.seasonal_minimums_wide(seasonal),
+        "seasonal_profile": I.seasonal_profile(t, as_of, months),
+    }
+    write_report(tables, out_root, "director_stock", run_stamp(as_of))
     return t.spark.read.parquet(os.path.join(out_root, "director_stock", "plan")).filter(
         F.col("run") == run_stamp(as_of)).drop("run")
 

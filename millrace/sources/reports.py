@@ -62,7 +62,8 @@ def write_report(tables: dict[str, DataFrame], root: str, report: str, stamp: st
     for name, df in tables.items():
         write_table(df, root, report, name, stamp)
         if keep_latest:
-            df.write.mode("overwrite").parquet(os.path.join(root, report, "latest", name))
+            read_report(spark, root, report, name, stamp).write.mode("overwrite").parquet(
+                os.path.join(root, report, "latest", name))
     return written_counts(spark, root, report, list(tables), stamp)
 
 
@@ -110,6 +111,8 @@ def write_text(df: DataFrame, folder: str, name: str, stamp: str, sep: str = ";"
         .option("header", True)
         .option("sep", sep)
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)
@@ -128,13 +131,13 @@ def write_by_owner(df: DataFrame, key: str, root: str, name: str, stamp: str, fa
                    ) -> DataFrame:
     """Write one output per owner (e.g. representative) under `<root>/<name>/run=<stamp>/owner=<safe key>/`.
 
-    Rows are shuffled by owner once so each owner's folder is written by few tasks. Returns (owner, rows).
+    Rows are gathered by owner, so each owner's folder has few files; a large owner is split over several tasks. Returns (owner, rows).
     """
     spark = df.sparkSession
     path = os.path.join(root, name)
     keyed = df.withColumn("owner", safe_key(F.col(key), fallback)).withColumn(RUN_COLUMN, F.lit(stamp))
     (
-        keyed.repartition(RUN_COLUMN, "owner")
+        keyed.hint("rebalance", "owner")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(RUN_COLUMN, "owner")

@@ -28,12 +28,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one table with its declared schema (no inference)."""
+    """Scan one table with its declared schema; fails if the files lack a declared column."""
     schema = SCHEMAS.get(name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    path = table_path(root, name)
+    found = spark.read.parquet(path)
+    if schema is None:
+        return found
+    missing = {f.name for f in schema.fields} - set(found.columns)
+    if missing:
+        raise ValueError(f"{name} lacks declared columns: {sorted(missing)}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:

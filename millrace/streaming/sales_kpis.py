@@ -3,14 +3,13 @@
 Order lines change after they are first written (a line is released, invoiced or cancelled), so an append-only
 aggregate would be wrong. Each micro-batch instead:
 
-1. places its lines on their order date (a join with the order table) and keeps one version per item_id, the latest
-   to arrive (identical repeats change nothing);
-2. merges them into a line store partitioned by order date, rewriting only the dates the batch touched;
-3. recomputes the totals of those dates from the store with the batch sales rules, and overwrites just those dates
-   in the daily table.
-
-Every step overwrites whole date partitions with values recomputed from the store, so replaying a batch after a stop
-gives the same result: no line is lost or counted twice, whatever the arrival order or batch sizes. There is no
+1. places its lines on their order date (a join with the order table), one version per item_id, the latest to arrive;
+   lines whose order is not there yet wait and are tried again with every later batch;
+2. adds them to a line store under its own batch number, by order date;
+3. recomputes the totals of the dates it touched from the latest version of every stored line, and adds those too.
+
+A batch writes only below its own number and reads only earlier ones. One that is repeated after a stop therefore replaces
+exactly what it left unfinished: no line is lost or counted twice, whatever the arrival order or batch sizes. There is no
 watermark, so a late line always updates its own date.
 """
 
@@ -21,11 +20,12 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from millrace.operators.population import DEFAULT_POLICY, domestic, line_tests, order_headers
 from millrace.session import scratch_path, shared_dir
 from millrace.sources.schemas import SCHEMAS
-from millrace.sources.tables import Tables
+from millrace.sources.tables import Tables, table_path
 
 STORE = "line_store"
 DAILY = "daily_sales"
@@ -41,10 +41,6 @@ def read_line_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
-def _dynamic_overwrite(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("order_date").parquet(path))
-
-
 def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at `path`, or None before its first write (works on any Hadoop file system)."""
     try:
@@ -53,11 +49,13 @@ def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _read_partitions(spark: SparkSession, path: str, dates: DataFrame) -> DataFrame | None:
-    table = _read_if_present(spark, path)
-    if table is None:
+def _read_store(spark: SparkSession, path: str) -> DataFrame | None:
+    """All stored lines with their order_date and batch_id."""
+    if _read_if_present(spark, path) is None:
         return None
-    return table.join(dates, "order_date", "left_semi")
+    lines = SCHEMAS["sales_order_item"]
+    return spark.read.schema(T.StructType([*lines.fields, T.StructField("order_date", T.DateType()),
+                                           T.StructField("batch_id", T.LongType())])).parquet(path)
 
 
 def daily_totals(lines: DataFrame, t: Tables) -> DataFrame:
@@ -76,36 +74,32 @@ def apply_batch(batch: DataFrame, t: Tables, state_dir: str, batch_id: int) -> N
     """Merge one micro-batch of order lines into the store and refresh the totals of the dates it touches."""
     spark = batch.sparkSession
     store_path = os.path.join(state_dir, STORE)
-    daily_path = os.path.join(state_dir, DAILY)
+    columns = SCHEMAS["sales_order_item"].fieldNames()
+    arriving = batch.select(*columns, F.monotonically_increasing_id().alias("_arrival"))
+    stored = _read_store(spark, store_path)
+    if stored is not None:
+        stored = stored.filter(F.col("batch_id") < batch_id)
+        last = stored.agg(F.max("batch_id")).first()[0]
+        # Every batch carries all waiting lines on, so the last one has them all.
+        waiting = stored.filter((F.col("batch_id") == last) & F.col("order_date").isNull())
+        arriving = arriving.unionByName(waiting.select(*columns, F.lit(-1).cast("long").alias("_arrival")))
     dates = t.sales_order.select("order_id", F.to_date("ordered_at").alias("order_date"))
-    arriving = batch.withColumn("_arrival", F.monotonically_increasing_id())
     latest = Window.partitionBy("item_id").orderBy(F.col("_arrival").desc())
-    placed = (
-        arriving.withColumn("_rn", F.row_number().over(latest)).filter("_rn = 1").drop("_rn", "_arrival")
-        .join(dates, "order_id", "inner")
-        .filter(F.col("order_date").isNotNull())
-    )
-    placed = placed.checkpoint(eager=True)
-    touched = placed.select("order_date").distinct()
-    stored = _read_partitions(spark, store_path, touched)
-    if stored is not None:
-        kept = stored.join(placed.select("item_id"), "item_id", "left_anti")
-        merged = kept.unionByName(placed.select(*kept.columns))
-    else:
-        merged = placed
-    # Cut the lineage before overwriting the partitions the merge reads from.
-    merged = merged.checkpoint(eager=True)
-    _dynamic_overwrite(merged, store_path)
-    totals = daily_totals(spark.read.parquet(store_path).join(touched, "order_date", "left_semi"), t)
-    # A touched date left without any valid line is rewritten with zero counts, so stale totals never survive;
-    # readers keep the dates with lines.
-    refreshed = touched.join(totals, "order_date", "left").select(
-        "order_date",
-        F.coalesce("lines", F.lit(0).cast("bigint")).alias("lines"),
-        F.coalesce("orders", F.lit(0).cast("bigint")).alias("orders"),
-        F.when(F.col("lines").isNull(), F.lit(0.0)).otherwise(F.col("revenue")).alias("revenue"),
-    )
-    _dynamic_overwrite(refreshed.checkpoint(eager=True), daily_path)
+    placed = (arriving.withColumn("_rn", F.row_number().over(latest)).filter("_rn = 1").join(dates, "order_id", "left")
+              .select(*columns, "order_date"))
+    own = os.path.join(store_path, f"batch_id={batch_id}")
+    placed.hint("rebalance", "order_date").write.mode("overwrite").partitionBy("order_date").parquet(own)
+
+    store = _read_store(spark, store_path)
+    touched = [r[0] for r in store.filter((F.col("batch_id") == batch_id) & F.col("order_date").isNotNull())
+               .select("order_date").distinct().collect()]  # calendar days; as values they prune the store's folders
+    newest = Window.partitionBy("item_id").orderBy(F.col("batch_id").desc())
+    current = (store.filter((F.col("batch_id") <= batch_id) & F.col("order_date").isin(touched))
+               .withColumn("_rn", F.row_number().over(newest)).filter("_rn = 1"))
+    # A touched date left without any valid line gets zero counts, so that older totals do not stay.
+    days = spark.createDataFrame([(d,) for d in touched], "order_date date")
+    refreshed = days.join(daily_totals(current, t), "order_date", "left").fillna(0, ["lines", "orders", "revenue"])
+    refreshed.coalesce(1).write.mode("overwrite").parquet(os.path.join(state_dir, DAILY, f"batch_id={batch_id}"))
 
 
 def refresh_daily_sales(
@@ -138,14 +132,15 @@ def read_daily_sales(spark: SparkSession, state_dir: str) -> DataFrame:
     daily = _read_if_present(spark, os.path.join(state_dir, DAILY))
     if daily is None:
         return spark.createDataFrame([], "order_date date, lines bigint, orders bigint, revenue double")
-    return daily.filter(F.col("lines") > 0).select("order_date", "lines", "orders", "revenue")
+    newest = daily.groupBy("order_date").agg(F.max_by(F.struct("lines", "orders", "revenue"), "batch_id").alias("r"))
+    return newest.select("order_date", "r.*").filter(F.col("lines") > 0)
 
 
 def run_sales_kpi_stream_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Stream the order-line table of a table folder into a fresh state folder and return the daily totals."""
     state = scratch_path(spark, "sales-kpi-stream")
-    return refresh_daily_sales(spark, Tables(spark, root), root, os.path.join(state, "state"),
-                               os.path.join(state, "checkpoint"), glob="sales_order_item*.parquet")
+    return refresh_daily_sales(spark, Tables(spark, root), table_path(root, "sales_order_item"),
+                               os.path.join(state, "state"), os.path.join(state, "checkpoint"))
 
 
 DAILY_SALES_SQL = """

@@ -36,3 +36,29 @@ def test_split_late_repeated_and_restarted_stream_equals_batch(spark, tmp_path):
     parts[0].limit(50).coalesce(1).write.parquet(os.path.join(src, "repeat"))
     got = K.refresh_daily_sales(spark, t, src, state, chk, glob="*.parquet", files_per_batch=1)
     assert _rows(got) == _rows(K.daily_sales_batch(t))
+
+
+def test_table_in_part_files_and_late_order_header(spark, tmp_path):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    whole = Tables(spark, root)
+    src, state, chk = str(tmp_path / "sales_order_item.parquet"), str(tmp_path / "state"), str(tmp_path / "chk")
+    lines = whole.sales_order_item
+    late = lines.filter("order_id % 7 = 0")
+    lines.filter("item_id % 2 = 0").repartition(3).write.parquet(src)
+    # Made up for the test: every seventh order header arrives after its lines.
+    early = whole.with_tables(sales_order=whole.sales_order.filter("order_id % 7 <> 0"))
+    first = K.refresh_daily_sales(spark, early, src, state, chk)
+    assert late.count() > 0 and first.count() > 0
+    lines.filter("item_id % 2 = 1").repartition(2).write.mode("append").parquet(src)
+    got = K.refresh_daily_sales(spark, whole, src, state, chk)
+    assert _rows(got) == _rows(K.daily_sales_batch(whole))
+
+
+def test_repeated_batch_changes_nothing(spark, tmp_path):
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    halves = t.sales_order_item.filter("item_id % 2 = 0"), t.sales_order_item.filter("item_id % 2 = 1")
+    for batch_id, half in enumerate(halves):
+        K.apply_batch(half, t, str(tmp_path), batch_id)
+    before = _rows(K.read_daily_sales(spark, str(tmp_path)))
+    K.apply_batch(halves[1], t, str(tmp_path), 1)
+    assert _rows(K.read_daily_sales(spark, str(tmp_path))) == before == _rows(K.daily_sales_batch(t))
