@@ -115,6 +115,33 @@ def test_nearly_equal_lines(spark):
     assert sorted(r.doc_id for r in line_dedup.repeated_lines(rows).collect()) == [1, 2, 3, 4, 5, 7]
 
 
+def within_one(a: list[str], b: list[str]) -> bool:
+    if len(a) > len(b):
+        a, b = b, a
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b, strict=True)) <= 1
+    return len(b) == len(a) + 1 and any(b[:k] + b[k + 1:] == a for k in range(len(b)))
+
+
+def test_repeated_lines_equal_all_pairs(spark):
+    """Made-up lines of few different words, edited copies of each other, against a comparison of every pair."""
+    draw = random.Random(3)
+    lines = [[draw.choice("abc") for _ in range(draw.randint(8, 13))] for _ in range(20)]
+    lines += [[str(k) for k in range(3_000)]]
+    for _ in range(100):
+        line = list(draw.choice(lines))
+        for _ in range(draw.randint(0, 2)):
+            at = draw.randrange(len(line))
+            line[at:at + draw.randint(0, 1)] = draw.choice([[], ["a"], ["d"]])
+        lines.append(line)
+    draw.shuffle(lines)
+    docs = spark.createDataFrame([(k - 20, "\n".join(" ".join(w) for w in lines[3 * k:3 * k + 3])) for k in range(len(lines) // 3)],
+                                 "doc_id long, text string")
+    wanted = [(n // 3 - 20, n % 3) for n, line in enumerate(lines[:len(lines) // 3 * 3]) if any(
+        line == other or len(line) >= 10 and within_one(line, other) for other in lines[:n])]
+    assert sorted(map(tuple, line_dedup.repeated_lines(docs).collect())) == wanted
+
+
 def test_passages_of_items(spark, docs):
     rows = by_id(docs.collect())
     source = re.findall(r"\w+", rows[20].text)
