@@ -24,7 +24,7 @@ from millrace.plans import commercial as C
 from millrace.plans import defaults as D
 from millrace.plans import margins as M
 from millrace.plans.sales import NON_SALE_SQL, valid_lines_sql
-from millrace.sources.reports import run_stamp, write_report
+from millrace.sources.reports import run_stamp, write_report, write_table
 from millrace.sources.tables import Tables
 
 SCENARIOS = ("all", "without_contract")
@@ -82,31 +82,33 @@ def _checks_base(t: Tables, as_of: date, s: C.CommercialSettings) -> DataFrame:
     return t.spark.range(1).select(l_lines.alias("l_lines"), won.alias("won_recount"))
 
 
-def dashboard_datasets(t: Tables, as_of: date, s: C.CommercialSettings) -> dict[str, DataFrame]:
-    """Every dataset of the dashboard for one scenario (the scenario's exclusion is `s.exclude`)."""
+def dashboard_datasets(t: Tables, as_of: date, s: C.CommercialSettings, names: tuple[str, ...] | None = None
+                       ) -> dict[str, DataFrame]:
+    """The datasets of the dashboard for one scenario (its exclusion is `s.exclude`): all, or those in `names`."""
     ex = s.exclude
     ref = previous_month(as_of)
-    return {
-        "closed_month_sales": C.closed_month_sales(t, as_of, ex),
-        "month_to_date": C.month_to_date(t, as_of, s.targets, ex),
-        "month_growth_yoy": C.month_growth_yoy(t, as_of, ex),
-        "sales_vs_target": C.sales_vs_target(t, as_of, s.targets, ex),
-        "backlog": B.backlog(t, as_of, ex),
-        "backlog_summary": B.backlog_summary(t, as_of, ex),
-        "action_queue": B.action_queue(t, as_of, 20, ex),
-        "awaiting_invoice": B.awaiting_invoice(t, as_of, 10, ex),
-        "invoicing_sla": B.invoicing_sla(t, as_of, ex),
-        "abc_customers": abc_customers_by_name(t, ref.year, ex),
-        "margin_alerts": M.margin_alerts(t, ref, month_end(ref), 20, 20, ex),
-        "territory_ranking": C.territory_ranking(t, as_of, s),
-        "territory_growth_yoy": C.territory_growth_yoy(t, as_of, s),
-        "top_movers": C.top_movers(t, as_of, s),
-        "month_quotes": C.month_quotes(t, as_of, s),
-        "quote_funnel": C.quote_funnel(t, as_of, s),
-        "quote_conversion_by_state": C.quote_conversion_by_state(t, as_of, s),
-        "open_quote_queue": C.open_quote_queue(t, as_of, s),
-        "checks_base": _checks_base(t, as_of, s),
+    builders = {
+        "closed_month_sales": lambda: C.closed_month_sales(t, as_of, ex),
+        "month_to_date": lambda: C.month_to_date(t, as_of, s.targets, ex),
+        "month_growth_yoy": lambda: C.month_growth_yoy(t, as_of, ex),
+        "sales_vs_target": lambda: C.sales_vs_target(t, as_of, s.targets, ex),
+        "backlog": lambda: B.backlog(t, as_of, ex),
+        "backlog_summary": lambda: B.backlog_summary(t, as_of, ex),
+        "action_queue": lambda: B.action_queue(t, as_of, 20, ex),
+        "awaiting_invoice": lambda: B.awaiting_invoice(t, as_of, 10, ex),
+        "invoicing_sla": lambda: B.invoicing_sla(t, as_of, ex),
+        "abc_customers": lambda: abc_customers_by_name(t, ref.year, ex),
+        "margin_alerts": lambda: M.margin_alerts(t, ref, month_end(ref), 20, 20, ex),
+        "territory_ranking": lambda: C.territory_ranking(t, as_of, s),
+        "territory_growth_yoy": lambda: C.territory_growth_yoy(t, as_of, s),
+        "top_movers": lambda: C.top_movers(t, as_of, s),
+        "month_quotes": lambda: C.month_quotes(t, as_of, s),
+        "quote_funnel": lambda: C.quote_funnel(t, as_of, s),
+        "quote_conversion_by_state": lambda: C.quote_conversion_by_state(t, as_of, s),
+        "open_quote_queue": lambda: C.open_quote_queue(t, as_of, s),
+        "checks_base": lambda: _checks_base(t, as_of, s),
     }
+    return {name: build() for name, build in builders.items() if names is None or name in names}
 
 
 def headline(scenario: str, d: dict[str, DataFrame]) -> DataFrame:
@@ -182,20 +184,39 @@ def _scenario_settings(s: C.CommercialSettings, scenario: str, contract_patterns
     return replace(s, exclude=[] if scenario == "all" else list(contract_patterns))
 
 
-def dashboard_validation(t: Tables, as_of: date, s: C.CommercialSettings, contract_patterns: list[str]) -> DataFrame:
-    """The checks of both scenarios, computed from freshly built datasets."""
+class DashboardCheckFailed(RuntimeError):
+    """At least one dashboard check failed."""
+
+
+def _report_checks(result: DataFrame, out_root: str, report: str, stamp: str, fail_on_check: bool) -> DataFrame:
+    """Write the checks and their counts per scenario and outcome, then raise if one failed; returns the written checks."""
+    path = write_table(result, out_root, report, "checks", stamp)
+    written = result.sparkSession.read.parquet(os.path.join(path, f"run={stamp}"))
+    summary = written.groupBy("scenario").agg(
+        F.count_if(F.col("status") == "OK").alias("ok"),
+        F.count_if(F.col("status") == "WARN").alias("warn"),
+        F.count_if(F.col("status") == "FAIL").alias("fail"),
+    )
+    write_table(summary, out_root, report, "check_summary", stamp)
+    if fail_on_check and not written.filter(F.col("status") == "FAIL").isEmpty():
+        raise DashboardCheckFailed(f"dashboard checks failed for run {stamp}")
+    return written
+
+
+def dashboard_validation(t: Tables, as_of: date, s: C.CommercialSettings, contract_patterns: list[str], out_root: str,
+                         fail_on_check: bool = True) -> DataFrame:
+    """The checks of both scenarios, computed from freshly built datasets and written with their counts per outcome.
+
+    A failing check raises `DashboardCheckFailed` after everything has been written.
+    """
     out = None
     needed = ("backlog_summary", "invoicing_sla", "month_to_date", "quote_funnel", "checks_base")
     for scenario in SCENARIOS:
-        d = dashboard_datasets(t, as_of, _scenario_settings(s, scenario, contract_patterns))
+        d = dashboard_datasets(t, as_of, _scenario_settings(s, scenario, contract_patterns), needed)
         # Each figure the checks read is computed once (one-row results, checkpointed), not once per check.
         rows = validate(scenario, {name: materialize(d[name]) for name in needed})
         out = rows if out is None else out.unionByName(rows)
-    return out
-
-
-class DashboardCheckFailed(RuntimeError):
-    """At least one dashboard check failed."""
+    return _report_checks(out, out_root, "dashboard_validation", run_stamp(as_of), fail_on_check)
 
 
 def commercial_dashboard_refresh(t: Tables, as_of: date, s: C.CommercialSettings, contract_patterns: list[str],
@@ -214,14 +235,6 @@ def commercial_dashboard_refresh(t: Tables, as_of: date, s: C.CommercialSettings
                                                            f"run={stamp}")) for name in d}
         heads.append(headline(scenario, written))
         checks.append(validate(scenario, written))
-    result = checks[0].unionByName(checks[1])
-    summary = result.groupBy("scenario").agg(
-        F.count_if(F.col("status") == "OK").alias("ok"),
-        F.count_if(F.col("status") == "WARN").alias("warn"),
-        F.count_if(F.col("status") == "FAIL").alias("fail"),
-    )
-    write_report({"checks": result, "check_summary": summary}, out_root, os.path.join("dashboard", "validation"),
-                 stamp)
-    if fail_on_check and result.filter(F.col("status") == "FAIL").count() > 0:
-        raise DashboardCheckFailed(f"dashboard checks failed for run {stamp}")
+    _report_checks(checks[0].unionByName(checks[1]), out_root, os.path.join("dashboard", "validation"), stamp,
+                   fail_on_check)
     return heads[0].unionByName(heads[1])

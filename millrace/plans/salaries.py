@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.dates import add_months, days_from, on_or_after
 from millrace.functions.numbers import dbl
-from millrace.operators.ordered import global_running, previous_within
+from millrace.operators.ordered import global_running, materialize, previous_within
 
 RAISE_LIST_SIZE = 100
 DAYS_PER_MONTH = 30.44
@@ -63,11 +63,16 @@ def salary_history(hr: HrTables) -> DataFrame:
     )
 
 
+def _history(hr: HrTables, history: DataFrame | None) -> DataFrame:
+    """The history a caller has already built, or a new one."""
+    return salary_history(hr) if history is None else history
+
+
 def _recent(history: DataFrame, as_of: date, months: int) -> DataFrame:
     return history.filter(on_or_after("event_at", add_months(as_of, -months)))
 
 
-def payroll_summary(hr: HrTables, as_of: date, months: int = 12) -> DataFrame:
+def payroll_summary(hr: HrTables, as_of: date, months: int = 12, history: DataFrame | None = None) -> DataFrame:
     """Headcount and salary totals of active contracts by department and sector, plus an overall row that also
     counts the recent events and raises."""
     w = active_workforce(hr)
@@ -83,7 +88,7 @@ def payroll_summary(hr: HrTables, as_of: date, months: int = 12) -> DataFrame:
     by_group = w.groupBy("department", "sector").agg(*measures()).select(
         "*", F.lit(None).cast("bigint").alias("events"), F.lit(None).cast("bigint").alias("raises")
     )
-    recent = _recent(salary_history(hr), as_of, months).agg(
+    recent = _recent(_history(hr, history), as_of, months).agg(
         F.count(F.lit(1)).alias("events"), F.count_if(F.col("change") > 0).alias("raises")
     )
     overall = w.agg(*measures()).select(
@@ -93,9 +98,9 @@ def payroll_summary(hr: HrTables, as_of: date, months: int = 12) -> DataFrame:
     return by_group.unionByName(overall)
 
 
-def recent_adjustments(hr: HrTables, as_of: date, months: int = 12) -> DataFrame:
+def recent_adjustments(hr: HrTables, as_of: date, months: int = 12, history: DataFrame | None = None) -> DataFrame:
     """Events of the last months, newest first; `top_raise` marks the first 100 raises in that order."""
-    recent = _recent(salary_history(hr), as_of, months).select(
+    recent = _recent(_history(hr, history), as_of, months).select(
         "event_id", "contract_id", "event_at", "salary", "previous_salary", "change", "change_pct"
     )
     order = [F.col("event_at").desc(), F.col("change").desc_nulls_last(), F.col("event_id").asc()]
@@ -109,9 +114,9 @@ def recent_adjustments(hr: HrTables, as_of: date, months: int = 12) -> DataFrame
     )
 
 
-def salary_alerts(hr: HrTables, limit_pct: float = 30) -> DataFrame:
+def salary_alerts(hr: HrTables, limit_pct: float = 30, history: DataFrame | None = None) -> DataFrame:
     """Events that cut pay ('cut') or change it by at least `limit_pct` percent ('outlier'); both give two rows."""
-    h = salary_history(hr).filter(F.col("event_at").isNotNull() & F.col("salary").isNotNull())
+    h = _history(hr, history).filter(F.col("event_at").isNotNull() & F.col("salary").isNotNull())
     cut = F.when(F.col("change") < 0, F.lit("cut"))
     outlier = F.when(
         F.col("previous_salary").isNotNull() & F.col("change_pct").isNotNull()
@@ -124,13 +129,13 @@ def salary_alerts(hr: HrTables, limit_pct: float = 30) -> DataFrame:
     )
 
 
-def overdue_adjustments(hr: HrTables, as_of: date, months: int = 12) -> DataFrame:
+def overdue_adjustments(hr: HrTables, as_of: date, months: int = 12, history: DataFrame | None = None) -> DataFrame:
     """Active contracts with no salary event, or none since as_of minus `months`, and the months since the last.
 
     The last event per contract is a `max_by` aggregate, which combines map-side, so a contract with very many
     events is never gathered in one task.
     """
-    h = salary_history(hr).filter(F.col("event_at").isNotNull() & F.col("salary").isNotNull())
+    h = _history(hr, history).filter(F.col("event_at").isNotNull() & F.col("salary").isNotNull())
     last = h.groupBy("contract_id").agg(
         F.max_by(F.struct("event_at", "salary", "change"), F.struct("event_at", "event_id")).alias("_last")
     )
@@ -147,12 +152,13 @@ def overdue_adjustments(hr: HrTables, as_of: date, months: int = 12) -> DataFram
 
 
 def salary_report_tables(hr: HrTables, as_of: date, months: int = 12, limit_pct: float = 30) -> dict[str, DataFrame]:
-    """The salary report's tables, for writing as one run."""
+    """The salary report's tables, for writing as one run. The history behind four of them is computed once."""
+    history = materialize(salary_history(hr))
     return {
         "active_workforce": active_workforce(hr),
-        "salary_history": salary_history(hr),
-        "payroll_summary": payroll_summary(hr, as_of, months),
-        "recent_adjustments": recent_adjustments(hr, as_of, months),
-        "salary_alerts": salary_alerts(hr, limit_pct),
-        "overdue_adjustments": overdue_adjustments(hr, as_of, months),
+        "salary_history": history,
+        "payroll_summary": payroll_summary(hr, as_of, months, history),
+        "recent_adjustments": recent_adjustments(hr, as_of, months, history),
+        "salary_alerts": salary_alerts(hr, limit_pct, history),
+        "overdue_adjustments": overdue_adjustments(hr, as_of, months, history),
     }

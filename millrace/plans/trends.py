@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import in_period
@@ -36,12 +36,8 @@ def monthly_sales_yoy(t: Tables, year: int) -> DataFrame:
         dbl(F.sum("total")).alias("revenue"),
         dbl(F.sum("qty")).alias("qty"),
     )
-    prior = monthly.select(
-        (F.col("year") + 1).alias("year"), "month",
-        F.col("revenue").alias("prior_revenue"), F.col("orders").alias("prior_orders"),
-    )
-    out = monthly.join(prior, ["year", "month"], "left")
-    return out.select(
+    year_before = Window.partitionBy("month").orderBy("year")  # at most two rows a month
+    return monthly.withColumns({f"prior_{c}": F.lag(c).over(year_before) for c in ("revenue", "orders")}).select(
         "year", "month", "orders", "lines", "revenue", "qty", "prior_revenue", "prior_orders",
         _growth("revenue", "prior_revenue").alias("revenue_growth_pct"),
         _growth("orders", "prior_orders").alias("order_growth_pct"),

@@ -231,6 +231,14 @@ def director_stock_job(t: Tables, as_of: date, out_root: str, months: int = 24,
         F.col("run") == run_stamp(as_of)).drop("run")
 
 
+def commission_rules_job(spark: SparkSession, rule_sheet: str, out_root: str, stamp: str = "current") -> DataFrame:
+    """Load the rule sheet and write its rules and the rows whose rate or year failed to parse; return the rules as
+    written."""
+    raw = CM.read_rule_sheet(spark, rule_sheet)
+    write_report({"rules": CM.conform_rules(raw), "issues": CM.rule_parse_issues(raw)}, out_root, "commission_rules", stamp)
+    return spark.read.parquet(os.path.join(out_root, "commission_rules", "rules", f"run={stamp}"))
+
+
 def commission_statement_job(t: Tables, month: int, year: int, rule_sheet: str, out_root: str, house: str = "HOUSE",
                              seller: str | None = None, include_foreign: bool = False, sep: str = ",") -> DataFrame:
     """Load and validate the rule sheet, price the month's commissionable invoices, write detail and summaries.
