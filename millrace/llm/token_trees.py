@@ -18,8 +18,9 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The split pattern that belongs to the byte-level vocabularies of 50,000 tokens.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The split pattern that belongs to the byte-level vocabularies of 50,000 tokens. Words, the most frequent pieces, are tried
+# first; no other piece can start as they do.
+PATTERN = r""" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 GROUP = 32  # pieces of a leaf when a tree is built
 CACHED_PIECES = 300_000
 
@@ -64,7 +65,7 @@ class TokenTree:
         return self.tokens[1]
 
     def _fill(self, node: int, pieces: list[str], counts: PieceCounts) -> None:
-        self.chars[node], self.tokens[node] = sum(map(len, pieces)), sum(counts[p] for p in pieces)
+        self.chars[node], self.tokens[node] = sum(map(len, pieces)), sum(map(counts.__getitem__, pieces))
 
     def _sum(self, node: int) -> None:
         self.chars[node] = self.chars[2 * node] + self.chars[2 * node + 1]
