@@ -11,7 +11,8 @@ import duckdb
 
 TABLES = (
     "party", "seller", "sales_order", "sales_order_item", "order_seller", "quote", "invoice", "invoice_item",
-    "receivable", "stock", "stock_movement", "stock_minimum", "customer", "orders", "lineitem", "part",
+    "receivable", "stock", "stock_movement", "stock_minimum", "customer", "orders", "lineitem", "part", "commission_rule",
+    "production_order", "order_routing", "order_routing_item",
 )
 
 
