@@ -2,8 +2,9 @@
 
     python -m millrace <job> --tables DIR --out DIR --as-of YYYY-MM-DD [--year N] [--start D --end D] [--month N]
 
-Jobs: sales, comparatives, margins, receivables, paid_receivables, warehouse_minimums, rotor_stator, director_stock,
-order_history. Each prints the (table_name, rows) or the rows it wrote.
+Jobs: sales, comparatives, margins, receivables, paid_receivables, collections, commissions (needs --rules), aging, alerts,
+customer_risk, warehouse_minimums, rotor_stator, director_stock, order_history. Each prints the (table_name, rows) or the
+rows it wrote.
 """
 
 from __future__ import annotations
@@ -13,14 +14,16 @@ from datetime import date
 
 from millrace.functions.dates import month_start
 from millrace.plans import workbooks as W
+from millrace.plans.aging import receivables_aging_report
+from millrace.plans.alerts import customers_at_risk, daily_alerts, written_report
 from millrace.session import local_session
 from millrace.sources.tables import Tables
 
 
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="millrace")
-    p.add_argument("job", choices=["sales", "comparatives", "margins", "receivables", "paid_receivables",
-                                   "warehouse_minimums", "rotor_stator", "director_stock", "order_history"])
+    p.add_argument("job", choices=["sales", "comparatives", "margins", "receivables", "paid_receivables", "collections",
+                                   "commissions", "aging", "alerts", "customer_risk", "warehouse_minimums", "rotor_stator", "director_stock", "order_history"])
     p.add_argument("--tables", required=True, help="folder holding <table>.parquet")
     p.add_argument("--out", required=True, help="folder the report runs are written under")
     p.add_argument("--as-of", type=date.fromisoformat, required=True, help="the reference date of the run")
@@ -28,8 +31,11 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--month", type=int, default=None)
     p.add_argument("--start", type=date.fromisoformat, default=None)
     p.add_argument("--end", type=date.fromisoformat, default=None)
+    p.add_argument("--rules", default=None, help="commission rule sheet, a comma-separated file with a header")
     p.add_argument("--master", default=None, help="local[N] to run on this machine; omit under spark-submit")
     a = p.parse_args(argv)
+    if a.job == "commissions" and not a.rules:
+        p.error("commissions needs --rules")
     if a.master:
         spark = local_session(cores=a.master.removeprefix("local[").removesuffix("]"))
     else:
@@ -44,6 +50,11 @@ def main(argv: list[str] | None = None) -> None:
         "margins": lambda: W.margin_workbook(t, month_start(a.start or as_of), a.out),
         "receivables": lambda: W.receivables_ledger_job(t, a.start, a.end, a.out),
         "paid_receivables": lambda: W.paid_receivables_job(t, a.month or as_of.month, a.year or as_of.year, a.out),
+        "collections": lambda: W.collection_job(t, a.start or month_start(as_of), a.end or as_of, a.out),
+        "commissions": lambda: W.commission_statement_job(t, a.month or as_of.month, a.year or as_of.year, a.rules, a.out),
+        "aging": lambda: receivables_aging_report(t, as_of, a.out),
+        "alerts": lambda: written_report(daily_alerts(t, as_of), a.out, "daily_alerts", as_of),
+        "customer_risk": lambda: written_report(customers_at_risk(t, as_of), a.out, "customer_risk", as_of),
         "warehouse_minimums": lambda: W.warehouse_minimums_job(t, as_of, a.out),
         "rotor_stator": lambda: W.rotor_stator_job(t, as_of, a.out),
         "director_stock": lambda: W.director_stock_job(t, as_of, a.out),

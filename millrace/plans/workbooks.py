@@ -39,6 +39,7 @@ from millrace.plans.salaries import salary_report_tables
 from millrace.session import shared_dir
 from millrace.sources.reports import (
     read_report,
+    read_text,
     run_stamp,
     write_by_owner,
     write_report,
@@ -463,3 +464,27 @@ def run_table_snapshot_export(spark: SparkSession, root: str) -> DataFrame:
     stamp = datetime.now().strftime("%Y%m%dT%H%M%S%f")
     return write_text(Tables(spark, root).sales_order, os.path.join(_stamped_root(spark), "snapshots"),
                       "sales_order", stamp)
+
+
+ORDERS_OF_YEAR = """
+SELECT order_id, customer_id, status, internal_no, customer_po, ordered_at, total FROM sales_order
+WHERE ordered_at >= make_timestamp_ntz(:year, 1, 1, 0, 0, 0) AND ordered_at < make_timestamp_ntz(:year + 1, 1, 1, 0, 0, 0)
+  AND status = :status"""
+
+
+def query_text_export(t: Tables, sql: str, params: dict, folder: str, run_time: datetime) -> DataFrame:
+    """Write the result of a query with named parameters as text under the run's time; return it as read back."""
+    result = t.query(sql, params)
+    written = write_text(result, folder, "query", run_time.strftime("%Y%m%dT%H%M%S%f"))
+    return read_text(t.spark, written.first()["path"], result.schema)
+
+
+QUERY_TEXT_EXPORT_SQL = """
+SELECT order_id, customer_id, nullif(status, '') AS status, nullif(internal_no, '') AS internal_no,
+       nullif(customer_po, '') AS customer_po, date_trunc('second', ordered_at) AS ordered_at, total
+FROM sales_order WHERE year(ordered_at) = 2025 AND status = 'F'"""
+
+
+def run_query_text_export(spark: SparkSession, root: str) -> DataFrame:
+    return query_text_export(Tables(spark, root), ORDERS_OF_YEAR, {"year": D.YEAR, "status": "F"},
+                             os.path.join(_stamped_root(spark), "queries"), datetime.now())

@@ -13,6 +13,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 RUN_COLUMN = "run"
 
@@ -111,16 +112,28 @@ def write_text(df: DataFrame, folder: str, name: str, stamp: str, sep: str = ";"
         .option("header", True)
         .option("sep", sep)
         .option("encoding", "UTF-8")
+        .option("lineSep", "\n")
+        .option("escape", '"')
+        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)
     )
-    back = spark.read.option("header", True).option("sep", sep).option("multiLine", True).csv(path)
+    back = read_text(spark, path, df.schema, sep)
     return back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(path).alias("path"), "rows")
 
 
+def read_text(spark: SparkSession, path: str, schema: StructType, sep: str = ";") -> DataFrame:
+    """Read text that `write_text` wrote, with its values unchanged; empty fields are NULL. A broken row is an error."""
+    return (
+        spark.read.schema(schema).option("header", True).option("sep", sep).option("multiLine", True)
+        .option("lineSep", "\n").option("escape", '"').option("mode", "FAILFAST")
+        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
+    )
+
+
 def safe_key(c, fallback: str) -> F.Column:
     """A folder-safe version of a text key: other characters become '_', blank or NULL becomes `fallback`."""
     cleaned = F.regexp_replace(F.trim(c), r"[^A-Za-z0-9_-]+", "_")
