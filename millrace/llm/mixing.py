@@ -58,29 +58,16 @@ def fitted_weights(groups: DataFrame, evenness: float = EVENNESS, targets: dict[
     return fitted.select(*SIDES, "n_words", F.coalesce(F.try_divide("_fit", "n_words"), F.lit(1.0)).alias("weight"))
 
 
-def _scale(weights: DataFrame, kept_words: float) -> float:
-    """The factor that turns weights into probabilities of at most 1 which keep the given share of all words."""
-    scale = 0.0
-    while True:
-        full = F.col("weight") * scale >= 1
-        words, saturated, rest = weights.agg(
-            F.sum("n_words"), F.sum(F.when(full, F.col("n_words"))),
-            F.sum(F.when(~full, F.col("n_words") * F.col("weight")))).first()
-        better = (kept_words * (words or 0) - (saturated or 0)) / rest if rest else scale
-        if better <= scale * (1 + 1e-6):
-            return scale or 1.0
-        scale = better
-
-
 def mixing_probabilities(docs: DataFrame, topic: Column | None = None, kept_words: float = KEPT_WORDS,
                          evenness: float = EVENNESS, targets: dict[str, DataFrame] | None = None) -> DataFrame:
-    """The documents with all their columns, topic, weight, probability and sampled.
-
-    docs needs doc_id, text, source and lang; columns of the added names are replaced. A document is sampled with a
-    probability in proportion to the weight of its group, such that the share kept_words of all words is expected to stay. No
-    document is taken twice: groups that would need that keep all documents, and the others make up for it. The draw is a hash of the
-    doc_id (of the text where that is null), so it is the same in every run and for repeated rows. Null sources, languages
-    and topics are groups of their own; texts without words weigh 1.
+    """The documents with all their columns, topic, weight, expected_copies, probability, copies and sampled.
+
+    docs needs doc_id, text, source and lang; columns of the added names are replaced. expected_copies is in proportion to
+    the weight of a document's group, such that the words of all copies are expected to make up the share kept_words of all
+    words and to meet the targets. Where a group has too few words for its part, its documents are taken more than once:
+    copies is expected_copies, rounded down or up at random. sampled marks documents with a copy, probability is the chance
+    of that. The draw is a hash of the doc_id (of the text where that is null), so it is the same in every run and for
+    repeated rows. Null sources, languages and topics are groups of their own; texts without words weigh 1.
     """
     text = F.col("text").cast("string")
     docs = docs.withColumn("topic", text_form(text) if topic is None else topic)
@@ -92,19 +79,22 @@ def mixing_probabilities(docs: DataFrame, topic: Column | None = None, kept_word
     weights = fitted_weights(groups, evenness, targets)
     weights.select(*(F.col(side).alias(f"_{side}") for side in SIDES), "n_words", "weight").write.parquet(path)
     weights = docs.sparkSession.read.parquet(path)
-    scale = _scale(weights, kept_words)
     draw = F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), text)), F.lit(1 << 40)) / (1 << 40)
     match = [names[side] == F.col(f"_{side}") for side in SIDES]
-    return (docs.drop("weight", "probability", "sampled").join(weights.drop("n_words"), match).drop(*(f"_{side}" for side in SIDES))
-            .withColumn("probability", F.least(F.lit(1.0), F.col("weight") * scale)).withColumn("sampled", draw < F.col("probability")))
+    added = ("weight", "expected_copies", "probability", "copies", "sampled")
+    expected, whole = F.col("expected_copies"), F.floor("expected_copies")
+    return (docs.drop(*added).join(weights.drop("n_words"), match).drop(*(f"_{side}" for side in SIDES))
+            .withColumn("expected_copies", F.col("weight") * kept_words).withColumn("probability", F.least(F.lit(1.0), expected))
+            .withColumn("copies", whole + (draw < expected - whole).cast("long")).withColumn("sampled", F.col("copies") > 0))
 
 
 def sample_mixture(docs: DataFrame) -> DataFrame:
-    """The sampled documents with their columns."""
-    return mixing_probabilities(docs).where("sampled").select(*docs.columns)
+    """The sampled documents with their columns, one row for each copy."""
+    mixed = mixing_probabilities(docs).where("sampled")
+    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select(*docs.columns)
 
 
 def run_mixing_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Weight, probability and draw of all documents."""
+    """Weight, expected and drawn copies of all documents."""
     return mixing_probabilities(spark.read.parquet(f"{sf_dir}/documents.parquet")).select(
-        "doc_id", "source", "lang", "topic", "weight", "probability", "sampled")
+        "doc_id", "source", "lang", "topic", "weight", "expected_copies", "probability", "copies", "sampled")

@@ -181,6 +181,25 @@ def test_mixture_keeps_the_asked_share(spark):
     assert abs(mixed.where("sampled").count() - 2000) < 150
 
 
+def test_mixture_meets_target_shares(spark):
+    rows = [(k, "word " * 50, "en" if k % 3 else "fr", "big" if k % 10 else "small") for k in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    wanted = spark.createDataFrame([("small", 0.5), ("big", 0.5)], "value string, share double")
+    mixed = mixing.mixing_probabilities(docs, targets={"source": wanted})
+    words = {r.source: r for r in mixed.groupBy("source").agg(F.sum("expected_copies").alias("due"), F.sum("copies").alias("n")).collect()}
+    for source in ("small", "big"):
+        assert abs(words[source].due - 750) < 1 and abs(words[source].n - 750) < 80
+
+
+def test_mixture_repeats_documents_of_small_groups(spark):
+    rows = [(k, "word " * 50, "en", "big" if k > 1 else "small") for k in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    due = 2000 * 2 ** 0.7 / (2 ** 0.7 + 3998 ** 0.7)
+    sample = mixing.sample_mixture(docs)
+    assert sample.columns == docs.columns and abs(sample.where("source = 'small'").count() - due) < 2
+    assert sample.where("source = 'big'").groupBy("doc_id").count().where("count > 1").isEmpty()
+
+
 def test_token_trees_follow_edits():
     counts, rng = token_trees.PieceCounts(token_trees.read_vocabulary()), random.Random(1)
     parts = ["a", "b ", "  ", "\n\n", "'s", "12", "é", "!", " the", "word", "\t", "日本"]
