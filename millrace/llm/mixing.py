@@ -6,6 +6,9 @@ three hold. It works on one row per combination of source, language and topic, n
 
 from __future__ import annotations
 
+import warnings
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +17,8 @@ from millrace.session import scratch_path, shared_dir
 SIDES = ("source", "lang", "topic")
 EVENNESS = 0.7  # target share of a group: its own share to this power, scaled to a sum of 1
 KEPT_WORDS = 0.5
-ROUNDS, TOLERANCE = 10, 1e-3
+TOLERANCE = 1e-3  # of a target share
+PATIENCE = 10  # rounds in which the largest gap must shrink by a twentieth
 
 
 def text_form(text: Column) -> Column:
@@ -30,34 +34,53 @@ def fitted_weights(groups: DataFrame, evenness: float = EVENNESS, targets: dict[
     """Weight of each group of documents: rows (source, lang, topic, n_words) get the column weight.
 
     targets may give a table (value, share) for any of the three properties; values that it lacks get no weight. The others
-    aim at shares that are more even than the given ones.
+    aim at shares that are more even than the given ones. Targets that the documents cannot meet are a ValueError. The even
+    shares are only aims: where they contradict the targets or each other, they are met as far as possible, with a warning.
     """
     shared_dir(groups.sparkSession)
     total = F.sum("n_words").over(Window.partitionBy(F.lit(0)))
     goals = groups
     for side in SIDES:
         if targets and side in targets:
-            wanted = targets[side].select(F.col("value").alias(side), F.col("share").alias(f"_{side}"))
+            wanted = targets[side].select(F.col("value").alias(side), (F.col("share") / F.sum("share").over(
+                Window.partitionBy(F.lit(0)))).alias(f"_{side}"))
             goals = goals.join(wanted, side, "left").fillna(0.0, [f"_{side}"])
+            lost = wanted.join(groups.where("n_words > 0"), side, "left_anti").where(F.col(f"_{side}") > 0)
+            if not groups.isEmpty() and (missing := [row[0] for row in lost.select(side).take(5)]):
+                raise ValueError(f"targets for {side} name values without words: {missing}")
         else:
             own = groups.groupBy(side).agg(F.pow(F.sum("n_words").cast("double"), evenness).alias("power"))
             goals = goals.join(own.select(side, (F.col("power") / F.sum("power").over(
                 Window.partitionBy(F.lit(0)))).alias(f"_{side}")), side)
     fitted = goals.withColumn("_total", total).withColumn("_fit", F.col("n_words").cast("double")).checkpoint()
-    for _ in range(ROUNDS):
-        before = fitted.withColumn("_before", F.col("_fit"))
-        for side in SIDES:
-            now = F.sum("_fit").over(Window.partitionBy(side))
-            before = before.withColumn("_fit", F.coalesce(
-                F.try_divide(F.col("_fit") * F.col(f"_{side}") * F.col("_total"), now), F.lit(0.0)))
-        fitted = before.checkpoint()
-        moved = fitted.agg(F.max(F.try_divide(F.abs(F.col("_fit") - F.col("_before")), F.col("_before")))).first()[0]
-        fitted = fitted.drop("_before")
-        if (moved or 0) < TOLERANCE:
-            break
+    fitted, gap = _raked(fitted, SIDES)
+    given = [side for side in SIDES if targets and side in targets]
+    if gap > TOLERANCE and given:
+        fitted, missed = _raked(fitted, given)
+        if missed > TOLERANCE:
+            raise ValueError(f"targets for {', '.join(given)} contradict each other: a share stays {missed:.1%} off its target")
+    if gap > TOLERANCE:
+        warnings.warn(f"even shares of {', '.join(SIDES)} cannot all be met: one stays {gap:.1%} off its aim", stacklevel=2)
     return fitted.select(*SIDES, "n_words", F.coalesce(F.try_divide("_fit", "n_words"), F.lit(1.0)).alias("weight"))
 
 
+def _raked(fitted: DataFrame, sides: Sequence[str]) -> tuple[DataFrame, float]:
+    """Scale _fit to the shares of each side in turn until all hold or come no closer; also the largest gap found last."""
+    gaps: list[float] = []
+    while True:
+        scaled = fitted.withColumn("_gap", F.lit(0.0))
+        for side in sides:
+            goal = F.col(f"_{side}") * F.col("_total")
+            scaled = (scaled.withColumn("_now", F.sum("_fit").over(Window.partitionBy(side)))
+                      .withColumn("_gap", F.greatest("_gap", F.try_divide(F.abs(F.col("_now") - goal), goal)))
+                      .withColumn("_fit", F.coalesce(F.try_divide(F.col("_fit") * goal, F.col("_now")), F.lit(0.0))))
+        scaled = scaled.checkpoint()
+        gaps.append(scaled.agg(F.max("_gap")).first()[0] or 0.0)
+        fitted = scaled.drop("_gap", "_now")
+        if gaps[-1] <= TOLERANCE or len(gaps) > PATIENCE and gaps[-1] > 0.95 * gaps[-1 - PATIENCE]:
+            return fitted, gaps[-1]
+
+
 def mixing_probabilities(docs: DataFrame, topic: Column | None = None, kept_words: float = KEPT_WORDS,
                          evenness: float = EVENNESS, targets: dict[str, DataFrame] | None = None) -> DataFrame:
     """The documents with all their columns, topic, weight, expected_copies, probability, copies and sampled.

@@ -191,6 +191,18 @@ def test_mixture_meets_target_shares(spark):
         assert abs(words[source].due - 750) < 1 and abs(words[source].n - 750) < 80
 
 
+def test_mixture_weights_fit_until_all_shares_hold(spark):
+    wanted = {"lang": spark.sql("select * from values ('x', 0.7d), ('y', 0.3d) as t(value, share)"),
+              "source": spark.sql("select * from values ('a', 0.5d), ('b', 0.5d) as t(value, share)")}
+    table = "select * from values ('a', 'x', 't', 1000L), ('b', 'y', 't', 1000L){} as t(source, lang, topic, n_words)"
+    linked = spark.sql(table.format(", ('a', 'y', 't', 1L), ('b', 'x', 't', 1L)"))
+    rows = mixing.fitted_weights(linked, targets=wanted).collect()
+    for side, value, share in (("source", "a", 0.5), ("lang", "x", 0.7)):
+        assert abs(sum(r.n_words * r.weight for r in rows if r[side] == value) / 2002 - share) < 0.001
+    with pytest.raises(ValueError, match="contradict"):
+        mixing.fitted_weights(spark.sql(table.format("")), targets=wanted)
+
+
 def test_mixture_repeats_documents_of_small_groups(spark):
     rows = [(k, "word " * 50, "en", "big" if k > 1 else "small") for k in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
