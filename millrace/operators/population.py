@@ -14,15 +14,17 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import in_period
 from millrace.functions.text import contains_any
+from millrace.session import scratch_path
 from millrace.sources.tables import Tables
 
 # Sale-type codes that are not sales (transfers, samples, returns, consignment and similar).
 NON_SALE_TYPES = (5, 6, 7, 8, 9, 11, 12, 15, 16, 17, 18, 19, 21, 23, 24, 26, 53, 65)
+STORED_SALES = "sales_population"  # the table set's name for the population written by with_stored_sales
 # The one code that reports treat three ways: dropped by line, kept, or dropped with its whole order.
 TYPE_23 = 23
 
@@ -117,12 +119,14 @@ def sale_lines(
 
 
 def sales_base(t: Tables, policy: SalesPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The population over all dates. Its plan is the same on every call for a `Tables`, so a report run that
-    persists it once (see `plans.dashboard`) has every later report read the cached copy.
+    """The population over all dates, or the copy that `with_stored_sales` wrote.
 
     `ordered_at` is part of the copy-removal key (it depends on `order_id` alone), which lets a period filter on
-    it move below the aggregate and reach the order scan when nothing is cached.
+    it move below the aggregate and reach the order scan.
     """
+    stored = t.stored(STORED_SALES)
+    if stored is not None and policy in (DEFAULT_POLICY, KEEP_TYPE_23):
+        return stored if policy == KEEP_TYPE_23 else stored.filter(F.col("sale_type_id") != TYPE_23)
     headers = order_headers(t).filter(F.col("order_status") != policy.cancelled)
     headers = domestic(headers, t, policy)
     lines = t.sales_order_item.filter(line_tests(policy))
@@ -134,6 +138,18 @@ def sales_base(t: Tables, policy: SalesPolicy = DEFAULT_POLICY) -> DataFrame:
     return joined.dropDuplicates(["order_id", "item_id", "ordered_at"])
 
 
+def with_stored_sales(t: Tables, start: date | None = None, end: date | None = None, only: Column | None = None) -> Tables:
+    """The tables with the sales population of [start, end] computed once and written to the shared folder.
+
+    A job whose reports all start from the population joins lines to orders once instead of once per report. Its reports
+    must not look beyond the given dates and the lines for which `only` holds. Both treatments of sale type 23 by line read the copy.
+    """
+    path = scratch_path(t.spark, "sales-population")
+    lines = sale_lines(t, start, end, KEEP_TYPE_23)
+    (lines if only is None else lines.filter(only)).write.parquet(path)
+    return t.with_tables(**{STORED_SALES: t.spark.read.parquet(path)})
+
+
 def valid_sales(t: Tables, start=None, end=None, policy: SalesPolicy = DEFAULT_POLICY) -> DataFrame:
     """The core population with the columns reports share."""
     return sale_lines(t, start, end, policy).select(

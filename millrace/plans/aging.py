@@ -11,7 +11,7 @@ from millrace.functions.dates import days_from, ts_lit
 from millrace.functions.numbers import dbl, ratio_pct
 from millrace.plans import defaults as D
 from millrace.session import scratch_path
-from millrace.sources.reports import read_report, run_stamp, write_table
+from millrace.sources.reports import ReportRun, run_stamp
 from millrace.sources.tables import Tables
 
 BANDS = {"not_due": (None, 0), "overdue_1_30": (1, 30), "overdue_31_60": (31, 60), "overdue_61_90": (61, 90),
@@ -52,11 +52,11 @@ def receivables_aging(t: Tables, as_of: date) -> DataFrame:
 
 def receivables_aging_report(t: Tables, as_of: date, out_root: str) -> DataFrame:
     """Write the customers and the company's total per band as one run; return the customers as written."""
-    stamp = run_stamp(as_of)
-    write_table(receivables_aging(t, as_of), out_root, "receivables_aging", "customers", stamp)
-    customers = read_report(t.spark, out_root, "receivables_aging", "customers", stamp)
+    run = ReportRun(t.spark, out_root, "receivables_aging", run_stamp(as_of))
+    customers = run.write("customers", receivables_aging(t, as_of))
     totals = customers.agg(*(F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in BANDS))
-    write_table(totals.unpivot([], list(BANDS), "band", "total"), out_root, "receivables_aging", "bands", stamp)
+    run.write("bands", totals.unpivot([], list(BANDS), "band", "total"))
+    run.publish()
     return customers
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from millrace.operators.population import sale_lines
 from millrace.plans import defaults as D
 from millrace.plans.sales import valid_lines_sql
 from millrace.session import scratch_path
-from millrace.sources.reports import read_report, run_stamp, write_table
+from millrace.sources.reports import read_report, run_stamp, write_report
 from millrace.sources.tables import Tables
 
 DAYS_AHEAD = 7
@@ -79,7 +80,9 @@ def customers_at_risk(t: Tables, as_of: date, drop: float = 30) -> DataFrame:
     drop_pct = F.when(F.col("before") > 0, ratio_pct(F.col("before") - F.col("recent"), F.col("before")))
     judged = customers.withColumn("drop_pct", drop_pct).select(
         "customer_id", dbl(F.col("recent")).alias("revenue_recent"), dbl(F.col("before")).alias("revenue_before"), "drop_pct",
-        F.coalesce(F.col("drop_pct") > drop, F.lit(False)).alias("falling"), "usual_years",
+        # In exact decimals: a fall from 0.70 to 0.49 is one of 30 per cent, not of slightly more.
+        ((F.col("before") > 0) & ((F.col("before") - F.col("recent")) * 100 > F.lit(Decimal(str(drop))) * F.col("before"))
+         ).alias("falling"), "usual_years",
         ((F.col("usual_years") >= 2) & (F.col("now") == 0)).alias("month_missed"), "last_ordered_at")
     names = t.party.select(F.col("party_id").alias("customer_id"), "name")
     return judged.filter("falling or month_missed").join(names, "customer_id", "left").select(
@@ -88,7 +91,7 @@ def customers_at_risk(t: Tables, as_of: date, drop: float = 30) -> DataFrame:
 
 def written_report(table: DataFrame, out_root: str, report: str, as_of: date) -> DataFrame:
     """Write the table as one report run; return it as written."""
-    write_table(table, out_root, report, report, run_stamp(as_of))
+    write_report({report: table}, out_root, report, run_stamp(as_of))
     return read_report(table.sparkSession, out_root, report, report, run_stamp(as_of))
 
 
@@ -125,9 +128,9 @@ g AS (SELECT customer_id, max(ordered_at) AS last_ordered_at,
                                                    {{as_of_month}} - INTERVAL 36 MONTH)) AS usual_years,
              count(*) FILTER (WHERE m = {{as_of_month}}) AS now FROM v GROUP BY customer_id),
 d AS (SELECT *, CASE WHEN b > 0 THEN CAST(b - r AS DOUBLE) * 100 / CAST(b AS DOUBLE) END AS drop_pct FROM g)
-SELECT customer_id, p.name, r AS revenue_recent, b AS revenue_before, drop_pct, coalesce(drop_pct > 30, FALSE) AS falling,
+SELECT customer_id, p.name, r AS revenue_recent, b AS revenue_before, drop_pct, coalesce(b > 0 AND (b - r) * 100 > 30 * b, FALSE) AS falling,
        usual_years, usual_years >= 2 AND now = 0 AS month_missed, last_ordered_at
-FROM d LEFT JOIN party p ON p.party_id = d.customer_id WHERE coalesce(drop_pct > 30, FALSE) OR (usual_years >= 2 AND now = 0)""")
+FROM d LEFT JOIN party p ON p.party_id = d.customer_id WHERE coalesce(b > 0 AND (b - r) * 100 > 30 * b, FALSE) OR (usual_years >= 2 AND now = 0)""")
 
 
 def run_daily_alerts_report(spark: SparkSession, root: str) -> DataFrame:

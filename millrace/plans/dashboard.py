@@ -1,13 +1,13 @@
 """The commercial dashboard: its datasets under two scenarios, the headline figures, and the consistency checks.
 
 Scenario 'all' uses every customer; 'without_contract' drops customers matched by the contract-customer name patterns.
-The refresh persists the sales population once and every dataset of both scenarios reads it. Each scenario's datasets
-are written under the as_of run stamp and as a latest copy, and the checks run on what was written.
+The refresh writes the sales population once, with a flag for contract customers, and every dataset of both scenarios starts
+from that copy. Each scenario's datasets are published together under the as_of run stamp; the newest run is the latest copy
+that readers get. The checks run on what was written.
 """
 
 from __future__ import annotations
 
-import os
 from dataclasses import replace
 from datetime import date
 
@@ -18,16 +18,22 @@ from millrace.functions.dates import in_period, month_end, previous_month
 from millrace.functions.text import normalize_text
 from millrace.operators.abc import abc_classify
 from millrace.operators.ordered import materialize
-from millrace.operators.population import exclude_customers, sale_lines
+from millrace.operators.population import (
+    KEEP_TYPE_23,
+    STORED_SALES,
+    exclude_customers,
+    excluded_customers,
+    sale_lines,
+)
 from millrace.plans import backlog as B
 from millrace.plans import commercial as C
 from millrace.plans import defaults as D
 from millrace.plans import margins as M
 from millrace.plans.sales import NON_SALE_SQL, valid_lines_sql
-from millrace.sources.reports import run_stamp, write_report, write_table
+from millrace.session import scratch_path
+from millrace.sources.reports import ReportRun, run_stamp
 from millrace.sources.tables import Tables
 
-SCENARIOS = ("all", "without_contract")
 CHECKS = ("backlog_loaded", "lights_cover_backlog", "sla_queue_matches", "sla_counts_non_negative",
           "mtd_at_least_today", "projection_non_negative", "quote_classes_add_up", "win_rate_in_range",
           "decided_rate_in_range", "won_matches_recount")
@@ -180,8 +186,27 @@ def validate(scenario: str, d: dict[str, DataFrame]) -> DataFrame:
     ])))
 
 
-def _scenario_settings(s: C.CommercialSettings, scenario: str, contract_patterns: list[str]) -> C.CommercialSettings:
-    return replace(s, exclude=[] if scenario == "all" else list(contract_patterns))
+def scenario_tables(t: Tables, contract_patterns: list[str]) -> dict[str, Tables]:
+    """The tables as each scenario sees them.
+
+    The sales population is computed once, each line flagged by whether its customer has a contract, and written to the
+    shared folder. The scenario without contract customers leaves their lines and quotes out.
+    """
+    lines = sale_lines(t, policy=KEEP_TYPE_23)
+    contract = excluded_customers(t, contract_patterns)
+    if contract is None:
+        lines = lines.withColumn("has_contract", F.lit(False))
+    else:
+        flagged = contract.distinct().withColumn("has_contract", F.lit(True))
+        lines = lines.join(flagged, "customer_id", "left").fillna(False, ["has_contract"])
+    path = scratch_path(t.spark, "dashboard-sales")
+    lines.write.parquet(path)
+    stored = t.spark.read.parquet(path)
+    return {
+        "all": t.with_tables(**{STORED_SALES: stored}),
+        "without_contract": t.with_tables(**{STORED_SALES: stored.filter(~F.col("has_contract"))},
+                                          quote=exclude_customers(t.quote, t, contract_patterns)),
+    }
 
 
 class DashboardCheckFailed(RuntimeError):
@@ -189,15 +214,15 @@ class DashboardCheckFailed(RuntimeError):
 
 
 def _report_checks(result: DataFrame, out_root: str, report: str, stamp: str, fail_on_check: bool) -> DataFrame:
-    """Write the checks and their counts per scenario and outcome, then raise if one failed; returns the written checks."""
-    path = write_table(result, out_root, report, "checks", stamp)
-    written = result.sparkSession.read.parquet(os.path.join(path, f"run={stamp}"))
-    summary = written.groupBy("scenario").agg(
+    """Publish the checks and their counts per scenario and outcome, then raise if one failed; returns the checks."""
+    run = ReportRun(result.sparkSession, out_root, report, stamp)
+    written = run.write("checks", result)
+    run.write("check_summary", written.groupBy("scenario").agg(
         F.count_if(F.col("status") == "OK").alias("ok"),
         F.count_if(F.col("status") == "WARN").alias("warn"),
         F.count_if(F.col("status") == "FAIL").alias("fail"),
-    )
-    write_table(summary, out_root, report, "check_summary", stamp)
+    ))
+    run.publish()
     if fail_on_check and not written.filter(F.col("status") == "FAIL").isEmpty():
         raise DashboardCheckFailed(f"dashboard checks failed for run {stamp}")
     return written
@@ -209,32 +234,33 @@ def dashboard_validation(t: Tables, as_of: date, s: C.CommercialSettings, contra
 
     A failing check raises `DashboardCheckFailed` after everything has been written.
     """
-    out = None
     needed = ("backlog_summary", "invoicing_sla", "month_to_date", "quote_funnel", "checks_base")
-    for scenario in SCENARIOS:
-        d = dashboard_datasets(t, as_of, _scenario_settings(s, scenario, contract_patterns), needed)
+    every = replace(s, exclude=[])
+    checks = []
+    for scenario, tables in scenario_tables(t, contract_patterns).items():
+        d = dashboard_datasets(tables, as_of, every, needed)
         # Each figure the checks read is computed once (one-row results, checkpointed), not once per check.
-        rows = validate(scenario, {name: materialize(d[name]) for name in needed})
-        out = rows if out is None else out.unionByName(rows)
-    return _report_checks(out, out_root, "dashboard_validation", run_stamp(as_of), fail_on_check)
+        checks.append(validate(scenario, {name: materialize(d[name]) for name in needed}))
+    return _report_checks(checks[0].unionByName(checks[1]), out_root, "dashboard_validation", run_stamp(as_of), fail_on_check)
 
 
 def commercial_dashboard_refresh(t: Tables, as_of: date, s: C.CommercialSettings, contract_patterns: list[str],
                                  out_root: str, fail_on_check: bool = False) -> DataFrame:
     """Build, write and check the dashboard datasets of both scenarios; return one headline row per scenario.
 
-    With `fail_on_check`, a failing check raises `DashboardCheckFailed` after everything has been written.
+    Scenarios are published as the reports dashboard/all and dashboard/without_contract. With `fail_on_check`, a failing
+    check raises `DashboardCheckFailed` after everything has been written.
     """
     stamp = run_stamp(as_of)
-    heads = []
-    checks = []
-    for scenario in SCENARIOS:
-        d = dashboard_datasets(t, as_of, _scenario_settings(s, scenario, contract_patterns))
-        write_report(d, out_root, os.path.join("dashboard", scenario), stamp, keep_latest=True)
-        written = {name: t.spark.read.parquet(os.path.join(out_root, "dashboard", scenario, name,
-                                                           f"run={stamp}")) for name in d}
-        heads.append(headline(scenario, written))
-        checks.append(validate(scenario, written))
-    _report_checks(checks[0].unionByName(checks[1]), out_root, os.path.join("dashboard", "validation"), stamp,
-                   fail_on_check)
+    every = replace(s, exclude=[])
+    runs = {}
+    for scenario, tables in scenario_tables(t, contract_patterns).items():
+        runs[scenario] = ReportRun(t.spark, out_root, f"dashboard/{scenario}", stamp)
+        for name, dataset in dashboard_datasets(tables, as_of, every).items():
+            runs[scenario].write(name, dataset)
+    for run in runs.values():
+        run.publish()
+    checks = [validate(scenario, run.written) for scenario, run in runs.items()]
+    _report_checks(checks[0].unionByName(checks[1]), out_root, "dashboard/validation", stamp, fail_on_check)
+    heads = [headline(scenario, run.written) for scenario, run in runs.items()]
     return heads[0].unionByName(heads[1])

@@ -7,8 +7,9 @@ repeats a row: each list is applied as a semi-join (or an `isin` for short liter
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-from datetime import date
+from dataclasses import dataclass, field, replace
+from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from millrace.operators.population import DEFAULT_POLICY, sale_lines
 from millrace.plans import defaults as D
 from millrace.plans.receivables import invoice_sellers, uncancelled_invoices
 from millrace.plans.sales import NON_SALE_SQL, valid_lines_sql
-from millrace.sources.reports import write_report
+from millrace.sources.reports import read_report, report_runs, run_stamp, write_report
 from millrace.sources.tables import Tables
 
 TAXES = ("icms", "ipi", "ipi_returned", "icms_subst", "pis", "cofins")
@@ -231,12 +232,12 @@ def _month_index(month: Column, first: date) -> Column:
     return (F.year(month) - F.lit(first.year)) * 12 + (F.month(month) - F.lit(first.month))
 
 
-def revenue_forecast(
-    t: Tables, as_of: date, lists: FilterLists, years: int = 5, reset_trend: bool = False
-) -> DataFrame:
-    """Forecast next month's net revenue from the monthly series with trend and month effects, with a 95% band."""
+def revenue_forecast(monthly: DataFrame, as_of: date, years: int = 5, reset_trend: bool = False) -> DataFrame:
+    """Forecast next month's net revenue from `net_revenue_monthly` with trend and month effects, with a 95% band.
+
+    Always one row; without any month in the window its figures are NULL and months_used is 0.
+    """
     first, last = closed_months(as_of, 12 * years)
-    monthly = net_revenue_monthly(t, as_of, lists, years)
     in_window = monthly.filter((F.col("month") >= F.lit(first.isoformat()).cast("date"))
                                & (F.col("month") <= F.lit(last.isoformat()).cast("date")))
     series = in_window.select(
@@ -245,7 +246,7 @@ def revenue_forecast(
     )
     target = month_start(as_of)
     target_t = 0 if reset_trend else 12 * years
-    targets = t.spark.range(1).select(
+    targets = monthly.sparkSession.range(1).select(
         F.lit("all").alias("key"), F.lit(target_t).alias("target_t"), F.lit(target.month).alias("target_m")
     )
     fit = seasonal_trend_fit(series, targets)
@@ -253,7 +254,7 @@ def revenue_forecast(
     ly = in_window.filter(F.col("month") == F.lit(last_year.isoformat()).cast("date")).select(
         F.lit("all").alias("key"), F.col("net").alias("last_year_net")
     )
-    out = fit.join(ly, "key", "left")
+    out = targets.join(fit, "key", "left").join(ly, "key", "left").fillna(0, ["months_used"])
     return out.select(
         F.lit(target.isoformat()).cast("date").alias("target_month"), "forecast", "low", "high", "residual_sd",
         "slope", "months_used", "last_year_net",
@@ -296,52 +297,81 @@ def revenue_forecast_by_key(t: Tables, as_of: date, key: str = "state", years: i
 
 @dataclass
 class RegressionCase:
+    """A frozen period with its filter lists and expected totals; totals left out are frozen by the first run."""
+
     name: str
     start: date
     end: date
     lists: FilterLists
-    sales: float
-    returns: float
-    net: float
+    sales: float | None = None
+    returns: float | None = None
+    net: float | None = None
+
+
+def case_totals(t: Tables, cases: list[RegressionCase]) -> DataFrame:
+    """case_name, sales, returns and net of every case.
+
+    Cases with the same lists share one pass over the invoice lines: lines are summed per day of issue, and the days are
+    joined to the periods that contain them.
+    """
+    frames = []
+    for lists in {id(c.lists): c.lists for c in cases}.values():
+        own = [c for c in cases if c.lists is lists]
+        lines = filtered_lines(t, min(c.start for c in own), max(c.end for c in own), lists)
+        lines = _flag(_flag(lines, F.col("cfop"), lists.outbound_cfops, "out"), F.col("cfop"), lists.return_cfops, "ret")
+        daily = lines.groupBy(F.to_date("issued_at").alias("day")).agg(
+            *(F.sum(F.when(F.col(flag), F.col("total"))).alias(side) for flag, side in (("_in_out", "sales"), ("_in_ret", "returns"))))
+        days = t.spark.createDataFrame([(c.name, c.start, c.end) for c in own], "case_name string, first date, last date").select(
+            "case_name", F.explode(F.sequence("first", "last")).alias("day"))
+        sums = [F.coalesce(F.sum(side), F.lit(0)) for side in ("sales", "returns")]
+        frames.append(days.join(daily, "day", "left").groupBy("case_name").agg(
+            dbl(sums[0]).alias("sales"), dbl(sums[1]).alias("returns"), dbl(sums[0] - sums[1]).alias("net")))
+    return reduce(DataFrame.unionByName, frames)
 
 
 def net_revenue_regression_check(t: Tables, cases: list[RegressionCase], tolerance: float = 0.01) -> DataFrame:
     """Compare net revenue of frozen periods and lists with expected totals; status OK within tolerance."""
-    frames = []
-    for c in cases:
-        nr = net_revenue(t, c.start, c.end, c.lists)
-        wide = nr.agg(
-            F.max(F.when(F.col("kind") == "S", F.col("total"))).alias("sales"),
-            F.max(F.when(F.col("kind") == "D", F.col("total"))).alias("returns"),
-            F.max(F.when(F.col("kind") == "NET", F.col("total"))).alias("net"),
-        )
-        frames.append(wide.select(
-            F.lit(c.name).alias("case_name"), F.lit(float(c.sales)).alias("expected_sales"),
-            F.lit(float(c.returns)).alias("expected_returns"), F.lit(float(c.net)).alias("expected_net"),
-            "sales", "returns", "net",
-        ))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    diffs = {k: F.col(k) - F.col(f"expected_{k}") for k in ("sales", "returns", "net")}
-    ok = F.lit(True)
-    for d in diffs.values():
-        ok = ok & (F.abs(d) <= tolerance)
-    return out.select(
-        "*", *[d.alias(f"diff_{k}") for k, d in diffs.items()], F.when(ok, "OK").otherwise("FAIL").alias("status")
-    )
+    sides = ("sales", "returns", "net")
+    expected = t.spark.createDataFrame([(c.name, float(c.sales), float(c.returns), float(c.net)) for c in cases],
+                                       "case_name string, " + ", ".join(f"expected_{side} double" for side in sides))
+    diffs = [F.col(side) - F.col(f"expected_{side}") for side in sides]
+    near = reduce(Column.__and__, (F.abs(diff) <= tolerance for diff in diffs))
+    return expected.join(case_totals(t, cases), "case_name").select(
+        "*", *(diff.alias(f"diff_{side}") for diff, side in zip(diffs, sides, strict=True)),
+        F.when(near, "OK").otherwise("FAIL").alias("status"))
 
 
 class RegressionFailed(RuntimeError):
     """A frozen net-revenue case no longer matches its expected totals."""
 
 
+FROZEN_TOTALS = "net_revenue_frozen"
+
+
+def frozen_cases(t: Tables, cases: list[RegressionCase], out_root: str) -> list[RegressionCase]:
+    """The cases with all totals: those that were left out come from the totals stored below out_root.
+
+    A case that has none there yet is computed from the tables and stored now, for this run and all later ones.
+    """
+    stored = {}
+    if report_runs(t.spark, out_root, FROZEN_TOTALS, "totals"):
+        stored = {row.case_name: row for row in read_report(t.spark, out_root, FROZEN_TOTALS, "totals").collect()}
+    new = [c for c in cases if c.sales is None and c.name not in stored]
+    if new:
+        rows = case_totals(t, new).collect()
+        stored |= {row.case_name: row for row in rows}
+        kept = t.spark.createDataFrame(list(stored.values()), "case_name string, sales double, returns double, net double")
+        write_report({"totals": kept}, out_root, FROZEN_TOTALS, run_stamp(datetime.now()))
+    return [c if c.sales is not None else replace(c, sales=stored[c.name].sales, returns=stored[c.name].returns,
+                                                  net=stored[c.name].net) for c in cases]
+
+
 def regression_check_job(t: Tables, cases: list[RegressionCase], out_root: str, stamp: str,
                          tolerance: float = 0.01) -> DataFrame:
     """Write the case results, then fail (raise `RegressionFailed`) when any case is outside the tolerance."""
-    write_report({"cases": net_revenue_regression_check(t, cases, tolerance)}, out_root, "net_revenue_regression",
-                 stamp)
-    written = t.spark.read.parquet(f"{out_root}/net_revenue_regression/cases/run={stamp}")
+    checked = net_revenue_regression_check(t, frozen_cases(t, cases, out_root), tolerance)
+    write_report({"cases": checked}, out_root, "net_revenue_regression", stamp)
+    written = read_report(t.spark, out_root, "net_revenue_regression", "cases", stamp)
     failed = [r["case_name"] for r in written.filter(F.col("status") == "FAIL").select("case_name").collect()]
     if failed:
         raise RegressionFailed(f"net revenue differs from the frozen totals for: {', '.join(sorted(failed))}")

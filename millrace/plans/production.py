@@ -16,7 +16,6 @@ The bill of materials is read one level deep, as plain joins; there is no recurs
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 from datetime import date
 
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.dates import add_months, days_from, ts_lit
 from millrace.operators.ordered import ranked_top
-from millrace.sources.reports import run_stamp, write_report
+from millrace.sources.reports import ReportRun, run_stamp
 
 IN_PRODUCTION = 2
 ROOT_POSITION = "00"
@@ -119,12 +118,13 @@ def oldest_stale_routings(stale: DataFrame, top: int = 100) -> DataFrame:
 def stale_routing_report(p: ProductionTables, as_of: date, cutoff: date, out_root: str) -> DataFrame:
     """Write the stale-routing detail, the priorities by drawing and the 100 oldest rows as one run; return the
     priorities as written."""
-    stale = stale_routings(p, as_of, cutoff).drop("rank")
-    stamp = f"{run_stamp(as_of)}_{run_stamp(cutoff)}"
-    write_report({"detail": stale, "priorities": routing_priorities(stale), "oldest": oldest_stale_routings(stale)},
-                 out_root, "stale_routings", stamp)
-    spark = stale.sparkSession
-    return spark.read.parquet(os.path.join(out_root, "stale_routings", "priorities", f"run={stamp}"))
+    detail = stale_routings(p, as_of, cutoff).drop("rank")
+    run = ReportRun(detail.sparkSession, out_root, "stale_routings", f"{run_stamp(as_of)}_{run_stamp(cutoff)}")
+    stale = run.write("detail", detail)
+    priorities = run.write("priorities", routing_priorities(stale))
+    run.write("oldest", oldest_stale_routings(stale))
+    run.publish()
+    return priorities
 
 
 def production_trace(p: ProductionTables, keys: DataFrame) -> DataFrame:

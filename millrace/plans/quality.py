@@ -7,14 +7,15 @@ Every check is a distributed aggregate. Examples of offending values are capped
 from __future__ import annotations
 
 import os
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.operators.ordered import materialize
-from millrace.session import shared_dir
-from millrace.sources.reports import write_report
+from millrace.session import scratch_path, shared_dir
+from millrace.sources.reports import read_report, write_report
 from millrace.sources.schemas import SCHEMAS
 from millrace.sources.tables import Tables, read_table
 
@@ -78,20 +79,25 @@ def _as_text(field: T.StructField) -> Column:
 
 
 def duplicate_columns(df: DataFrame) -> DataFrame:
-    """Unordered pairs of distinct columns whose normalised text is equal on every row (all pairs when empty)."""
-    fields = df.schema.fields
-    texts = df.select(*[_as_text(f).alias(f"_{i}") for i, f in enumerate(fields)])
-    pairs = [(i, j) for i in range(len(fields)) for j in range(i + 1, len(fields))]
-    if not pairs:
+    """Unordered pairs of distinct columns whose normalised text is equal on every row (all pairs when empty).
+
+    Each column is first reduced to a fingerprint, the sum over all rows of a hash of its text and its row. Only columns
+    with equal fingerprints are then compared row by row.
+    """
+    names = df.columns
+    texts = df.select(*[_as_text(f).alias(f"_{i}") for i, f in enumerate(df.schema.fields)])
+    row = F.xxhash64(*texts.columns)
+    prints = texts.withColumn("_row", row).agg(*[
+        F.sum(F.xxhash64("_row", c).cast("decimal(20,0)")).alias(c) for c in texts.columns]).first() or []
+    likely = [(i, j) for i, j in combinations(range(len(names)), 2) if prints[i] == prints[j]]
+    if not likely:
         return df.sparkSession.createDataFrame([], "left_column string, right_column string")
-    agg = texts.agg(*[F.coalesce(F.bool_and(F.col(f"_{i}") == F.col(f"_{j}")), F.lit(True)).alias(f"p{i}_{j}")
-                      for i, j in pairs])
-    rows = agg.select(F.inline(F.array(*[
-        F.struct(F.lit(fields[i].name).alias("left_column"), F.lit(fields[j].name).alias("right_column"),
-                 F.col(f"p{i}_{j}").alias("same"))
-        for i, j in pairs
-    ])))
-    return rows.filter("same").select("left_column", "right_column")
+    same = texts.agg(*[F.coalesce(F.bool_and(F.col(f"_{i}") == F.col(f"_{j}")), F.lit(True)).alias(f"p{i}_{j}")
+                       for i, j in likely])
+    return same.select(F.inline(F.array(*[
+        F.struct(F.lit(names[i]).alias("left_column"), F.lit(names[j]).alias("right_column"), F.col(f"p{i}_{j}").alias("same"))
+        for i, j in likely
+    ]))).filter("same").select("left_column", "right_column")
 
 
 def check_rules(df: DataFrame, rules: dict[str, Column | str]) -> DataFrame:
@@ -184,57 +190,6 @@ def table_census(t: Tables, name_patterns: list[str] = (), column_patterns: list
     return out
 
 
-def _entity_conditions(df: DataFrame, key_columns: list[str], keys: list, name: str | None) -> dict[str, Column]:
-    conds = {}
-    for c in df.columns:
-        if c in key_columns and keys:
-            conds[c] = F.col(c).isin(*keys)
-    if name:
-        for f in df.schema.fields:
-            if "name" in f.name.lower() and isinstance(f.dataType, T.StringType):
-                cond = F.upper(F.col(f.name)).contains(name.upper())
-                conds[f.name] = (conds[f.name] | cond) if f.name in conds else cond
-    return conds
-
-
-def find_entity(t: Tables, tables: list[str], key_columns: list[str], keys: list, name: str | None = None) -> DataFrame:
-    """Per (table, column): rows that refer to the entity through that column (a key value or a name match)."""
-    frames = []
-    for table in tables:
-        df = t.get(table)
-        conds = _entity_conditions(df, key_columns, keys, name)
-        if not conds:
-            continue
-        agg = df.agg(*[F.count_if(c).alias(f"c{i}") for i, c in enumerate(conds.values())])
-        frames.append(agg.select(F.inline(F.array(*[
-            F.struct(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), F.col(f"c{i}").alias("rows"))
-            for i, col in enumerate(conds)
-        ]))))
-    if not frames:
-        return t.spark.createDataFrame([], "table_name string, column_name string, rows bigint")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.filter(F.col("rows") > 0)
-
-
-def entity_rows(t: Tables, tables: list[str], key_columns: list[str], keys: list, name: str | None = None) -> DataFrame:
-    """The matching rows of every table stacked, with a table_name column and missing columns as NULL."""
-    out = None
-    for table in tables:
-        df = t.get(table)
-        conds = _entity_conditions(df, key_columns, keys, name)
-        if not conds:
-            continue
-        any_cond = F.lit(False)
-        for c in conds.values():
-            any_cond = any_cond | F.coalesce(c, F.lit(False))
-        rows = df.filter(any_cond).select(F.lit(table).alias("table_name"),
-                                          *[F.col(c).cast("string").alias(c) for c in df.columns])
-        out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
-    return out
-
-
 def invoice_link_audit(t: Tables) -> DataFrame:
     """Per invoice: orders reached by the header, by the lines and by the link table, sellers, and agreement."""
     inv = t.invoice.select("invoice_id", "order_id")
@@ -275,31 +230,39 @@ CONFORMED_LINE_COLUMNS = ("item_id", "order_id", "material", "status", "split_fl
                           "qty_invoiced", "unit_price", "unit_cost", "total", "due_at", "released_at")
 
 
-def conform_order_lines(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Read the raw order-line extract with its declared schema and split it into conformed and quarantined rows.
+def judged_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct row of the raw order-line extract, read with its declared schema, with copies (how often it occurs)
+    and reasons (why it cannot be used; empty for a good row).
 
-    Identical repeated rows collapse to one. A row is quarantined when its order is unknown, or when rows sharing its
-    item_id differ in any column (all of them go to quarantine). Returns `conformed`, `quarantine` (with reason) and
-    `counts` (read, repeated, quarantined, written).
+    A row's order must be known, and all rows of its item_id must be equal, or else none of them counts.
     """
     raw = read_table(spark, root, "sales_order_item")
-    orders = read_table(spark, root, "sales_order").select("order_id")
-    distinct_rows = raw.distinct()
-    conflicting = distinct_rows.groupBy("item_id").count().filter(F.col("count") > 1).select("item_id")
-    orphan = distinct_rows.join(orders, "order_id", "left_anti")
-    conflict_rows = distinct_rows.join(conflicting, "item_id", "left_semi")
-    quarantine = (orphan.withColumn("reason", F.lit("unknown_order"))
-                  .unionByName(conflict_rows.withColumn("reason", F.lit("conflicting_copies"))))
-    conformed = (distinct_rows.join(conflicting, "item_id", "left_anti").join(orders, "order_id", "left_semi")
-                 .select(*CONFORMED_LINE_COLUMNS))
-    counts = raw.agg(F.count(F.lit(1)).alias("read")).select(
-        "read",
-        (F.col("read") - distinct_rows.agg(F.count(F.lit(1))).scalar()).alias("repeated"),
-        quarantine.select(*SCHEMAS["sales_order_item"].names).distinct().agg(F.count(F.lit(1))).scalar()
-        .alias("quarantined"),
-        conformed.agg(F.count(F.lit(1))).scalar().alias("written"),
-    )
-    return {"conformed": conformed, "quarantine": quarantine, "counts": counts}
+    orders = read_table(spark, root, "sales_order").select("order_id").distinct().withColumn("_known", F.lit(True))
+    rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    versions = F.count(F.lit(1)).over(Window.partitionBy("item_id"))
+    reasons = F.array_compact(F.array(F.when(F.col("_known").isNull(), "unknown_order"),
+                                      F.when(F.col("_versions") > 1, "conflicting_copies")))
+    return rows.withColumn("_versions", versions).join(orders, "order_id", "left").select(
+        *raw.columns, "copies", reasons.alias("reasons"))
+
+
+def split_order_lines(judged: DataFrame) -> dict[str, DataFrame]:
+    """`conformed` rows, `quarantine` (a row for each reason) and `counts` (read, repeated, quarantined, written)."""
+    good = F.size("reasons") == 0
+    lines = SCHEMAS["sales_order_item"].names
+    return {
+        "conformed": judged.filter(good).select(*CONFORMED_LINE_COLUMNS),
+        "quarantine": judged.select(*lines, F.explode("reasons").alias("reason")),
+        "counts": judged.agg(
+            F.coalesce(F.sum("copies"), F.lit(0)).alias("read"),
+            F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated"),
+            F.count_if(~good).alias("quarantined"), F.count_if(good).alias("written")),
+    }
+
+
+def conform_order_lines(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The raw order-line extract split into conformed and quarantined rows, with their counts."""
+    return split_order_lines(judged_order_lines(spark, root))
 
 
 # ---------------------------------------------------------------------------------------------------------------
@@ -346,26 +309,6 @@ def run_entity_search(spark: SparkSession, root: str) -> DataFrame:
                              os.path.join(shared_dir(spark), "reports"), EXTRACT_RUN)
 
 
-def find_entity_by_frame(t: Tables, tables: list[str], key_columns: list[str], keys: DataFrame,
-                         name: str | None = None) -> DataFrame:
-    """`find_entity` with the key values given as a (small) one-column DataFrame, matched by a semi-join."""
-    key_vals = keys.select(F.col(keys.columns[0]).alias("_k")).distinct()
-    frames = []
-    for table in tables:
-        df = t.get(table)
-        for col in [c for c in df.columns if c in key_columns]:
-            n = df.join(key_vals, F.col(col) == F.col("_k"), "left_semi").agg(F.count(F.lit(1)))
-            frames.append(n.select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-                                   F.col(n.columns[0]).alias("rows")))
-        if name:
-            named = find_entity(t, [table], [], [], name)
-            frames.append(named)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.groupBy("table_name", "column_name").agg(F.sum("rows").alias("rows")).filter(F.col("rows") > 0)
-
-
 def run_invoice_link_audit(spark: SparkSession, root: str) -> DataFrame:
     return invoice_link_audit(Tables(spark, root))
 
@@ -373,56 +316,51 @@ def run_invoice_link_audit(spark: SparkSession, root: str) -> DataFrame:
 def order_lines_conform_job(spark: SparkSession, root: str, out_root: str, stamp: str) -> DataFrame:
     """Write the conformed order lines, the quarantined rows with their reason and the counts; return the
     conformed lines as written."""
-    parts = conform_order_lines(spark, root)
-    write_report({"conformed": parts["conformed"], "quarantine": parts["quarantine"]}, out_root, "order_lines", stamp)
-    folder = os.path.join(out_root, "order_lines")
-    conformed = spark.read.parquet(os.path.join(folder, "conformed", f"run={stamp}"))
-    quarantine = spark.read.parquet(os.path.join(folder, "quarantine", f"run={stamp}"))
-    # Counts come from the written tables (one pass over the raw extract), not from re-running the split.
-    quarantined = quarantine.drop("reason").distinct().agg(F.count(F.lit(1))).scalar()
-    written = conformed.agg(F.count(F.lit(1))).scalar()
-    counts = read_table(spark, root, "sales_order_item").agg(F.count(F.lit(1)).alias("read")).select(
-        "read", (F.col("read") - written - quarantined).alias("repeated"), quarantined.alias("quarantined"),
-        written.alias("written"),
-    )
-    write_report({"counts": counts}, out_root, "order_lines", stamp)
-    return conformed
+    path = scratch_path(spark, "judged-order-lines")
+    judged_order_lines(spark, root).write.parquet(path)
+    write_report(split_order_lines(spark.read.parquet(path)), out_root, "order_lines", stamp)
+    return read_report(spark, out_root, "order_lines", "conformed", stamp)
 
 
 def entity_search_job(t: Tables, tables: list[str], key_columns: list[str], keys: DataFrame, name: str | None,
                       out_root: str, stamp: str) -> DataFrame:
     """Write every matching row of every table (stacked, missing columns as NULL); return the counts per table and
-    column."""
-    key_list = keys.select(keys.columns[0])
-    matched = entity_rows_by_frame(t, tables, key_columns, key_list, name)
-    if matched is not None:
-        write_report({"rows": matched}, out_root, "entity_search", stamp)
-    return find_entity_by_frame(t, tables, key_columns, key_list, name)
-
-
-def entity_rows_by_frame(t: Tables, tables: list[str], key_columns: list[str], keys: DataFrame,
-                         name: str | None = None) -> DataFrame | None:
-    """Matching rows of every table, stacked, with key values given as a small one-column DataFrame."""
-    key_vals = keys.select(F.col(keys.columns[0]).alias("_k")).distinct()
-    out = None
+    column, taken from what was written."""
+    path = scratch_path(t.spark, "entity-keys")
+    keys.select(keys.columns[0]).distinct().write.parquet(path)
+    write_report({"rows": entity_rows(t, tables, key_columns, t.spark.read.parquet(path), name)}, out_root,
+                 "entity_search", stamp)
+    return matched_column_counts(read_report(t.spark, out_root, "entity_search", "rows", stamp))
+
+
+def matched_column_counts(rows: DataFrame) -> DataFrame:
+    """Per table and column, the rows of `entity_rows` that refer to the entity through that column."""
+    return rows.select("table_name", F.explode("matched_columns").alias("column_name")).groupBy(
+        "table_name", "column_name").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def entity_rows(t: Tables, tables: list[str], key_columns: list[str], keys: DataFrame,
+                         name: str | None = None) -> DataFrame:
+    """Rows of every table that hold one of the keys, or the name, stacked with the columns that matched.
+
+    keys is a one-column DataFrame. Each table is read once, whatever the number of its key columns.
+    """
+    key_vals = keys.select(F.col(keys.columns[0]).alias("_key")).distinct()
+    out = t.spark.createDataFrame([], "table_name string, matched_columns array<string>")
     for table in tables:
-        df = t.get(table)
-        conds = []
-        for col in [c for c in df.columns if c in key_columns]:
-            flagged = key_vals.select(F.col("_k").alias(f"_k_{col}"), F.lit(True).alias(f"_hit_{col}"))
-            df = df.join(flagged, F.col(col) == F.col(f"_k_{col}"), "left").drop(f"_k_{col}")
-            conds.append(F.coalesce(F.col(f"_hit_{col}"), F.lit(False)))
+        given = t.get(table)
+        df, hits = given, []
+        for i, column in enumerate(c for c in given.columns if c in key_columns):
+            found = key_vals.select(F.col("_key").alias(f"_key{i}"))
+            df = df.join(found, F.col(column) == F.col(f"_key{i}"), "left")
+            hits.append(F.when(F.col(f"_key{i}").isNotNull(), column))
         if name:
-            conds += [F.coalesce(c, F.lit(False)) for c in _entity_conditions(df, [], [], name).values()]
-        if not conds:
-            continue
-        hit = conds[0]
-        for c in conds[1:]:
-            hit = hit | c
-        base_cols = [c for c in t.get(table).columns]
-        rows = df.filter(hit).select(F.lit(table).alias("table_name"),
-                                     *[F.col(c).cast("string").alias(c) for c in base_cols])
-        out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
+            hits += [F.when(F.upper(f.name).contains(name.upper()), f.name) for f in given.schema.fields
+                     if "name" in f.name.lower() and isinstance(f.dataType, T.StringType)]
+        if hits:
+            rows = df.select(F.lit(table).alias("table_name"), F.array_distinct(F.array_compact(F.array(*hits))).alias("matched_columns"),
+                             *[F.col(c).cast("string").alias(c) for c in given.columns])
+            out = out.unionByName(rows.filter(F.size("matched_columns") > 0), allowMissingColumns=True)
     return out
 
 

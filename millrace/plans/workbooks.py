@@ -1,7 +1,7 @@
 """Whole report jobs: each builds a report's tables, writes them as one run, and returns what it wrote.
 
-Nothing is cached: every table reads only the columns and dates it needs, and what a job needs twice it reads back from
-the tables it wrote. Output goes under `out_root` (on a cluster, a folder
+What a job needs more than once it computes once: reports over the same sales start from one written population, and
+summaries read the table they summarise back as written. Output goes under `out_root` (on a cluster, a folder
 every executor can reach, such as one under `spark.checkpoint.dir`).
 """
 
@@ -13,7 +13,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.dates import add_months, month_end, month_start
+from millrace.functions.dates import add_months, month_end, month_start, trailing_start
+from millrace.operators.population import with_stored_sales
 from millrace.plans import backlog as B
 from millrace.plans import commissions as CM
 from millrace.plans import fiscal as FI
@@ -38,12 +39,12 @@ from millrace.plans.receivables import (
 from millrace.plans.salaries import salary_report_tables
 from millrace.session import shared_dir
 from millrace.sources.reports import (
+    ReportRun,
     read_report,
     read_text,
     run_stamp,
     write_by_owner,
     write_report,
-    write_table,
     write_text,
 )
 from millrace.sources.tables import Tables
@@ -59,6 +60,7 @@ def default_out_root(spark: SparkSession) -> str:
 
 def backlog_workbook(t: Tables, as_of: date, production_orders: DataFrame, out_root: str) -> DataFrame:
     """The daily backlog report: six tables written under the as_of run stamp."""
+    t = with_stored_sales(t, only=~F.col("status").isin("C", "F"))
     tables = {
         "backlog": B.backlog(t, as_of),
         "awaiting_invoice": B.awaiting_invoice(t, as_of),
@@ -73,6 +75,7 @@ def backlog_workbook(t: Tables, as_of: date, production_orders: DataFrame, out_r
 def margin_workbook(t: Tables, month: date, out_root: str, threshold: float = 20) -> DataFrame:
     """The monthly margin report for the calendar month starting at `month`."""
     start, end = month_start(month), month_end(month)
+    t = with_stored_sales(t, start, end)
     tables = {
         "line_margins": M.line_margins(t, start, end),
         "margin_by_seller": M.margin_by_seller(t, start, end),
@@ -89,15 +92,16 @@ def sales_workbook(t: Tables, as_of: date, out_root: str, start: date | None = N
     """The period sales report (default: month to date of as_of)."""
     start = start or month_start(as_of)
     end = end or as_of
+    period = with_stored_sales(t, start, end)
     tables = {
-        "sales_lines": S.sales_lines(t, start, end),
-        "order_summary": S.order_summary(t, start, end),
-        "sales_by_seller_month": S.sales_by_seller_month(t, start, end),
-        "customer_ranking": S.customer_ranking(t, start, end),
-        "top_products": S.top_products(t, start, end, 50),
+        "sales_lines": S.sales_lines(period, start, end),
+        "order_summary": S.order_summary(period, start, end),
+        "sales_by_seller_month": S.sales_by_seller_month(period, start, end),
+        "customer_ranking": S.customer_ranking(period, start, end),
+        "top_products": S.top_products(period, start, end, 50),
         "undelivered_lines": S.undelivered_lines(t, as_of),
         "order_quote_origin": S.order_quote_origin(t, start, end),
-        "invoices_for_orders": S.invoices_for_orders(t, start, end),
+        "invoices_for_orders": S.invoices_for_orders(period, start, end),
         "monthly_comparison": S.monthly_comparison(t, as_of),
     }
     return write_report(tables, out_root, "sales", f"{run_stamp(start)}_{run_stamp(end)}")
@@ -105,6 +109,7 @@ def sales_workbook(t: Tables, as_of: date, out_root: str, start: date | None = N
 
 def comparatives_workbook(t: Tables, year: int, out_root: str) -> DataFrame:
     """The yearly comparison report."""
+    t = with_stored_sales(t, date(year - 1, 1, 1), date(year, 12, 31))
     tables = {
         "monthly_sales_yoy": TR.monthly_sales_yoy(t, year),
         "abc_customers": TR.abc_customers(t, year),
@@ -152,9 +157,10 @@ def order_count_history(t: Tables, start_month: date, end_month: date, out_root:
     """Write the zero-filled monthly order series and its yearly summary; return the summary as written."""
     series = order_count_series(t, start_month, end_month)
     stamp = f"{run_stamp(month_start(start_month))}_{run_stamp(month_start(end_month))}"
-    write_report({"monthly": series, "yearly": order_count_yearly(series)}, out_root, "order_counts", stamp)
-    return t.spark.read.parquet(os.path.join(out_root, "order_counts", "yearly")).filter(
-        F.col("run") == stamp).drop("run")
+    run = ReportRun(t.spark, out_root, "order_counts", stamp)
+    yearly = run.write("yearly", order_count_yearly(run.write("monthly", series)))
+    run.publish()
+    return yearly
 
 
 def _fail_on(checks: DataFrame, what: str) -> None:
@@ -183,53 +189,46 @@ def receivables_ledger_job(t: Tables, start: date, end: date, out_root: str, inc
 
 def paid_receivables_job(t: Tables, month: int, year: int, out_root: str, include_foreign: bool = False) -> DataFrame:
     """Write the month's payment allocation and its summaries; return the allocation as written."""
-    stamp = f"{year:04d}{month:02d}"
-    alloc = payment_allocation(t, month, year, include_foreign)
-    write_table(alloc, out_root, "paid_receivables", "allocation", stamp)
-    written = t.spark.read.parquet(os.path.join(out_root, "paid_receivables", "allocation")).filter(
-        F.col("run") == stamp).drop("run")
-    write_table(payment_summaries(written), out_root, "paid_receivables", "summaries", stamp)
-    return written
+    run = ReportRun(t.spark, out_root, "paid_receivables", f"{year:04d}{month:02d}")
+    allocation = run.write("allocation", payment_allocation(t, month, year, include_foreign))
+    run.write("summaries", payment_summaries(allocation))
+    run.publish()
+    return allocation
 
 
 def warehouse_minimums_job(t: Tables, as_of: date, out_root: str, days: int = 90, stock_type: str = "AL",
                            sheet: DataFrame | None = None) -> DataFrame:
     """Load the minimum-stock sheet, write the prioritised replenishment plan, its issues and its summaries."""
     sheet = sheet if sheet is not None else t.stock_minimum
-    plan = I.replenishment(t, as_of, sheet, days, stock_type)
-    tables = {
-        "plan": plan.orderBy(*I.plan_order("consumption_qty")),
-        "sheet_issues": I.minimum_issues(sheet),
-        "summaries": I.inventory_summaries(plan.withColumn("class", I.item_class(F.col("description"))),
-                                           "consumption_qty"),
-    }
-    write_report(tables, out_root, "warehouse_minimums", run_stamp(as_of))
-    return t.spark.read.parquet(os.path.join(out_root, "warehouse_minimums", "plan")).filter(
-        F.col("run") == run_stamp(as_of)).drop("run")
+    run = ReportRun(t.spark, out_root, "warehouse_minimums", run_stamp(as_of))
+    plan = run.write("plan", I.replenishment(t, as_of, sheet, days, stock_type).orderBy(*I.plan_order("consumption_qty")))
+    run.write("sheet_issues", I.minimum_issues(sheet))
+    classed = plan.withColumn("class", I.item_class(F.col("description")))
+    run.write("summaries", I.inventory_summaries(classed, "consumption_qty"))
+    run.publish()
+    return plan
 
 
 def rotor_stator_job(t: Tables, as_of: date, out_root: str, months: int = 24, cover: float = 2.0) -> DataFrame:
     """Write the suggested-minimum plan and its summaries; return the plan as written."""
-    plan = I.suggested_minimums(t, as_of, None, months, cover)
-    write_report({"plan": plan.orderBy(*I.plan_order("total")), "summaries": I.inventory_summaries(plan)},
-                 out_root, "rotor_stator", run_stamp(as_of))
-    return t.spark.read.parquet(os.path.join(out_root, "rotor_stator", "plan")).filter(
-        F.col("run") == run_stamp(as_of)).drop("run")
+    run = ReportRun(t.spark, out_root, "rotor_stator", run_stamp(as_of))
+    plan = run.write("plan", I.suggested_minimums(t, as_of, None, months, cover).orderBy(*I.plan_order("total")))
+    run.write("summaries", I.inventory_summaries(plan))
+    run.publish()
+    return plan
 
 
 def director_stock_job(t: Tables, as_of: date, out_root: str, months: int = 24,
                        cover_by_class: dict[str, float] | None = None, floor: float = 0.35) -> DataFrame:
     """Write minimums by class with the seasonal minimums and profile beside them; return the plan."""
-    seasonal = I.seasonal_minimums(t, as_of, None, months, cover_by_class, floor)
-    tables = {
-        "plan": I.minimums_by_class(t, as_of, None, months, cover_by_class),
-        "seasonal_minimums": seasonal,
-        "seasonal_minimums_by_month": I.seasonal_minimums_wide(seasonal),
-        "seasonal_profile": I.seasonal_profile(t, as_of, months),
-    }
-    write_report(tables, out_root, "director_stock", run_stamp(as_of))
-    return t.spark.read.parquet(os.path.join(out_root, "director_stock", "plan")).filter(
-        F.col("run") == run_stamp(as_of)).drop("run")
+    t = with_stored_sales(t, trailing_start(as_of, months=months))
+    run = ReportRun(t.spark, out_root, "director_stock", run_stamp(as_of))
+    plan = run.write("plan", I.minimums_by_class(t, as_of, None, months, cover_by_class))
+    seasonal = run.write("seasonal_minimums", I.seasonal_minimums(t, as_of, None, months, cover_by_class, floor))
+    run.write("seasonal_minimums_by_month", I.seasonal_minimums_wide(seasonal))
+    run.write("seasonal_profile", I.seasonal_profile(t, as_of, months))
+    run.publish()
+    return plan
 
 
 def commission_rules_job(spark: SparkSession, rule_sheet: str, out_root: str, stamp: str = "current") -> DataFrame:
@@ -237,7 +236,7 @@ def commission_rules_job(spark: SparkSession, rule_sheet: str, out_root: str, st
     written."""
     raw = CM.read_rule_sheet(spark, rule_sheet)
     write_report({"rules": CM.conform_rules(raw), "issues": CM.rule_parse_issues(raw)}, out_root, "commission_rules", stamp)
-    return spark.read.parquet(os.path.join(out_root, "commission_rules", "rules", f"run={stamp}"))
+    return read_report(spark, out_root, "commission_rules", "rules", stamp)
 
 
 def commission_statement_job(t: Tables, month: int, year: int, rule_sheet: str, out_root: str, house: str = "HOUSE",
@@ -249,42 +248,37 @@ def commission_statement_job(t: Tables, month: int, year: int, rule_sheet: str,
     """
     raw = CM.read_rule_sheet(t.spark, rule_sheet, sep)
     rules = CM.conform_rules(raw)
-    statement = CM.commissions(t, month, year, rules, house, seller, include_foreign)
-    stamp = f"{year:04d}{month:02d}"
-    write_table(statement, out_root, "commissions", "statement", stamp)
-    written = t.spark.read.parquet(os.path.join(out_root, "commissions", "statement")).filter(
-        F.col("run") == stamp).drop("run")
-    write_report({"summaries": CM.commission_summaries(written), "rule_issues": CM.rule_parse_issues(raw),
-                  "rules": rules}, out_root, "commissions", stamp)
-    return written
+    run = ReportRun(t.spark, out_root, "commissions", f"{year:04d}{month:02d}")
+    statement = run.write("statement", CM.commissions(t, month, year, rules, house, seller, include_foreign))
+    run.write("summaries", CM.commission_summaries(statement))
+    run.write("rule_issues", CM.rule_parse_issues(raw))
+    run.write("rules", rules)
+    run.publish()
+    return statement
 
 
 def fiscal_ledger_job(t: Tables, start: date, end: date, lists, folder: str, stamp: str | None = None
                       ) -> tuple[DataFrame, DataFrame]:
     """Write the fiscal ledger of a period as ';'-separated UTF-8 text with a header, and its net revenue beside
-    it. Returns the ledger and the (path, rows) of both files, read back from what was written."""
+    it. Returns the ledger as written and the (path, rows) of both files."""
     stamp = stamp or datetime.now().strftime("%Y%m%dT%H%M%S%f")
     ledger = FI.fiscal_ledger(t, start, end, lists)
     name = f"fiscal_ledger_{run_stamp(start)}_{run_stamp(end)}"
-    files = write_text(ledger, folder, name, stamp).unionByName(
-        write_text(FI.net_revenue_of(ledger.select("kind", "total")), folder, name + "_net", stamp)
-    )
-    return ledger, files
+    file = write_text(ledger, folder, name, stamp)
+    written = read_text(t.spark, file.first().path, ledger.schema)
+    net = write_text(FI.net_revenue_of(written.select("kind", "total")), folder, name + "_net", stamp)
+    return written, file.unionByName(net)
 
 
 def revenue_forecast_job(t: Tables, as_of: date, lists, out_root: str, years: int = 5, reset_trend: bool = False
                          ) -> DataFrame:
     """Write the monthly base, its mean growth and the forecast row; return the forecast as written."""
-    monthly = FI.net_revenue_monthly(t, as_of, lists, years)
-    stamp = run_stamp(as_of)
-    write_table(monthly, out_root, "revenue_forecast", "monthly", stamp)
-    base = t.spark.read.parquet(os.path.join(out_root, "revenue_forecast", "monthly")).filter(
-        F.col("run") == stamp).drop("run")
-    write_report({"mean_growth": FI.mean_growth(base),
-                  "forecast": FI.revenue_forecast(t, as_of, lists, years, reset_trend)},
-                 out_root, "revenue_forecast", stamp)
-    return t.spark.read.parquet(os.path.join(out_root, "revenue_forecast", "forecast")).filter(
-        F.col("run") == stamp).drop("run")
+    run = ReportRun(t.spark, out_root, "revenue_forecast", run_stamp(as_of))
+    monthly = run.write("monthly", FI.net_revenue_monthly(t, as_of, lists, years))
+    run.write("mean_growth", FI.mean_growth(monthly))
+    forecast = run.write("forecast", FI.revenue_forecast(monthly, as_of, years, reset_trend))
+    run.publish()
+    return forecast
 
 
 def collection_job(t: Tables, start: date, end: date, out_root: str, rules: DataFrame | None = None,
@@ -297,7 +291,7 @@ def collection_job(t: Tables, start: date, end: date, out_root: str, rules: Data
     write_by_owner(listing, "representative", out_root, "collections_by_representative", stamp)
     written = t.spark.read.parquet(os.path.join(out_root, "collections_by_representative")).filter(
         F.col("run") == stamp).drop("run", "owner")
-    write_table(collection_summaries(written, states), out_root, "collections", "summaries", stamp)
+    write_report({"summaries": collection_summaries(written, states)}, out_root, "collections", stamp)
     return written
 
 
@@ -306,16 +300,14 @@ def salary_report_job(hr, as_of: date, out_root: str, months: int = 12, limit_pc
     tables = salary_report_tables(hr, as_of, months, limit_pct)
     spark = tables["active_workforce"].sparkSession
     write_report(tables, out_root, "salaries", run_stamp(as_of))
-    return spark.read.parquet(os.path.join(out_root, "salaries", "active_workforce")).filter(
-        F.col("run") == run_stamp(as_of)).drop("run")
+    return read_report(spark, out_root, "salaries", "active_workforce", run_stamp(as_of))
 
 
 def territory_audit_job(t: Tables, year: int, state: str, settings, out_root: str) -> DataFrame:
     """Write one state's order detail and its totals by city and by representative; return the city totals."""
     stamp = f"{year}_{run_stamp(state.strip().upper())}"
     write_report(territory_audit_tables(t, year, state, settings), out_root, "territory_audit", stamp)
-    return t.spark.read.parquet(os.path.join(out_root, "territory_audit", "by_city")).filter(
-        F.col("run") == stamp).drop("run")
+    return read_report(t.spark, out_root, "territory_audit", "by_city", stamp)
 
 
 def report_run_read(t: Tables, out_root: str) -> DataFrame:

@@ -1,21 +1,26 @@
 """Report sinks and the report history: run-stamped tables, text snapshots, per-owner outputs, reading runs back.
 
-A report run writes each of its tables under `<root>/<report>/<table>/run=<stamp>/` with dynamic partition
-overwrite: rerunning a stamp replaces that run only and earlier runs stay readable. Row counts are read back from the
-written files, so what a job reports is what it wrote.
+A report's tables are written into a folder of their own for each attempt, and the attempt joins the report's run list only
+once all of them are complete. Readers go by that list: they see whole runs only, never one that is being written, has
+failed half-way, or is about to be replaced by a repeated stamp. The newest listed run is the latest copy.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import uuid
 from datetime import date, datetime
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 RUN_COLUMN = "run"
+RUN_LIST = "runs"
+RUN_LIST_SCHEMA = "run string, published_at timestamp, table_name string, rows bigint, attempt string"
 
 
 def run_stamp(value: date | datetime | str) -> str:
@@ -27,72 +32,70 @@ def run_stamp(value: date | datetime | str) -> str:
     return re.sub(r"[^0-9A-Za-z_-]", "", str(value))
 
 
-def table_path(root: str, report: str, table: str) -> str:
-    return os.path.join(root, report, table)
+class ReportRun:
+    """One run of a report, written table by table and published as a whole.
 
-
-def write_table(df: DataFrame, root: str, report: str, table: str, stamp: str) -> str:
-    """Write one table of a run into its own `run=<stamp>` folder, replacing that folder only.
-
-    An empty table still leaves a file carrying its schema, so the run stays readable.
+    `write` returns the table as written, so that later tables of the run can start from it. Until `publish`, no reader
+    sees any of them; a run that fails before that leaves the report as it was.
     """
-    path = table_path(root, report, table)
-    df.write.mode("overwrite").parquet(os.path.join(path, f"{RUN_COLUMN}={stamp}"))
-    return path
 
+    def __init__(self, spark: SparkSession, root: str, report: str, stamp: str):
+        self.spark, self.stamp = spark, stamp
+        self.report_path = os.path.join(root, report)
+        self.attempt = f"{stamp}-{uuid.uuid4().hex[:12]}"
+        self.written: dict[str, DataFrame] = {}
+
+    def write(self, table: str, df: DataFrame) -> DataFrame:
+        """Write one table; an empty one still leaves a file carrying its schema."""
+        path = os.path.join(self.report_path, self.attempt, table)
+        df.write.parquet(path)
+        self.written[table] = self.spark.read.parquet(path)
+        return self.written[table]
+
+    def publish(self) -> DataFrame:
+        """Add the run to the report's run list; returns (table_name, rows), counted from what was written."""
+        counts = reduce(DataFrame.unionByName, (
+            df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table_name"), "rows")
+            for table, df in self.written.items()))
+        entry = os.path.join(self.report_path, RUN_LIST, f"attempt={self.attempt}")
+        counts.select(F.lit(self.stamp).alias("run"), F.current_timestamp().alias("published_at"), "table_name", "rows"
+                      ).coalesce(1).write.parquet(entry)
+        return self.spark.read.parquet(entry).select("table_name", "rows")
+
+
+def write_report(tables: dict[str, DataFrame], root: str, report: str, stamp: str) -> DataFrame:
+    """Write and publish a run of independent tables; return (table_name, rows)."""
+    run = ReportRun(next(iter(tables.values())).sparkSession, root, report, stamp)
+    for name, df in tables.items():
+        run.write(name, df)
+    return run.publish()
 
-def written_counts(spark: SparkSession, root: str, report: str, tables: list[str], stamp: str) -> DataFrame:
-    """(table_name, rows) of one run, read back from the written tables."""
-    frames = []
-    for table in tables:
-        df = spark.read.parquet(table_path(root, report, table)).filter(F.col(RUN_COLUMN) == stamp)
-        frames.append(df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table_name"), "rows"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
 
-
-def write_report(tables: dict[str, DataFrame], root: str, report: str, stamp: str, keep_latest: bool = False
-                 ) -> DataFrame:
-    """Write every table of a report run; return (table_name, rows) read back from what was written.
-
-    With `keep_latest`, each table is also written to `<root>/<report>/latest/<table>` (replaced each run).
-    """
-    spark = next(iter(tables.values())).sparkSession
-    for name, df in tables.items():
-        write_table(df, root, report, name, stamp)
-        if keep_latest:
-            read_report(spark, root, report, name, stamp).write.mode("overwrite").parquet(
-                os.path.join(root, report, "latest", name))
-    return written_counts(spark, root, report, list(tables), stamp)
+def run_list(spark: SparkSession, root: str, report: str) -> DataFrame:
+    """Every table of every published run of a report, repeated stamps included."""
+    try:
+        return spark.read.schema(RUN_LIST_SCHEMA).parquet(os.path.join(root, report, RUN_LIST))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], RUN_LIST_SCHEMA)
 
 
 def report_runs(spark: SparkSession, root: str, report: str, table: str) -> list[str]:
-    """The run stamps written for one table, oldest first.
-
-    Lists the `run=` folders through the Hadoop file system of the path (local disk, HDFS or an object store), so an
-    empty run is listed too and no data file is opened.
-    """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path(root, report, table))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    prefix = f"{RUN_COLUMN}="
-    names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
-    return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
+    """The stamps of the published runs that hold a table, oldest first."""
+    runs = run_list(spark, root, report).filter(F.col("table_name") == table).select("run").distinct()
+    return sorted(row.run for row in runs.collect())
 
 
 def read_report(spark: SparkSession, root: str, report: str, table: str, run: str | None = None) -> DataFrame:
-    """One table of the newest run, or of a named earlier run; the run filter prunes partitions at the scan."""
-    path = table_path(root, report, table)
-    if run is None:
-        runs = report_runs(spark, root, report, table)
-        if not runs:
-            raise FileNotFoundError(f"no run of {report}/{table} under {root}")
-        run = runs[-1]
-    return spark.read.parquet(path).filter(F.col(RUN_COLUMN) == run).drop(RUN_COLUMN)
+    """One table of the newest published run, or of a named earlier one; of a repeated stamp the last published."""
+    found = run_list(spark, root, report).filter(F.col("table_name") == table)
+    if run is not None:
+        found = found.filter(F.col("run") == run)
+    newest = found.orderBy(F.desc("run"), F.desc("published_at"), "attempt").first()
+    if newest is None:
+        raise FileNotFoundError(f"no run {run or ''} of {report}/{table} under {root}")
+    return spark.read.parquet(os.path.join(root, report, newest.attempt, table))
 
 
 def write_text(df: DataFrame, folder: str, name: str, stamp: str, sep: str = ";") -> DataFrame:

@@ -102,6 +102,10 @@ class Tables:
         merged.update(frames)
         return Tables(self.spark, self.root, merged)
 
+    def stored(self, name: str) -> DataFrame | None:
+        """A frame given by `with_tables`, if any."""
+        return self._overrides.get(name)
+
     def register_views(self, names: tuple[str, ...] | None = None) -> list[str]:
         """Register the tables as temporary views under their names, for ad hoc SQL; returns the names."""
         done = []

@@ -4,7 +4,9 @@ import os
 from datetime import datetime
 from decimal import Decimal
 
-from millrace.sources.reports import read_report, report_runs, write_by_owner, write_report, write_text
+import pytest
+
+from millrace.sources.reports import ReportRun, read_report, report_runs, write_by_owner, write_report, write_text
 
 
 def test_write_by_owner_uses_safe_names_and_a_fallback(spark, tmp_path):
@@ -44,3 +46,23 @@ def test_empty_table_run_stays_readable(spark, tmp_path):
     assert report_runs(spark, str(tmp_path), "rep", "t") == ["1", "2"]
     assert read_report(spark, str(tmp_path), "rep", "t", run="1").count() == 0
     assert read_report(spark, str(tmp_path), "rep", "t").count() == 1
+
+
+def test_a_run_is_seen_only_once_it_is_complete(spark, tmp_path):
+    root, numbers = str(tmp_path), [spark.range(n) for n in range(4)]
+    with pytest.raises(FileNotFoundError):
+        read_report(spark, root, "rep", "t")
+    write_report({"t": numbers[1], "u": numbers[1]}, root, "rep", "1")
+    later, again = ReportRun(spark, root, "rep", "2"), ReportRun(spark, root, "rep", "1")
+    later.write("t", numbers[2])
+    again.write("t", numbers[3])
+    # Neither a newer run nor a repeated stamp shows while tables are missing, or if it fails here.
+    assert report_runs(spark, root, "rep", "t") == ["1"]
+    assert read_report(spark, root, "rep", "t").count() == 1
+    reader = read_report(spark, root, "rep", "t", "1")
+    again.publish()
+    assert read_report(spark, root, "rep", "t", "1").count() == 3
+    assert reader.count() == 1  # what a reader holds stays whole
+    later.write("u", numbers[2])
+    assert {tuple(r) for r in later.publish().collect()} == {("t", 2), ("u", 2)}
+    assert report_runs(spark, root, "rep", "t") == ["1", "2"] and read_report(spark, root, "rep", "t").count() == 2
