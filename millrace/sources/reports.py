@@ -62,6 +62,12 @@ class ReportRun:
                       ).coalesce(1).write.parquet(entry)
         return self.spark.read.parquet(entry).select("table_name", "rows")
 
+    def withdraw(self) -> None:
+        """Take this run off the list again and remove what it wrote, once a newer one has replaced it."""
+        for folder in (os.path.join(RUN_LIST, f"attempt={self.attempt}"), self.attempt):
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(self.report_path, folder))
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
 
 def write_report(tables: dict[str, DataFrame], root: str, report: str, stamp: str) -> DataFrame:
     """Write and publish a run of independent tables; return (table_name, rows)."""

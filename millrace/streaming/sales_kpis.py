@@ -5,57 +5,50 @@ aggregate would be wrong. Each micro-batch instead:
 
 1. places its lines on their order date (a join with the order table), one version per item_id, the latest to arrive;
    lines whose order is not there yet wait and are tried again with every later batch;
-2. adds them to a line store under its own batch number, by order date;
-3. recomputes the totals of the dates it touched from the latest version of every stored line, and adds those too.
+2. merges them with the stored lines of the dates it touches, and stores those dates anew;
+3. publishes the whole daily table, with new totals for the touched dates.
 
-A batch writes only below its own number and reads only earlier ones. One that is repeated after a stop therefore replaces
-exactly what it left unfinished: no line is lost or counted twice, whatever the arrival order or batch sizes. There is no
-watermark, so a late line always updates its own date.
+Each batch is one run of the report `daily_sales`: readers see the table of the last complete batch, with one row per
+date. A row names the run that holds its date's lines, so a batch reads only the current lines of the dates it touches. A
+batch that is repeated after a stop starts from the run before its own number: no line is lost or counted twice, whatever
+the arrival order or batch sizes. There is no watermark, so a late line always updates its own date.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from millrace.operators.population import DEFAULT_POLICY, domestic, line_tests, order_headers
 from millrace.session import scratch_path, shared_dir
+from millrace.sources.reports import ReportRun, read_report, report_runs
 from millrace.sources.schemas import SCHEMAS
 from millrace.sources.tables import Tables, table_path
 
-STORE = "line_store"
-DAILY = "daily_sales"
+REPORT = "daily_sales"
+TOTALS = ("order_date", "lines", "orders", "revenue")
 
 
-def read_line_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_batch: int | None = None
-                     ) -> DataFrame:
-    """Order-line files arriving in `folder`, read as a stream with the declared schema."""
-    reader = (spark.readStream.schema(SCHEMAS["sales_order_item"]).option("pathGlobFilter", glob)
+def read_table_stream(spark: SparkSession, table: str, folder: str, glob: str = "*.parquet", files_per_batch: int | None = None
+                      ) -> DataFrame:
+    """Files of a table arriving in `folder`, read as a stream with the table's declared schema."""
+    reader = (spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", glob)
               .option("recursiveFileLookup", "true"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at `path`, or None before its first write (works on any Hadoop file system)."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def batch_stamp(batch_id: int) -> str:
+    """The run stamp of a micro-batch; stamps sort like batch numbers."""
+    return f"{batch_id:012d}"
 
 
-def _read_store(spark: SparkSession, path: str) -> DataFrame | None:
-    """All stored lines with their order_date and batch_id."""
-    if _read_if_present(spark, path) is None:
-        return None
-    lines = SCHEMAS["sales_order_item"]
-    return spark.read.schema(T.StructType([*lines.fields, T.StructField("order_date", T.DateType()),
-                                           T.StructField("batch_id", T.LongType())])).parquet(path)
+def last_run_before(spark: SparkSession, state_dir: str, report: str, table: str, batch_id: int) -> str | None:
+    """The newest published run of an earlier batch."""
+    return max((run for run in report_runs(spark, state_dir, report, table) if run < batch_stamp(batch_id)), default=None)
 
 
 def daily_totals(lines: DataFrame, t: Tables) -> DataFrame:
@@ -70,36 +63,46 @@ def daily_totals(lines: DataFrame, t: Tables) -> DataFrame:
     )
 
 
+def _newest(lines: DataFrame, arrival: str) -> DataFrame:
+    """One version of each line, the last to arrive."""
+    latest = Window.partitionBy("item_id").orderBy(F.desc(arrival))
+    return lines.withColumn("_rn", F.row_number().over(latest)).filter("_rn = 1").drop("_rn", arrival)
+
+
 def apply_batch(batch: DataFrame, t: Tables, state_dir: str, batch_id: int) -> None:
-    """Merge one micro-batch of order lines into the store and refresh the totals of the dates it touches."""
+    """Merge one micro-batch of order lines into the stored ones and publish the daily table with the dates it touches."""
     spark = batch.sparkSession
-    store_path = os.path.join(state_dir, STORE)
     columns = SCHEMAS["sales_order_item"].fieldNames()
+    run = ReportRun(spark, state_dir, REPORT, batch_stamp(batch_id))
+    before = last_run_before(spark, state_dir, REPORT, "daily", batch_id)
     arriving = batch.select(*columns, F.monotonically_increasing_id().alias("_arrival"))
-    stored = _read_store(spark, store_path)
-    if stored is not None:
-        stored = stored.filter(F.col("batch_id") < batch_id)
-        last = stored.agg(F.max("batch_id")).first()[0]
+    if before:
         # Every batch carries all waiting lines on, so the last one has them all.
-        waiting = stored.filter((F.col("batch_id") == last) & F.col("order_date").isNull())
+        waiting = read_report(spark, state_dir, REPORT, "arrived", before).filter("order_date is null")
         arriving = arriving.unionByName(waiting.select(*columns, F.lit(-1).cast("long").alias("_arrival")))
     dates = t.sales_order.select("order_id", F.to_date("ordered_at").alias("order_date"))
-    latest = Window.partitionBy("item_id").orderBy(F.col("_arrival").desc())
-    placed = (arriving.withColumn("_rn", F.row_number().over(latest)).filter("_rn = 1").join(dates, "order_id", "left")
-              .select(*columns, "order_date"))
-    own = os.path.join(store_path, f"batch_id={batch_id}")
-    placed.hint("rebalance", "order_date").write.mode("overwrite").partitionBy("order_date").parquet(own)
-
-    store = _read_store(spark, store_path)
-    touched = [r[0] for r in store.filter((F.col("batch_id") == batch_id) & F.col("order_date").isNotNull())
-               .select("order_date").distinct().collect()]  # calendar days; as values they prune the store's folders
-    newest = Window.partitionBy("item_id").orderBy(F.col("batch_id").desc())
-    current = (store.filter((F.col("batch_id") <= batch_id) & F.col("order_date").isin(touched))
-               .withColumn("_rn", F.row_number().over(newest)).filter("_rn = 1"))
+    arrived = run.write("arrived", _newest(arriving, "_arrival").join(dates, "order_id", "left").select(*columns, "order_date"))
+
+    touched = [r[0] for r in arrived.filter("order_date is not null").select("order_date").distinct().collect()]  # calendar days
+    current = arrived.filter("order_date is not null").withColumn("_arrival", F.lit(1))
+    rest = None
+    if before:
+        daily = read_report(spark, state_dir, REPORT, "daily", before)
+        rest = daily.filter(~F.col("order_date").isin(touched))
+        held = daily.filter(F.col("order_date").isin(touched)).select("order_date", "held_in")
+        folders = [os.path.join(run.report_path, r[0], "lines") for r in held.select("held_in").distinct().collect()]
+        if folders:
+            stored = spark.read.parquet(*folders).filter(F.col("order_date").isin(touched)).join(
+                held, ["order_date", "held_in"], "left_semi")
+            current = current.unionByName(stored.drop("held_in").withColumn("_arrival", F.lit(0)))
+    lines = run.write("lines", _newest(current, "_arrival").withColumn("held_in", F.lit(run.attempt)).hint("rebalance", "order_date"))
+
     # A touched date left without any valid line gets zero counts, so that older totals do not stay.
     days = spark.createDataFrame([(d,) for d in touched], "order_date date")
-    refreshed = days.join(daily_totals(current, t), "order_date", "left").fillna(0, ["lines", "orders", "revenue"])
-    refreshed.coalesce(1).write.mode("overwrite").parquet(os.path.join(state_dir, DAILY, f"batch_id={batch_id}"))
+    refreshed = days.join(daily_totals(lines, t), "order_date", "left").fillna(0, ["lines", "orders"]).select(
+        *TOTALS, F.lit(run.attempt).alias("held_in"))
+    run.write("daily", (refreshed if rest is None else refreshed.unionByName(rest)).coalesce(1))
+    run.publish()
 
 
 def refresh_daily_sales(
@@ -116,7 +119,7 @@ def refresh_daily_sales(
     `checkpoint` keeps the stream's progress; running again after a stop resumes from it.
     """
     shared_dir(spark)
-    stream = read_line_stream(spark, source_folder, glob, files_per_batch)
+    stream = read_table_stream(spark, "sales_order_item", source_folder, glob, files_per_batch)
     query = (
         stream.writeStream.foreachBatch(lambda df, batch_id: apply_batch(df, t, state_dir, batch_id))
         .option("checkpointLocation", checkpoint)
@@ -129,11 +132,9 @@ def refresh_daily_sales(
 
 def read_daily_sales(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current daily totals: dates with at least one valid line."""
-    daily = _read_if_present(spark, os.path.join(state_dir, DAILY))
-    if daily is None:
+    if not report_runs(spark, state_dir, REPORT, "daily"):
         return spark.createDataFrame([], "order_date date, lines bigint, orders bigint, revenue double")
-    newest = daily.groupBy("order_date").agg(F.max_by(F.struct("lines", "orders", "revenue"), "batch_id").alias("r"))
-    return newest.select("order_date", "r.*").filter(F.col("lines") > 0)
+    return read_report(spark, state_dir, REPORT, "daily").select(*TOTALS).filter(F.col("lines") > 0)
 
 
 def run_sales_kpi_stream_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from compare import assert_same
+from millrace.sources.reports import read_report
 from millrace.sources.tables import Tables
 from millrace.streaming import sales_kpis as K
 
@@ -62,3 +63,16 @@ def test_repeated_batch_changes_nothing(spark, tmp_path):
     before = _rows(K.read_daily_sales(spark, str(tmp_path)))
     K.apply_batch(halves[1], t, str(tmp_path), 1)
     assert _rows(K.read_daily_sales(spark, str(tmp_path))) == before == _rows(K.daily_sales_batch(t))
+
+
+def test_written_table_has_one_row_per_date_and_keeps_missing_amounts(spark, tmp_path):
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    # Made up for the test: the lines of one day have no amount at first, and get theirs later.
+    day = K.daily_sales_batch(t).orderBy(F.desc("lines"), "order_date").first().order_date
+    orders = t.sales_order.where(F.to_date("ordered_at") == day).select("order_id")
+    lines = t.sales_order_item.join(orders, "order_id", "left_semi")
+    K.apply_batch(lines.withColumn("total", F.lit(None).cast("decimal(18,4)")), t, str(tmp_path), 0)
+    assert [(r.order_date, r.revenue) for r in K.read_daily_sales(spark, str(tmp_path)).collect()] == [(day, None)]
+    K.apply_batch(lines, t, str(tmp_path), 1)
+    written = read_report(spark, str(tmp_path), K.REPORT, "daily").collect()
+    assert len(written) == 1 and written[0].order_date == day and written[0].revenue > 0
