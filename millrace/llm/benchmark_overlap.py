@@ -70,7 +70,7 @@ def _matches(words: DataFrame, index: DataFrame, near_words: int) -> DataFrame:
     lined_up = placed.join(F.broadcast(index), "term").withColumn("start", F.col("place") - F.col("at")).where(
         "start >= 0 and get(words, start + second.at) = second.term")
     # Only built-in array functions without lambdas: they run inside the join's loop, so no row takes all words along.
-    there = F.expr("slice(words, start + 1, size(passage))")
+    there = F.expr("if(start >= 0, slice(words, start + 1, size(passage)), array())")
     return (lined_up.select("doc_id", "start", F.size("passage").alias("n_words"), "item_id",
                             (there == F.col("passage")).alias("exact"),
                             F.size(F.array_intersect(there, "passage")).alias("common"))

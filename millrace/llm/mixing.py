@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace.llm.columns import set_aside
 from millrace.session import scratch_path, shared_dir
 
 SIDES = ("source", "lang", "topic")
@@ -112,9 +113,10 @@ def mixing_probabilities(docs: DataFrame, topic: Column | None = None, kept_word
 
 
 def sample_mixture(docs: DataFrame) -> DataFrame:
-    """The sampled documents with their columns, one row for each copy."""
-    mixed = mixing_probabilities(docs).where("sampled")
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select(*docs.columns)
+    """The sampled documents with all their columns unchanged, one row for each copy."""
+    held, given = set_aside(docs, "doc_id", "text", "source", "lang")
+    mixed = mixing_probabilities(held).where("sampled")
+    return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select(*given)
 
 
 def run_mixing_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:

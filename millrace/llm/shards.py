@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace.llm.columns import set_aside
+
 SHARDS = 24
 PARTS = 256  # groups of a shard that are numbered on their own
 
@@ -45,8 +47,8 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, parts: int = PARTS) ->
     Columns named shard or slot are replaced. Each shard is numbered in parts, whose sizes are counted first: no task has
     to sort a whole shard.
     """
-    keyed = _keyed(docs, shards, parts)
-    return _numbered(keyed).drop("_key", "_part")
+    held, given = set_aside(docs.drop("shard", "slot"), "doc_id", "text")
+    return _numbered(_keyed(held, shards, parts)).select(*given, "shard", "slot")
 
 
 def _keyed(docs: DataFrame, shards: int, parts: int) -> DataFrame:

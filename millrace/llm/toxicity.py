@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import labelled
+from millrace.llm.columns import set_aside
 from millrace.llm.words import Words, blocks, distinct, hash_words, mix
 
 BITS = 20  # features are hashed to 2 ** BITS weights
 MAX_TRAINING_ROWS = 10_000
 EPOCHS = 3
 RATE, SMOOTHING, L1, L2 = 0.5, 1.0, 3.0, 0.1
-LEAST_TEXTS = 3  # features of fewer sampled texts are not learned
 FOLDS, HELD_OUT_FOLD = 5, 0
 
 
@@ -49,8 +49,7 @@ def learn(texts: list[bytes], targets: list[int]) -> bytes:
         pairs = distinct(owner * size + feature)
         cuts = np.searchsorted(pairs, np.arange(1, len(part)) * size)
         rows += [row % size for row in np.split(pairs, cuts)]
-    common = np.bincount(np.concatenate([np.zeros(0, np.int64), *rows]), minlength=size) >= LEAST_TEXTS
-    rows = [np.append(row[common[row]], size - 1) for row in rows]
+    rows = [np.append(row, size - 1) for row in rows]
     rate = (sum(targets) + 1) / (len(targets) + 10)
     base = np.log(rate / (1 - rate))
 
@@ -102,8 +101,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_training_rows: int =
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents whose toxicity score is below the threshold, with their columns."""
-    return toxicity_scores(docs, labels).where(F.col("score") < threshold).select(*docs.columns)
+    """The documents whose toxicity score is below the threshold, with all their columns unchanged."""
+    held, given = set_aside(docs, "doc_id", "text")
+    return toxicity_scores(held, labels).where(F.col("score") < threshold).select(*given)
 
 
 def run_toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

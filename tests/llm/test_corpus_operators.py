@@ -107,39 +107,62 @@ def test_failed_lines(spark):
 
 
 def test_nearly_equal_lines(spark):
-    line = "the quick brown fox jumps over the lazy dog and runs far away"
-    texts = [line, line.replace("fox", "cat"), line.replace("lazy ", ""), line + " today", "so " + line + " today",
-             line.replace("fox", "cat").replace("dog", "hen"), "short line", "short line", "short lines", None]
+    texts = ["page 12 of the manual", "page 13 of the manual", "page 14 of the manual", "page 140 of the manual", "page 999 of the manual",
+             "Introduction", "Conclusion", "Introductions", "a b", "a c", "c a", "a  b", "word", "words", "swords", None, "page 12 of the manual"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    # Document 4 is within one word of document 3, document 5 of document 1.
-    assert sorted(r.doc_id for r in line_dedup.repeated_lines(rows).collect()) == [1, 2, 3, 4, 5, 7]
+    # 3 is one character from 2; 4 is far from all. 9 is near 8, 10 is not; 14 is near 13 only.
+    assert sorted(r.doc_id for r in line_dedup.repeated_lines(rows).collect()) == [1, 2, 3, 7, 9, 13, 14, 16]
+    assert [r.doc_id for r in line_dedup.repeated_lines(rows, edits=0).collect()] == [16]
 
 
-def within_one(a: list[str], b: list[str]) -> bool:
-    if len(a) > len(b):
-        a, b = b, a
-    if len(a) == len(b):
-        return sum(x != y for x, y in zip(a, b, strict=True)) <= 1
-    return len(b) == len(a) + 1 and any(b[:k] + b[k + 1:] == a for k in range(len(b)))
+def apart(a: str, b: str) -> int:
+    """Characters to change, add or leave out."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
 
 
-def test_repeated_lines_equal_all_pairs(spark):
-    """Made-up lines of few different words, edited copies of each other, against a comparison of every pair."""
+def near(a: str, b: str, edits: int) -> bool:
+    differ = [(x, y) for x, y in zip(a.split(" "), b.split(" "), strict=False) if x != y]
+    return a.count(" ") == b.count(" ") and (not differ or len(differ) == 1 and apart(*differ[0]) <= edits)
+
+
+@pytest.mark.parametrize("edits", [1, 2])
+def test_repeated_lines_equal_all_pairs(spark, edits):
+    """Made-up lines of one to nine words, edited copies of each other, against a comparison of every pair."""
     draw = random.Random(3)
-    lines = [[draw.choice("abc") for _ in range(draw.randint(8, 13))] for _ in range(20)]
-    lines += [[str(k) for k in range(3_000)]]
-    for _ in range(100):
-        line = list(draw.choice(lines))
-        for _ in range(draw.randint(0, 2)):
-            at = draw.randrange(len(line))
-            line[at:at + draw.randint(0, 1)] = draw.choice([[], ["a"], ["d"]])
-        lines.append(line)
+    lines = [" ".join("".join(draw.choices("abé", k=draw.randint(1, 5))) for _ in range(draw.choice([1, 2, 3, 9]))) for _ in range(40)]
+    lines += [" ".join(str(k) for k in range(3_000))]
+    for _ in range(120):
+        line = draw.choice(lines)
+        for _ in range(draw.randint(0, 3)):
+            at = draw.randrange(len(line) + 1)
+            line = line[:at] + draw.choice(["", "a", "d"]) + line[at + draw.randint(0, 1):]
+        lines.append(line or "x")
     draw.shuffle(lines)
-    docs = spark.createDataFrame([(k - 20, "\n".join(" ".join(w) for w in lines[3 * k:3 * k + 3])) for k in range(len(lines) // 3)],
-                                 "doc_id long, text string")
-    wanted = [(n // 3 - 20, n % 3) for n, line in enumerate(lines[:len(lines) // 3 * 3]) if any(
-        line == other or len(line) >= 10 and within_one(line, other) for other in lines[:n])]
-    assert sorted(map(tuple, line_dedup.repeated_lines(docs).collect())) == wanted
+    docs = spark.createDataFrame([(k - 20, "\n".join(lines[3 * k:3 * k + 3])) for k in range(len(lines) // 3)], "doc_id long, text string")
+    wanted = [(n // 3 - 20, n % 3) for n, line in enumerate(lines[:len(lines) // 3 * 3]) if line.strip() and any(
+        near(line, other, edits) for other in lines[:n] if other.strip())]
+    assert sorted(map(tuple, line_dedup.repeated_lines(docs, edits).collect())) == wanted
+
+
+def test_documents_keep_their_own_columns(spark, docs):
+    names = ["score", "topic", "weight", "copies", "_key", "_part", "_offset", "others", "any", "a.b"]
+    given = docs.where("doc_id > 2").select("doc_id", "text", "lang", "source", *(F.concat(F.lit(n), "doc_id").alias(n) for n in names))
+    labels = spark.createDataFrame([(k, k % 2) for k in range(40)], "doc_id long, toxic int")
+    rows = {row.doc_id: row for row in given.collect()}
+    for result in (toxicity.drop_toxic(given, labels, 2.0), mixing.sample_mixture(given), shards.assign_shards(given).drop("shard", "slot")):
+        found = result.collect()
+        assert result.columns == given.columns and found and all(row == rows[row.doc_id] for row in found)
+
+
+def test_passages_can_be_filtered(spark, docs):
+    text = docs.where("doc_id = 20").first().text
+    items = spark.createDataFrame([(1, "an unseen start " + " ".join(text.split()[:10])), (2, " ".join(text.split()[:13]))], "item_id long, text string")
+    assert benchmark_overlap.find_passages(docs, items).where("exact").count() > 0
 
 
 def test_passages_of_items(spark, docs):
