@@ -18,27 +18,30 @@ BANDS = {"not_due": (None, 0), "overdue_1_30": (1, 30), "overdue_31_60": (31, 60
          "overdue_over_90": (91, None)}
 
 
-def receivables_aging(t: Tables, as_of: date) -> DataFrame:
-    """One row per customer with instalments that were open at the end of `as_of`.
+def open_instalments(t: Tables, as_of: date) -> DataFrame:
+    """Instalments open at the end of `as_of`: customer_id, due_at, amount (NULL as 0) and days overdue (0 if not due).
 
     Open means issued by then (or without an issue date), not paid by then, not cancelled, and on an uncancelled invoice.
-    Instalments without a due date are not due. Invoices without a customer form one row.
+    Instalments without a due date are not due.
     """
     tomorrow = ts_lit(as_of + timedelta(days=1))
     instalments = t.receivable.filter(
         F.col("cancelled_at").isNull() & (F.col("issued_at").isNull() | (F.col("issued_at") < tomorrow))
         & (F.col("paid_at").isNull() | (F.col("paid_at") >= tomorrow))
-    ).select("invoice_id", F.coalesce("amount_due", F.lit(0)).alias("amount"),
+    ).select("invoice_id", "due_at", F.coalesce("amount_due", F.lit(0)).alias("amount"),
              F.greatest(F.coalesce(days_from(as_of, F.col("due_at")), F.lit(0)), F.lit(0)).alias("days"))
-    invoices = t.invoice.filter(F.col("status") != "C").select("invoice_id", "customer_id")
+    return instalments.join(t.invoice.filter(F.col("status") != "C").select("invoice_id", "customer_id"), "invoice_id")
+
 
+def receivables_aging(t: Tables, as_of: date) -> DataFrame:
+    """One row per customer with instalments that were open at the end of `as_of`, invoices without a customer being one."""
     def band(low: int | None, high: int | None) -> F.Column:
         inside = F.col("days") >= (low or 0)
         if high is not None:
             inside = inside & (F.col("days") <= high)
         return F.sum(F.when(inside, F.col("amount")).otherwise(0))
 
-    customers = instalments.join(invoices, "invoice_id").groupBy("customer_id").agg(
+    customers = open_instalments(t, as_of).groupBy("customer_id").agg(
         F.count("*").alias("instalments"), *(band(*limits).alias(name) for name, limits in BANDS.items()),
         F.sum("amount").alias("open_total"), F.max("days").alias("max_days_overdue"))
     company = customers.agg(F.sum("open_total")).scalar()

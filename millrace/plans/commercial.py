@@ -22,6 +22,7 @@ from millrace.operators.population import exclude_customers, sale_lines
 from millrace.operators.territory import HOUSE, assign_territory
 from millrace.plans import defaults as D
 from millrace.plans.sales import NON_SALE_SQL, valid_lines_sql
+from millrace.sources.sheets import read_side_file
 from millrace.sources.tables import Tables
 
 
@@ -37,6 +38,25 @@ class CommercialSettings:
     branches: tuple[int, ...] = (1, 2)
 
 
+def load_settings(spark: SparkSession, folder: str, house: str = HOUSE) -> tuple[CommercialSettings, list[str]]:
+    """The settings kept by hand in a folder of ';'-separated files with headers, and the contract-customer name patterns.
+
+    territories.csv: state, representative, valid_from (yyyy-MM-dd or empty); excluded_cities.csv: state, city; targets.csv:
+    year, target; contract_customers.csv: pattern. An absent file leaves its setting empty.
+    """
+    def rows(name: str, schema: str) -> DataFrame:
+        found = read_side_file(spark, f"{folder}/{name}.csv")
+        kinds = [column.split() for column in schema.split(", ")]
+        if found is None:
+            return spark.createDataFrame([], schema)
+        return found.select(*(F.trim(c).try_cast(kind).alias(c) for c, kind in kinds))
+
+    targets = {row.year: row.target for row in rows("targets", "year int, target double").collect()}
+    patterns = [row.pattern for row in rows("contract_customers", "pattern string").collect()]
+    return CommercialSettings(rows("territories", "state string, representative string, valid_from date"),
+                              rows("excluded_cities", "state string, city string"), house, targets), patterns
+
+
 def customer_exclusion(t: Tables, patterns: list[str] | None) -> DataFrame:
     """Orders whose customer's legal or trade name contains none of the patterns (case-insensitive)."""
     orders = t.sales_order.select("order_id", "customer_id", "ordered_at")

@@ -18,8 +18,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import add_months, days_from, ts_lit
@@ -128,55 +129,43 @@ def stale_routing_report(p: ProductionTables, as_of: date, cutoff: date, out_roo
 
 
 def production_trace(p: ProductionTables, keys: DataFrame) -> DataFrame:
-    """Trace production orders (a one-column frame of production_id) through drawing, BOM lines, routing options,
-    routing items and purchases of their materials, stacked as (production_id, step, ref, material, description,
-    event_at, qty, value)."""
+    """Trace production orders (a one-column frame of production_id) to what they are made from, as linked steps.
+
+    Every order, drawing, BOM line, routing option, routing item and purchase history appears once, however many orders lead
+    to it. (step, ref) names a step and belongs_to the step it hangs on, as 'step:ref': an order belongs to its drawing, as do
+    the drawing's BOM lines; routing options belong to BOM lines, routing items to orders. Purchases are summed per material,
+    which is their ref; BOM lines and routing items name the material they need.
+    """
+    def steps(df: DataFrame, step: str, ref: str, parent: str | None = None, parent_ref: str = "", **facts: str) -> DataFrame:
+        types = {"material": "string", "description": "string", "event_at": "timestamp_ntz", "qty": "double", "value": "double"}
+        link = F.concat(F.lit(f"{parent}:"), F.col(parent_ref).cast("string")) if parent else F.lit(None).cast("string")
+        return df.select(F.lit(step).alias("step"), F.col(ref).cast("string").alias("ref"), link.alias("belongs_to"),
+                         *(F.expr(facts.get(name, "null")).cast(kind).alias(name) for name, kind in types.items()))
+
     ids = keys.select(F.col(keys.columns[0]).alias("production_id")).distinct()
-    orders = p.production_order.join(ids, "production_id", "left_semi").select(
-        "production_id", "drawing_no", F.col("material").alias("order_material"), "description", "created_at",
-        F.col("qty").alias("order_qty"),
-    )
-    drawings = orders.join(p.drawing.select("drawing_id", "drawing_no", F.col("description").alias("d_desc")),
-                           "drawing_no")
-    bom = drawings.join(p.bom_line.withColumnRenamed("description", "b_desc"), "drawing_id")
-    routes = bom.join(p.routing_option, "bom_line_id")
-    o_routes = orders.join(p.order_routing, "production_id").join(p.order_routing_item, "order_routing_id")
-    materials = bom.filter(F.col("raw_material").isNotNull()).select("production_id",
-                                                                     F.col("raw_material").alias("mat")).distinct()
-    # Purchases are summarised per material before meeting the orders, so a material bought thousands of times
-    # adds one row per traced order, not one per purchase.
-    bought = (
-        p.purchase_order_item.join(p.purchase_order.select("purchase_id", "ordered_at"), "purchase_id")
+    orders = p.production_order.join(ids, "production_id", "left_semi")
+    drawings = p.drawing.join(orders, "drawing_no", "left_semi")
+    bom = p.bom_line.join(drawings, "drawing_id", "left_semi")
+    routings = p.order_routing.join(ids, "production_id", "left_semi").select("order_routing_id", "production_id", "designed_at")
+    items = p.order_routing_item.join(routings, "order_routing_id").groupBy(
+        "production_id", "designed_at", "material", F.concat_ws("/", "order_routing_id", "material").alias("item")).agg(F.sum("qty").alias("qty"))
+    needed = bom.select(F.col("raw_material").alias("material")).union(items.select("material"))
+    purchases = (
+        p.purchase_order_item.select("purchase_id", "material", "qty", "total").join(needed, "material", "left_semi")
+        .join(p.purchase_order.select("purchase_id", "ordered_at", "status"), "purchase_id")
         .groupBy("material")
-        .agg(F.count(F.lit(1)).alias("purchases"), F.max("ordered_at").alias("last_ordered_at"),
-             F.sum("qty").alias("qty"), F.sum("total").alias("total"),
-             F.max_by("status", "ordered_at").alias("last_status"))
+        .agg(F.count(F.lit(1)).alias("purchases"), F.max("ordered_at").alias("last_ordered_at"), F.sum("qty").alias("qty"),
+             F.sum("total").alias("total"), F.max_by("status", "ordered_at").alias("last_status"))
     )
-    purchases = materials.join(bought, F.col("mat") == F.col("material"))
-
-    def shape(df: DataFrame, step: str, ref, material, description, event_at, qty, value) -> DataFrame:
-        return df.select(
-            "production_id", F.lit(step).alias("step"), ref.cast("string").alias("ref"),
-            material.cast("string").alias("material"), description.cast("string").alias("description"),
-            event_at.cast("timestamp_ntz").alias("event_at"), qty.cast("double").alias("qty"),
-            value.cast("double").alias("value"),
-        )
-
-    none = F.lit(None)
-    parts = [
-        shape(drawings, "drawing", F.col("drawing_id"), F.col("order_material"), F.col("d_desc"), F.col("created_at"),
-              F.col("order_qty"), none),
-        shape(bom, "bom_line", F.col("bom_line_id"), F.col("raw_material"), F.col("b_desc"), none, none, none),
-        shape(routes, "routing_option", F.col("routing_id"), none,
-              F.concat_ws(" ", F.lit("default"), F.col("is_default"), F.lit("revision"), F.col("revision")),
-              F.col("designed_at"), none, none),
-        shape(o_routes, "routing_item", F.col("order_routing_id"), F.col("material"), none, F.col("designed_at"),
-              F.col("qty"), none),
-        shape(purchases, "purchase", F.col("purchases"), F.col("material"),
-              F.concat_ws(" ", F.lit("last status"), F.col("last_status")), F.col("last_ordered_at"), F.col("qty"),
-              F.col("total")),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    known = drawings.select("drawing_no", F.min("drawing_id").over(Window.partitionBy("drawing_no")).alias("drawing_id")).distinct()
+    return reduce(DataFrame.unionByName, [
+        steps(orders.join(known, "drawing_no", "left"), "order", "production_id", "drawing", "drawing_id", material="material",
+              description="description", event_at="created_at", qty="qty"),
+        steps(drawings, "drawing", "drawing_id", description="description"),
+        steps(bom, "bom_line", "bom_line_id", "drawing", "drawing_id", material="raw_material", description="description"),
+        steps(p.routing_option.join(bom, "bom_line_id", "left_semi"), "routing_option", "routing_id", "bom_line", "bom_line_id",
+              description="concat_ws(' ', 'default', is_default, 'revision', revision)", event_at="designed_at"),
+        steps(items, "routing_item", "item", "order", "production_id", material="material", event_at="designed_at", qty="qty"),
+        steps(purchases, "purchase", "material", material="material", qty="qty", value="total", event_at="last_ordered_at",
+              description="concat(purchases, ' purchases, last status ', coalesce(last_status, 'unknown'))"),
+    ])
