@@ -8,21 +8,23 @@ from pyspark.sql import functions as F
 SEPARATORS = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 RUN = 5  # words of a run that counts as repeated when it is found twice in a text
-BOILERPLATE = (r"(?i)all rights reserved|cookie policy|privacy policy|terms of (use|service)|click here|subscribe to our|"
-               r"sign in to|javascript is disabled")
+BOILERPLATE = (r"(?i)(?:all rights reserved|cookie policy|privacy policy|terms of (use|service)|click here|subscribe to our|"
+               r"sign in to|javascript is disabled)")
 
 
 def failed_line(line: Column) -> Column:
     """True for a line without sentences: a row of symbols or menu entries, shouting, or a site's standard phrases.
 
-    Punctuation: a longer line has none at all, or every letter in it is a capital. Navigation: more than one character
-    in twenty is a symbol such as | or #. A line without words never fails.
+    Punctuation: a longer line has none at all, or every letter in it is a capital. Scripts without capitals are left out of
+    this, as some of them do without punctuation. Navigation: more than one character in twenty is a symbol such as | or #.
+    Boilerplate: a standard phrase makes up half of the line or more. A line without words never fails.
     """
+    has_capitals = F.lower(line) != F.upper(line)
     return F.coalesce(
-        ((F.length(line) >= 80) & ~line.rlike(r"[.,;:!?…。]"))
+        ((F.length(line) >= 80) & has_capitals & ~line.rlike(r"\p{P}"))
         | ((F.length(line) >= 20) & (F.upper(line) == line) & (F.lower(line) != line))
         | (F.regexp_count(line, F.lit(SYMBOLS)) * 20 > F.length(line))
-        | line.rlike(BOILERPLATE), F.lit(False)) & line.rlike(r"[^\x20\x09-\x0D]")
+        | (F.length(F.regexp_extract(line, BOILERPLATE, 0)) * 2 >= F.length(line)), F.lit(False)) & line.rlike(r"[^\x20\x09-\x0D]")
 
 
 def clean_lines(docs: DataFrame, most_lost: float = 0.5) -> DataFrame:

@@ -101,7 +101,12 @@ def test_line_figures(docs):
 
 def test_failed_lines(spark):
     lines = {"Home | Shop | News | About | Contact": True, "A plain sentence about pumps.": False, "": False,
-             "BUY NOW!! BEST PRICE EVER!!": True, "All rights reserved": True}
+             "BUY NOW!! BEST PRICE EVER!!": True, "All rights reserved": True, "Privacy Policy": True,
+             "The court found that the company had changed its privacy policy without telling its users.": False,
+             "भारत एक विशाल देश है जहाँ अनेक भाषाएँ बोली जाती हैं और हर राज्य की अपनी संस्कृति और अपना इतिहास है।": False,
+             "ประเทศไทยมีประชากรจำนวนมากและมีวัฒนธรรมที่หลากหลายซึ่งสืบทอดกันมาหลายชั่วอายุคนจนถึงปัจจุบัน": False,
+             "قرأ الطالب الكتاب في المكتبة ثم عاد إلى البيت وتحدث مع أصدقائه عن القصة التي أعجبته كثيرا في ذلك اليوم": False,
+             "home products services news about contact careers support downloads partners events press": True}
     rows = spark.createDataFrame(list(lines.items()), "line string, want boolean")
     assert rows.where(line_quality.failed_line(F.col("line")) != F.col("want")).count() == 0
 
