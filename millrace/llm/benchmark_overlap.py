@@ -1,8 +1,7 @@
-"""Passages of benchmark items inside training documents, found through a positional index of rare terms.
+"""Passages of benchmark items inside training documents, found by their rarest terms.
 
-The index holds the places of terms in the documents, for the rarest term of each benchmark passage only. A place of that
-term fixes where the passage would start; there the second rarest term must stand at its own distance, and then all the
-others. Common terms are never listed.
+For each benchmark passage the term that is rarest in the documents is looked up among their words. A place of that term
+fixes where the passage would start; there the second rarest term must stand at its own distance, and then all the others.
 """
 
 from __future__ import annotations
