@@ -37,7 +37,7 @@ from millrace.plans.receivables import (
     reconcile,
 )
 from millrace.plans.salaries import salary_report_tables
-from millrace.session import shared_dir
+from millrace.session import scratch_path, shared_dir
 from millrace.sources.reports import (
     ReportRun,
     read_report,
@@ -260,14 +260,16 @@ def commission_statement_job(t: Tables, month: int, year: int, rule_sheet: str,
 def fiscal_ledger_job(t: Tables, start: date, end: date, lists, folder: str, stamp: str | None = None
                       ) -> tuple[DataFrame, DataFrame]:
     """Write the fiscal ledger of a period as ';'-separated UTF-8 text with a header, and its net revenue beside
-    it. Returns the ledger as written and the (path, rows) of both files."""
+    it. Returns the ledger and the (path, rows) of both files. The ledger is computed once, into the shared folder."""
     stamp = stamp or datetime.now().strftime("%Y%m%dT%H%M%S%f")
-    ledger = FI.fiscal_ledger(t, start, end, lists)
+    path = scratch_path(t.spark, "fiscal-ledger")
+    FI.fiscal_ledger(t, start, end, lists).write.parquet(path)
+    ledger = t.spark.read.parquet(path)
     name = f"fiscal_ledger_{run_stamp(start)}_{run_stamp(end)}"
-    file = write_text(ledger, folder, name, stamp)
-    written = read_text(t.spark, file.first().path, ledger.schema)
-    net = write_text(FI.net_revenue_of(written.select("kind", "total")), folder, name + "_net", stamp)
-    return written, file.unionByName(net)
+    files = write_text(ledger, folder, name, stamp).unionByName(
+        write_text(FI.net_revenue_of(ledger.select("kind", "total")), folder, name + "_net", stamp)
+    )
+    return ledger, files
 
 
 def revenue_forecast_job(t: Tables, as_of: date, lists, out_root: str, years: int = 5, reset_trend: bool = False
