@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm import benchmark_overlap, jaccard_join, line_dedup, line_quality, mixing, quality_model
-from millrace.llm import repeated_passages, shards, token_trees, toxicity
+from millrace.llm import repeated_passages, shards, token_trees, topics, toxicity
+from millrace.session import scratch_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, label string, component_id string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -222,15 +223,55 @@ def test_mixture_meets_target_shares(spark):
 def test_mixture_weights_fit_until_all_shares_hold(spark):
     wanted = {"lang": spark.sql("select * from values ('x', 0.7d), ('y', 0.3d) as t(value, share)"),
               "source": spark.sql("select * from values ('a', 0.5d), ('b', 0.5d) as t(value, share)")}
-    table = "select * from values ('a', 'x', 't', 1000L), ('b', 'y', 't', 1000L){} as t(source, lang, topic, n_words)"
+    table = "select * from values ('a', 'x', 't', 1000L), ('b', 'y', 't', 1000L){} as t(source, lang, topic, n_tokens)"
     linked = spark.sql(table.format(", ('a', 'y', 't', 1L), ('b', 'x', 't', 1L)"))
     rows = mixing.fitted_weights(linked, targets=wanted).collect()
     for side, value, share in (("source", "a", 0.5), ("lang", "x", 0.7)):
-        assert abs(sum(r.n_words * r.weight for r in rows if r[side] == value) / 2002 - share) < 0.001
+        assert abs(sum(r.n_tokens * r.weight for r in rows if r[side] == value) / 2002 - share) < 0.001
     with pytest.raises(ValueError, match="contradict"):
         mixing.fitted_weights(spark.sql(table.format("")), targets=wanted)
 
 
+def test_topics_follow_subjects_in_each_language(spark):
+    """Made-up texts on two subjects in two languages: half common words of the language, half words of the subject."""
+    draw, texts = random.Random(4), [None, "", " \n"]
+    for k in range(400):
+        usual, subject = [f"{k % 2}-usual{n}" for n in range(30)], [f"{k % 2}-{k // 2 % 2}-subject{n}" for n in range(80)]
+        texts.append(" ".join(draw.sample(usual, 25) + draw.sample(subject, 25)))
+    docs = spark.createDataFrame([(k, text, str(k % 2)) for k, text in enumerate(texts)], "doc_id long, text string, lang string")
+    path = scratch_path(spark, "topics")
+    mixing.measured(docs, token_trees.read_vocabulary()).write.parquet(path)
+    found = {row.doc_id: row.topic for row in topics.with_topics(spark.read.parquet(path), F.col("lang"), topics=2).collect()}
+    assert [found.pop(k) for k in range(3)] == ["none"] * 3
+    groups = Counter(((k - 3) % 4, topic) for k, topic in found.items())
+    assert len(groups) == 4 and len({topic for _, topic in groups}) == 2
+    assert groups.keys() in [{(k, f"topic {k // 2 ^ turned & k % 2 ^ swapped}") for k in range(4)} for turned in (0, 1) for swapped in (0, 1)]
+
+
+def test_token_counts_of_mixture(spark, docs):
+    encoding = token_trees.PieceCounts(token_trees.read_vocabulary()).encoding
+    for row in mixing.mixing_probabilities(docs, topic=F.lit("all")).collect():
+        assert row.n_tokens == len(encoding.encode_ordinary(row.text or "")) and row.topic == "all"
+
+
+def test_fitted_weights_equal_plain_raking(spark):
+    draw = random.Random(6)
+    cells = {(s, x, t): draw.randint(1, 900) for s in "ab" for x in "xyz" for t in "pqr"}
+    rows = spark.createDataFrame([(*cell, n) for cell, n in cells.items()], "source string, lang string, topic string, n_tokens long")
+    total, fit = sum(cells.values()), {cell: float(n) for cell, n in cells.items()}
+    for _ in range(200):
+        for side in range(3):
+            own, now = Counter(), Counter()
+            for cell, n in cells.items():
+                own[cell[side]] += n
+                now[cell[side]] += fit[cell]
+            power = {value: n ** mixing.EVENNESS for value, n in own.items()}
+            fit = {cell: n * total * power[cell[side]] / sum(power.values()) / now[cell[side]] for cell, n in fit.items()}
+    for row in mixing.fitted_weights(rows).collect():
+        cell = (row.source, row.lang, row.topic)
+        assert abs(row.weight * cells[cell] / fit[cell] - 1) < 0.005
+
+
 def test_mixture_repeats_documents_of_small_groups(spark):
     rows = [(k, "word " * 50, "en", "big" if k > 1 else "small") for k in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
