@@ -22,6 +22,7 @@ MAX_TRAINING_ROWS = 10_000
 EPOCHS, BATCH, RATE, DECAY = 8, 50, 0.05, 1e-4
 FOLDS, HELD_OUT_FOLD = 4, 2
 STRUCTURE = 10
+PAIR = np.dtype([("at", np.int32), ("value", np.float64)])
 
 
 def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,13 +68,28 @@ def margins(weight: np.ndarray, vectors: np.ndarray, rows, columns, values, n: i
     return np.bincount(rows, weight[columns] * values, n) + ((sums ** 2).sum(1) - squares) / 2, sums
 
 
-def learn(texts: list[bytes], targets: list[int]) -> bytes:
+def describe(texts: list[bytes]) -> list[bytes]:
+    """Features of each text, as pairs of index and value."""
+    found = []
+    for _, part in blocks(texts):
+        rows, columns, values = features(part)
+        order = np.argsort(rows, kind="stable")
+        pairs = np.rec.fromarrays([columns[order].astype(np.int32), values[order]], PAIR)
+        found += [row.tobytes() for row in np.split(pairs, np.searchsorted(rows[order], np.arange(1, len(part))))]
+    return found
+
+
+def learn(described: list[bytes], targets: list[int]) -> bytes:
     """Weights and vectors of all features, by gradient descent with a rate per feature."""
     size, random = (1 << WORD_BITS) + STRUCTURE, np.random.default_rng(0)
     weight, vectors = np.zeros(size), random.normal(0, 0.05, (size, FACTORS))
     seen = np.full((size, 1 + FACTORS), 1e-2)
     wanted = np.array(targets, float)
-    held = [features(texts[k:k + BATCH]) for k in range(0, len(texts), BATCH)]
+    held = []
+    for k in range(0, len(described), BATCH):
+        parts = [np.frombuffer(row, PAIR) for row in described[k:k + BATCH]]
+        pairs = np.concatenate(parts)
+        held.append((np.repeat(np.arange(len(parts)), [len(part) for part in parts]), pairs["at"], pairs["value"]))
     for _ in range(EPOCHS):
         for k in random.permutation(len(held)):
             rows, columns, values = held[k]
@@ -111,7 +127,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, max_training_rows: int =
     and empty texts are scored as texts without words. Without labels scores lie near one half.
     """
     known = labels.where(~labelled.held_out(FOLDS, HELD_OUT_FOLD))
-    model = docs.sparkSession.sparkContext.broadcast(labelled.fit(docs, known, "quality", max_training_rows, learn))
+    model = docs.sparkSession.sparkContext.broadcast(labelled.fit(docs, known, "quality", max_training_rows, describe, learn))
     return labelled.scored(docs, lambda texts: scorer(model.value)(texts))
 
 

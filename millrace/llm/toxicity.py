@@ -39,17 +39,22 @@ def gram_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), (np.concatenate(found) >> np.uint64(64 - BITS)).astype(np.int64)
 
 
-def learn(texts: list[bytes], targets: list[int]) -> bytes:
+def describe(texts: list[bytes]) -> list[bytes]:
+    """Distinct features of each text, as 32-bit numbers."""
+    found = []
+    for _, part in blocks(texts):
+        owner, feature = gram_features(hash_words(part, fold_case=True))
+        pairs = distinct(owner << BITS | feature)
+        cuts = np.searchsorted(pairs, np.arange(1, len(part)) << BITS)
+        found += [row.astype(np.int32).tobytes() for row in np.split(pairs & ((1 << BITS) - 1), cuts)]
+    return found
+
+
+def learn(features: list[bytes], targets: list[int]) -> bytes:
     """Weights, and the bias as the last one, as pairs of index and value."""
     size = (1 << BITS) + 1
     z, n = np.zeros(size), np.zeros(size)
-    rows = []
-    for _, part in blocks(texts):
-        owner, feature = gram_features(hash_words(part, fold_case=True))
-        pairs = distinct(owner * size + feature)
-        cuts = np.searchsorted(pairs, np.arange(1, len(part)) * size)
-        rows += [row % size for row in np.split(pairs, cuts)]
-    rows = [np.append(row, size - 1) for row in rows]
+    rows = [np.append(np.frombuffer(row, np.int32), np.int32(size - 1)) for row in features]
     rate = (sum(targets) + 1) / (len(targets) + 10)
     base = np.log(rate / (1 - rate))
 
@@ -96,7 +101,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_training_rows: int =
     without known features. Without labels all texts get the same low score.
     """
     known = labels.where(~labelled.held_out(FOLDS, HELD_OUT_FOLD))
-    model = docs.sparkSession.sparkContext.broadcast(labelled.fit(docs, known, "toxic", max_training_rows, learn))
+    model = docs.sparkSession.sparkContext.broadcast(labelled.fit(docs, known, "toxic", max_training_rows, describe, learn))
     return labelled.scored(docs, lambda texts: scorer(model.value)(texts))
 
 

@@ -1,5 +1,6 @@
 """Text operators against plain Python on small made-up documents, among them null, empty, repeated and very long ones."""
 
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.llm import benchmark_overlap, jaccard_join, line_dedup, line_quality, mixing, quality_model
+from millrace.llm import benchmark_overlap, jaccard_join, labelled, line_dedup, line_quality, mixing, quality_model
 from millrace.llm import repeated_passages, shards, token_trees, topics, toxicity
 from millrace.session import scratch_path
 
@@ -307,3 +308,61 @@ def test_classifiers_on_held_out_rows(spark):
         unseen = scores.join(labels, "doc_id").where(F.crc32(F.col("doc_id").cast("string")) % folds[0] == folds[1])
         right = unseen.agg(F.avg(((F.col("score") >= 0.5).cast("int") == F.col(label)).cast("int"))).first()[0]
         assert right > 0.95
+
+
+def test_pair_weights_equal_sum_over_all_pairs():
+    random_values, texts = np.random.default_rng(3), [b"one two three. four", b"", b"| a | b | a |"]
+    rows, columns, values = quality_model.features(texts)
+    size = (1 << quality_model.WORD_BITS) + quality_model.STRUCTURE
+    weight, vectors = random_values.normal(size=size), random_values.normal(size=(size, quality_model.FACTORS))
+    odds, _ = quality_model.margins(weight, vectors, rows, columns, values, len(texts))
+    for k in range(len(texts)):
+        own = [(c, v) for r, c, v in zip(rows, columns, values, strict=True) if r == k]
+        pairs = sum(vectors[c] @ vectors[d] * v * w for n, (c, v) in enumerate(own) for d, w in own[:n])
+        assert abs(odds[k] - sum(weight[c] * v for c, v in own) - pairs) < 1e-9
+
+
+def test_toxicity_weights_equal_plain_steps():
+    """The published update of one coordinate at a time, on made-up texts."""
+    texts, targets = [b"vile words here", b"kind words here", b"vile vile again", b"", b"kind again"] * 12, [1, 0, 1, 0, 0] * 12
+    rows = [np.frombuffer(row, np.int32).tolist() + [1 << toxicity.BITS] for row in toxicity.describe(texts)]
+    z, n = defaultdict(float), defaultdict(float)
+    rate = (sum(targets) + 1) / (len(targets) + 10)
+
+    def weight(i):
+        if abs(z[i]) <= toxicity.L1:
+            return 0.0
+        return -(z[i] - math.copysign(toxicity.L1, z[i])) / ((toxicity.SMOOTHING + math.sqrt(n[i])) / toxicity.RATE + toxicity.L2)
+
+    for _ in range(toxicity.EPOCHS):
+        for row, target in zip(rows, targets, strict=True):
+            old = {i: weight(i) for i in row}
+            slope = 1 / (1 + math.exp(-math.log(rate / (1 - rate)) - sum(old.values()))) - target
+            for i in row:
+                z[i] += slope - (math.sqrt(n[i] + slope ** 2) - math.sqrt(n[i])) / toxicity.RATE * old[i]
+                n[i] += slope ** 2
+    found = np.frombuffer(toxicity.learn(toxicity.describe(texts), targets), [("at", np.int32), ("weight", np.float32)])
+    wanted = {i: weight(i) for i in z if weight(i)}
+    wanted[1 << toxicity.BITS] = weight(1 << toxicity.BITS) + math.log(rate / (1 - rate))
+    assert len(wanted) > 3 and dict(zip(found["at"].tolist(), found["weight"].tolist(), strict=True)) == pytest.approx(wanted, rel=1e-5)
+
+
+def test_labels_without_documents_take_no_place_in_the_sample(spark):
+    docs = spark.createDataFrame([(k, f"text {k}") for k in (1, 2, 3, 3)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, 1) for k in range(200)], "doc_id long, toxic int")
+    seen = labelled.fit(docs, labels, "toxic", 3, lambda texts: texts, lambda features, targets: b",".join(sorted(features)))
+    assert seen == b"text 1,text 2,text 3"
+
+
+def test_jump_hash_equals_plain_jumps():
+    def jump(key, shards):
+        at, following = -1, 0
+        while following < shards:
+            at = following
+            key = (key * 2862933555777941757 + 1) % 2 ** 64
+            following = int((at + 1) * (2 ** 31 / ((key >> 33) + 1)))
+        return at
+
+    keys = [0, 1, 2 ** 64 - 1, *(random.Random(1).getrandbits(64) for _ in range(500))]
+    for count in (1, 24, 25, 1000):
+        assert shards.jump_hash(np.array(keys, np.uint64), count).tolist() == [jump(key, count) for key in keys]
