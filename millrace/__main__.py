@@ -2,8 +2,9 @@
 
     python -m millrace <job> --tables DIR --out DIR --as-of YYYY-MM-DD [--year N] [--start D --end D] [--month N]
 
-`python -m millrace --help` lists the jobs. commissions needs --rules, dashboard --settings. Each job prints the
-(table_name, rows) or the rows it wrote. intraday picks up where its last run stopped.
+`python -m millrace --help` lists the jobs. commissions needs --rules, dashboard and dashboard_checks --settings. Each job
+prints the (table_name, rows) or the rows it wrote. intraday picks up where its last run stopped. dashboard_checks ends with a
+failing exit status when a check fails.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from millrace.plans import workbooks as W
 from millrace.plans.aging import receivables_aging_report
 from millrace.plans.alerts import customers_at_risk, daily_alerts, written_report
 from millrace.plans.commercial import load_settings
-from millrace.plans.dashboard import commercial_dashboard_refresh
+from millrace.plans.dashboard import commercial_dashboard_refresh, dashboard_validation, failed_checks
 from millrace.session import local_session
 from millrace.sources.tables import Tables, table_path
 from millrace.streaming.intraday_sales import refresh_intraday_sales
@@ -31,6 +32,11 @@ def _dashboard(t: Tables, a: argparse.Namespace):
     return commercial_dashboard_refresh(t, a.as_of, settings, contract_patterns, a.out)
 
 
+def _dashboard_checks(t: Tables, a: argparse.Namespace):
+    settings, contract_patterns = load_settings(t.spark, a.settings)
+    return dashboard_validation(t, a.as_of, settings, contract_patterns, a.out)
+
+
 def _backlog(t: Tables, a: argparse.Namespace):
     orders = t.get("production_order").withColumn("production_qty", F.col("qty"))
     return W.backlog_workbook(t, a.as_of, orders, a.out)
@@ -45,6 +51,7 @@ JOBS = {
     "sales": lambda t, a: W.sales_workbook(t, a.as_of, a.out, a.start, a.end),
     "comparatives": lambda t, a: W.comparatives_workbook(t, a.year or a.as_of.year, a.out),
     "dashboard": _dashboard,
+    "dashboard_checks": _dashboard_checks,
     "intraday": _intraday,
     "backlog": _backlog,
     "margins": lambda t, a: W.margin_workbook(t, month_start(a.start or a.as_of), a.out),
@@ -68,7 +75,7 @@ JOBS = {
     "stock_turnover": lambda t, a: stock_use.stock_turnover_report(t, a.as_of, a.out),
     "order_history": lambda t, a: W.order_count_history(t, a.start, a.end, a.out),
 }
-NEEDED = {"commissions": ("rules",), "dashboard": ("settings",)} | dict.fromkeys(
+NEEDED = {"commissions": ("rules",), "dashboard": ("settings",), "dashboard_checks": ("settings",)} | dict.fromkeys(
     ("income", "receivables", "billing", "deliveries", "order_to_cash", "order_history"), ("start", "end"))
 
 
@@ -92,7 +99,10 @@ def main(argv: list[str] | None = None) -> None:
         spark = local_session(cores=a.master.removeprefix("local[").removesuffix("]"))
     else:
         spark = SparkSession.builder.getOrCreate()
-    JOBS[a.job](Tables(spark, a.tables), a).show(50, truncate=False)
+    result = JOBS[a.job](Tables(spark, a.tables), a)
+    result.show(50, truncate=False)
+    if a.job == "dashboard_checks" and (failed := failed_checks(result)):
+        raise SystemExit("failed: " + ", ".join(failed))
 
 
 if __name__ == "__main__":

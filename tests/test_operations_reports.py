@@ -144,3 +144,15 @@ def test_dashboard_and_backlog_from_the_command_line(spark, tmp_path, capsys):
     assert report_runs(spark, str(tmp_path / "out"), "dashboard/all", "territory_ranking") == ["20261015"]
     with pytest.raises(SystemExit):
         main(["dashboard", *common])
+
+
+def test_a_failed_dashboard_check_is_a_row_and_a_failing_exit_status(made_up, tmp_path, capsys):
+    order = {**ORDER, "order_id": 1, "customer_id": 9, "ordered_at": datetime(2026, 3, 2)}  # no such customer
+    t = made_up(sales_order=[order], sales_order_item=[{**PART, "item_id": 1, "order_id": 1, "status": "L", "total": "5"}])
+    for name in SCHEMAS:
+        t.get(name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    (tmp_path / "settings").mkdir()
+    with pytest.raises(SystemExit, match="failed: all/sla_queue_matches, without_contract/sla_queue_matches"):
+        main(["dashboard_checks", "--tables", str(tmp_path), "--out", str(tmp_path / "out"), "--as-of", "2026-03-10", "--master", "local[*]",
+              "--settings", str(tmp_path / "settings")])
+    assert capsys.readouterr().out.count("FAIL") == 2
