@@ -117,24 +117,25 @@ def test_nearly_equal_lines(spark):
     texts = ["page 12 of the manual", "page 13 of the manual", "page 14 of the manual", "page 140 of the manual", "page 999 of the manual",
              "Introduction", "Conclusion", "Introductions", "a b", "a c", "c a", "a  b", "word", "words", "swords", None, "page 12 of the manual"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    # 3 is one character from 2; 4 is far from all. 9 is near 8, 10 is not; 14 is near 13 only.
-    assert sorted(r.doc_id for r in line_dedup.repeated_lines(rows).collect()) == [1, 2, 3, 7, 9, 13, 14, 16]
+    # 3 is one character from 2; 4 is far from all. 9 and 11 are near 8, 10 is not; 14 is near 13 only.
+    assert sorted(r.doc_id for r in line_dedup.repeated_lines(rows).collect()) == [1, 2, 3, 7, 9, 11, 13, 14, 16]
     assert [r.doc_id for r in line_dedup.repeated_lines(rows, edits=0).collect()] == [16]
 
 
-def apart(a: str, b: str) -> int:
-    """Characters to change, add or leave out."""
-    row = list(range(len(b) + 1))
-    for i, x in enumerate(a, 1):
-        last, row[0] = row[0], i
-        for j, y in enumerate(b, 1):
-            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
-    return row[-1]
+def near(a: str, b: str, edits: int) -> bool:
+    """Whether the texts become equal by changing, adding or leaving out so many characters."""
+    while a and b and a[0] == b[0]:
+        same = next((k for k in (1024, 64, 8, 1) if a[:k] == b[:k]))
+        a, b = a[same:], b[same:]
+    if not edits or not a or not b:
+        return max(len(a), len(b)) <= edits
+    return abs(len(a) - len(b)) <= edits and any(near(x, y, edits - 1) for x, y in ((a[1:], b), (a, b[1:]), (a[1:], b[1:])))
 
 
-def near(a: str, b: str, edits: int) -> bool:
-    differ = [(x, y) for x, y in zip(a.split(" "), b.split(" "), strict=False) if x != y]
-    return a.count(" ") == b.count(" ") and (not differ or len(differ) == 1 and apart(*differ[0]) <= edits)
+def test_a_line_with_an_edited_space_is_nearly_equal(spark):
+    texts = ["the data set is new", "the dataset is new", "the data-set is new", "the data set is  new", "the data set isnew ", " the data set is new"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in line_dedup.repeated_lines(rows).collect()) == [1, 2, 3, 5]
 
 
 @pytest.mark.parametrize("edits", [1, 2])
@@ -147,7 +148,7 @@ def test_repeated_lines_equal_all_pairs(spark, edits):
         line = draw.choice(lines)
         for _ in range(draw.randint(0, 3)):
             at = draw.randrange(len(line) + 1)
-            line = line[:at] + draw.choice(["", "a", "d"]) + line[at + draw.randint(0, 1):]
+            line = line[:at] + draw.choice(["", "a", "d", " "]) + line[at + draw.randint(0, 1):]
         lines.append(line or "x")
     draw.shuffle(lines)
     docs = spark.createDataFrame([(k - 20, "\n".join(lines[3 * k:3 * k + 3])) for k in range(len(lines) // 3)], "doc_id long, text string")
