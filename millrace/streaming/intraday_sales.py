@@ -1,21 +1,22 @@
 """Part sales of each day and month to date, kept current while orders and order lines both arrive as streams.
 
-Both streams meet in one state per order: its date, whether it counts, and the amounts of its lines. Whichever of order and
-line comes first waits there for the other, however long. When an order's share of its day changes (a new line, a cancelled
-order, another date), the old share is taken off and the new one added. These changes are summed per day and applied to
-the daily table, which is published anew after every batch; they are exact decimals, so any order of arrival, batch size or
-restart gives the totals of a batch computation.
-
-The state grows with the orders. On a cluster, keep it on disk: set `spark.sql.streaming.stateStore.providerClass` to
-`org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider`.
+Both streams meet in a state that holds the latest version of each order (its date, if it counts) and of each line that counts.
+Whichever of order and line comes first waits there for the other, however long. When orders or their lines change (a new
+line, a cancelled order, another date), their old shares of a day are taken off and the new ones added. These changes are summed
+per day and applied to the daily table, which is published anew after every batch; they are exact decimals, so any order of
+arrival, batch size or restart gives the totals of a batch computation.
+
+Orders are kept in a fixed number of groups, so that a batch costs one Python call per group and not one per order. The state
+grows with the orders, and a group that changes is stored anew. On a cluster, keep the state on disk: set
+`spark.sql.streaming.stateStore.providerClass` to `org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider`.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,7 +33,12 @@ REPORT = "intraday_sales"
 SUMS = ("orders", "lines", "revenue")
 ARRIVAL = ["arrived_at", "file", "row"]
 CHANGE = "order_date date, orders bigint, lines bigint, revenue decimal(28,4)"
-STATE = "order_date date, item_ids array<bigint>, totals array<decimal(18,4)>"
+GROUPS = 4096  # a stream's checkpoint is bound to this number
+VERSION = ["order_id", "is_line", "item_id"]
+HELD = [*VERSION, "value"]
+SHARES = "day int, orders bigint, lines bigint, units bigint"
+STATE = "held binary"
+UNITS = 10_000  # of the smallest amount in 1
 
 
 def _arrivals(stream: DataFrame) -> DataFrame:
@@ -42,43 +48,42 @@ def _arrivals(stream: DataFrame) -> DataFrame:
 
 
 def order_events(orders: DataFrame, lines: DataFrame, t: Tables) -> DataFrame:
-    """Orders and lines as one stream of events by order_id.
+    """Orders and lines as one stream of events, with the group of their order.
 
-    An order's event has its date if the order counts (dated, not cancelled, domestic), else none. A line's event has its
-    item_id, and its total (NULL as 0) if the line counts, else none.
+    The value of an order is its date as a day number, that of a line its total (NULL as 0) in units. `counts` tells whether
+    the order (dated, not cancelled, domestic) or the line counts.
     """
     foreign = foreign_customers(t).distinct().withColumn("foreign", F.lit(True))
     counts = (F.col("status") != DEFAULT_POLICY.cancelled) & F.col("foreign").isNull()
     headers = orders.join(foreign, "customer_id", "left").select(
-        "order_id", F.lit(False).alias("is_line"), F.when(counts, F.to_date("ordered_at")).alias("order_date"),
-        F.lit(0).cast("long").alias("item_id"), F.lit(None).cast("decimal(18,4)").alias("total"), *ARRIVAL)
+        "order_id", F.lit(False).alias("is_line"), F.lit(0).cast("long").alias("item_id"),
+        F.when(counts, F.unix_date(F.to_date("ordered_at"))).cast("long").alias("value"), *ARRIVAL)
     items = lines.filter("order_id is not null").select(
-        "order_id", F.lit(True).alias("is_line"), F.lit(None).cast("date").alias("order_date"), "item_id",
-        F.when(line_tests(), F.coalesce("total", F.lit(0).cast("decimal(18,4)"))).alias("total"), *ARRIVAL)
-    return headers.unionByName(items)
+        "order_id", F.lit(True).alias("is_line"), "item_id",
+        F.when(line_tests(), F.coalesce((F.col("total") * UNITS).cast("long"), F.lit(0))).alias("value"), *ARRIVAL)
+    return headers.unionByName(items).select(
+        F.pmod(F.xxhash64("order_id"), F.lit(GROUPS)).alias("orders"), *VERSION, F.col("value").isNotNull().alias("counts"),
+        F.coalesce("value", F.lit(0)).alias("value"), *ARRIVAL)
+
+
+def _shares(held: pd.DataFrame, sign: int) -> pd.DataFrame:
+    """What each line of a counting order adds to its day, or takes off; the order itself comes with its first line."""
+    days = held[~held.is_line].set_index("order_id").value
+    lines = held[held.is_line & held.order_id.isin(days.index)]
+    return pd.DataFrame({"day": lines.order_id.map(days).astype("int32"), "orders": sign * (~lines.order_id.duplicated()).astype("int64"),
+                         "lines": np.full(len(lines), sign), "units": sign * lines.value})
 
 
 def changed_shares(key: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply an order's events to its state; the changes of its day, or of both days if its date moves."""
-    day, ids, totals = state.get if state.exists else (None, [], [])
-    items = dict(zip(ids, totals, strict=True))
-
-    def share() -> tuple:
-        return (day, 1, len(items), sum(items.values(), Decimal(0))) if day and items else ()
-
-    before = share()
-    for event in pd.concat(list(events)).sort_values(ARRIVAL).itertuples():
-        if not event.is_line:
-            day = event.order_date
-        elif event.total is None:
-            items.pop(event.item_id, None)
-        else:
-            items[event.item_id] = event.total
-    state.update((day, list(items), list(items.values())))
-    after = share()
-    if before != after:
-        rows = [(before[0], *(-x for x in before[1:]))] if before else []
-        yield pd.DataFrame([*rows, *([after] if after else [])], columns=["order_date", *SUMS])
+    """Apply the events of a group of orders to its state; the old shares of the orders they touch, negative, and the new ones."""
+    stored = np.frombuffer(state.get[0] if state.exists else b"", "int64").reshape(-1, len(HELD))
+    held = pd.DataFrame(stored, columns=HELD).astype({"is_line": bool})
+    arrived = pd.concat(list(events)).sort_values(ARRIVAL)
+    touched = held.order_id.isin(arrived.order_id)
+    latest = pd.concat([held[touched].assign(counts=True), arrived[[*HELD, "counts"]]]).drop_duplicates(VERSION, keep="last")
+    latest = latest.loc[latest.counts, HELD]
+    state.update((pd.concat([held[~touched], latest]).to_numpy("int64").tobytes(),))
+    yield pd.concat([_shares(held[touched], -1), _shares(latest, 1)])
 
 
 def month_to_date(daily: DataFrame) -> DataFrame:
@@ -120,8 +125,10 @@ def refresh_intraday_sales(spark: SparkSession, t: Tables, order_folder: str, li
     shared_dir(spark)
     orders, lines = (_arrivals(read_table_stream(spark, table, folder, files_per_batch=files_per_batch))
                      for table, folder in (("sales_order", order_folder), ("sales_order_item", line_folder)))
-    changes = order_events(orders, lines, t).groupBy("order_id").applyInPandasWithState(
-        changed_shares, CHANGE, STATE, "append", GroupStateTimeout.NoTimeout)
+    shares = order_events(orders, lines, t).groupBy("orders").applyInPandasWithState(
+        changed_shares, SHARES, STATE, "append", GroupStateTimeout.NoTimeout)
+    changes = shares.select(F.date_from_unix_date("day").alias("order_date"), "orders", "lines",
+                            (F.col("units").cast("decimal(20,0)") / UNITS).cast("decimal(28,4)").alias("revenue"))
     query = (changes.writeStream.foreachBatch(DailyTable(spark, state_dir).apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -5,6 +5,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same, duck
 from millrace.sources.reports import read_report, report_runs
@@ -82,3 +83,13 @@ def test_a_repeated_batch_changes_nothing(spark, tmp_path):
     assert sorted(I.read_intraday_sales(spark, str(tmp_path)).collect()) == sorted(before)
     assert [r.orders_mtd for r in sorted(before)] == [1, 3, 4]
     assert len(report_runs(spark, str(tmp_path), I.REPORT, "daily")) == 2  # older versions are gone
+
+
+def test_python_calls_do_not_grow_with_the_orders(spark):
+    placed = [F.current_timestamp().alias("arrived_at"), F.lit("f").alias("file"), F.col("id").alias("row")]
+    orders = spark.range(20_000).select(F.col("id").alias("order_id"), F.lit(1).alias("customer_id"), F.lit("V").alias("status"),
+                                        F.current_timestamp().alias("ordered_at"), *placed)
+    lines = spark.createDataFrame([], SCHEMAS["sales_order_item"]).withColumn("id", F.lit(0)).select("*", *placed)
+    party = spark.createDataFrame([(1, "PR")], "party_id long, state string")
+    groups = I.order_events(orders, lines, Tables(spark, "", {"party": party})).groupBy("orders").count()
+    assert 1000 < groups.count() <= I.GROUPS
