@@ -74,29 +74,30 @@ def stale_raw_materials(p: ProductionTables, as_of: date, months: int = 6, top:
 
     A purchase counts when both the purchase order and its line have status E. Never-bought first, then oldest.
     """
-    orders = _in_production(p).select("production_id", "number", "drawing_no", "description")
+    orders = _in_production(p).select("production_id", "number", "drawing_no", "description").distinct()
     comps = (
         p.drawing.select("drawing_id", "drawing_no")
         .join(p.bom_line.filter((F.col("position") != ROOT_POSITION) & F.col("raw_material").isNotNull()),
               "drawing_id")
-        .select("drawing_no", "raw_material", F.col("description").alias("raw_description"))
+        .select("drawing_no", "raw_material", F.col("description").alias("raw_description")).distinct()
     )
-    need = orders.join(comps, "drawing_no").distinct()
     bought = (
         p.purchase_order_item.filter(F.col("status") == "E")
         .join(p.purchase_order.filter(F.col("status") == "E").select("purchase_id", "ordered_at"), "purchase_id")
         .groupBy(F.col("material").alias("raw_material")).agg(F.max("ordered_at").alias("last_purchase_at"))
     )
     limit = ts_lit(add_months(as_of, -months))
-    rows = need.join(bought, "raw_material", "left").filter(
+    # Materials are judged before they meet the orders: only the rows of the result are ever repeated per order.
+    stale = comps.join(bought, "raw_material", "left").filter(
         F.col("last_purchase_at").isNull() | (F.col("last_purchase_at") < limit)
-    ).select(
+    )
+    rows = orders.join(stale, "drawing_no").select(
         "production_id", "number", "drawing_no", "description", "raw_material", "raw_description", "last_purchase_at",
         days_from(as_of, F.col("last_purchase_at")).alias("days_without_purchase"),
     )
     order = [F.col("last_purchase_at").isNotNull().asc(), F.col("last_purchase_at").asc(),
              F.col("production_id").asc(), F.col("raw_material").asc()]
-    return ranked_top(rows, order, top if top > 0 else None)
+    return ranked_top(rows, order, top if top > 0 else None, checkpoint_input=False)
 
 
 def routing_priorities(stale: DataFrame) -> DataFrame:

@@ -44,3 +44,14 @@ def test_ranked_top_with_and_without_limit(spark):
     every = ranked_top(df, order, None)
     assert every.count() == 600
     assert every.agg(F.max("rank")).collect()[0][0] == 600
+
+
+def test_positions_without_sums_follow_the_whole_order(spark):
+    from millrace.operators.ordered import positions
+
+    rows = spark.range(5000).selectExpr("id", "if(id % 7 = 0, null, id % 50) as a")
+    order = [F.col("a").asc_nulls_last(), F.col("id").desc()]
+    for given in (rows, rows.limit(0)):
+        wanted = sorted(given.collect(), key=lambda r: (r.a is None, r.a or 0, -r.id))
+        found = positions(given, order, "rank", checkpoint_input=False).orderBy("rank").collect()
+        assert [(r["rank"], r.id, r.a) for r in found] == [(k, r.id, r.a) for k, r in enumerate(wanted, 1)]
