@@ -39,14 +39,14 @@ def daily_alerts(t: Tables, as_of: date, inactive_days: int = 180, waiting_days:
     ago and still has that status. Missing dates raise no alert.
     """
     week = as_of + timedelta(days=DAYS_AHEAD)
-    sales, value = sale_lines(t), dbl(F.coalesce(F.sum("total"), F.lit(0))).alias("value")
-    due = sales.filter(in_period("delivery_at", as_of, week)).groupBy("order_id", "customer_id", "delivery_at").agg(value)
+    value = dbl(F.coalesce(F.sum("total"), F.lit(0))).alias("value")
+    due = sale_lines(t, only=in_period("delivery_at", as_of, week)).groupBy("order_id", "customer_id", "delivery_at").agg(value)
     due = due.join(_invoiced_orders(t, due), "order_id", "left_anti")
     state = F.upper(F.trim("status"))
     quotes = t.quote.filter(in_period("valid_until", as_of, week) & (state.isNull() | ~state.isin(*CLOSED_QUOTES)))
-    quiet = sales.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+    quiet = sale_lines(t).filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.max("ordered_at").alias("latest"), value).filter(days_from(as_of, F.col("latest")) > inactive_days)
-    waiting = sales.filter((F.col("status") == "L") & (days_from(as_of, F.col("released_at")) > waiting_days))
+    waiting = sale_lines(t, only=(F.col("status") == "L") & (days_from(as_of, F.col("released_at")) > waiting_days))
 
     def alert(name: str, rows: DataFrame, subject: str, days: F.Column, amount: str = "value") -> DataFrame:
         return rows.select(F.lit(name).alias("alert"), F.col(subject).alias("subject_id"), "customer_id", days.alias("days"),

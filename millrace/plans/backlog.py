@@ -33,7 +33,7 @@ def _sellers(t: Tables) -> DataFrame:
 
 def backlog_lines(t: Tables, exclude: list[str] | None = None) -> DataFrame:
     """Valid lines (all dates) not cancelled or invoiced, with known customer and seller."""
-    lines = sale_lines(t).filter(~F.col("status").isin("C", "F"))
+    lines = sale_lines(t, only=~F.col("status").isin("C", "F"))
     lines = exclude_customers(lines, t, exclude)
     return lines.join(_party(t), "customer_id", "inner").join(_sellers(t), "seller_id", "inner")
 
@@ -58,7 +58,7 @@ def backlog(t: Tables, as_of: date, exclude: list[str] | None = None) -> DataFra
 
 def awaiting_invoice(t: Tables, as_of: date, top: int | None = None, exclude: list[str] | None = None) -> DataFrame:
     """Lines released for invoicing (status L) with days waiting and urgency, oldest release first."""
-    lines = sale_lines(t).filter(F.col("status") == "L")
+    lines = sale_lines(t, only=F.col("status") == "L")
     lines = exclude_customers(lines, t, exclude)
     lines = lines.join(_party(t), "customer_id", "inner").join(_sellers(t), "seller_id", "inner")
     waiting = days_from(as_of, F.col("released_at"))
@@ -109,7 +109,7 @@ def stock_availability(t: Tables, stock_type: str = "AL") -> DataFrame:
 
     Stock is reduced to one row per material before the join, so a line never fans out over stock rows.
     """
-    lines = sale_lines(t).filter(F.col("status") == "V")
+    lines = sale_lines(t, only=F.col("status") == "V")
     lines = lines.join(_party(t), "customer_id", "inner").join(_sellers(t), "seller_id", "inner")
     stock = stock_on_hand(t, stock_type).withColumnRenamed("qty", "warehouse_qty")
     joined = lines.join(stock, "material", "left")

@@ -236,9 +236,8 @@ def order_status_ticket(t: Tables, start: date) -> DataFrame:
 
 def undelivered_lines(t: Tables, as_of: date) -> DataFrame:
     """Part-sale lines of open orders still to deliver, with balance and days late against the order delivery."""
-    lines = sale_lines(t, None, None, KEEP_TYPE_23).filter(
-        (~F.col("order_status").isin("C", "F")) & (F.col("qty") > F.col("qty_invoiced"))
-    )
+    lines = sale_lines(t, None, None, KEEP_TYPE_23,
+                       (~F.col("order_status").isin("C", "F")) & (F.col("qty") > F.col("qty_invoiced")))
     balance = (F.col("qty") - F.col("qty_invoiced")).cast(DEC)
     return (
         lines.join(_customers(t), "customer_id", "left")

@@ -28,7 +28,7 @@ def stock_allocation(t: Tables, stock_type: str = "AL") -> DataFrame:
     most of the lines is split over many tasks.
     """
     zero = F.lit(0).cast(QTY)
-    lines = sale_lines(t).filter(F.col("status") == "V").join(
+    lines = sale_lines(t, only=F.col("status") == "V").join(
         t.party.select(F.col("party_id").alias("customer_id")), "customer_id", "left_semi").join(
         t.seller.select("seller_id"), "seller_id", "left_semi").select(
         "item_id", "order_id", "customer_id", "material", "due_at", F.greatest(F.coalesce("qty", zero), zero).alias("needed_qty"))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from millrace.functions.text import normalize_text, quote_reference, region_states
 from millrace.operators.abc import abc_classify
 from millrace.operators.forecast import seasonal_trend_fit
-from millrace.plans import backlog, commercial, commissions, fiscal, inventory, margins, receivables, salaries, trends
+from millrace.operators.population import sale_lines, with_stored_sales
+from millrace.plans import alerts, backlog, commercial, commissions, fiscal, inventory, margins, receivables, salaries, trends
 from millrace.sources.schemas import SCHEMAS
 from millrace.sources.tables import Tables
 
@@ -69,6 +70,22 @@ def test_valid_sales_keeps_only_the_clean_line(spark):
     assert got == [9]
 
 
+def test_sale_lines_of_one_status_come_once(spark):
+    lines = [line(1), line(2, status="L"), line(3, status="L"), line(3, status="L"), line(4, status=None)]
+    t = tables(spark, sales_order_item=lines, sales_order=[order(1)])
+    for source in (t, with_stored_sales(t)):
+        assert sorted(r["item_id"] for r in sale_lines(source, only=F.col("status") == "L").collect()) == [2, 3]
+
+
+def test_alerts_read_only_due_orders_and_released_lines(spark, tmp_path, capsys):
+    for name in ("sales_order", "sales_order_item", "party", "quote", "invoice", "invoice_item"):
+        frame(spark, name, []).write.parquet(str(tmp_path / f"{name}.parquet"))
+    alerts.daily_alerts(Tables(spark, str(tmp_path)), AS_OF).explain("formatted")
+    pushed = [x for x in capsys.readouterr().out.splitlines() if x.startswith("PushedFilters")]
+    assert any("EqualTo(status,L)" in x for x in pushed)
+    assert any("GreaterThanOrEqual(delivery_at," in x for x in pushed)
+
+
 def test_abc_classes(spark):
     for values, expected in (([80, 15, 5], ["A", "B", "C"]), ([90, 10], ["B", "C"])):
         df = spark.createDataFrame([(i, Decimal(v)) for i, v in enumerate(values)], "k int, v decimal(18,4)")
