commercial_dashboard_refresh reads its stored datasets back instead of recomputing them

Symptom: The refresh scanned all sales lines for nearly every dataset of both scenarios and built the backlog, the month's quotes and the territory growth anew for each summary of them.
Evidence: Over 0.09 GB of tables the event log showed 24.3 million rows read, 136 MB shuffled and 152 CPU seconds; the invoicing figures alone read 4.3 million rows.
Fix: Summaries start from the dataset as written; the sales of the last two years, the lines not yet invoiced and the day's invoices are stored once and shared by both scenarios.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1473 -> 1213 s, shuffle 1.13 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 2.83 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 413 -> 413 MB; at 6 GB of input CPU 3442 -> 2982 s, shuffle 8.46 -> 6.29 GB, spill 0.00 -> 0.00 GB, read 26.53 -> 16.97 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 312 -> 312 MB; with hot keys, at 1 GB of input CPU 1318 -> 1187 s, shuffle 1.15 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 2.73 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 808 -> 808 MB.

@@ -120,9 +120,14 @@ def stock_availability(t: Tables, stock_type: str = "AL") -> DataFrame:
     )
 
 
-def backlog_summary(t: Tables, as_of: date, exclude: list[str] | None = None) -> DataFrame:
+def _backlog(t: Tables, as_of: date, exclude: list[str] | None, lines: DataFrame | None) -> DataFrame:
+    """The backlog a caller has already built, or a new one."""
+    return backlog(t, as_of, exclude) if lines is None else lines
+
+
+def backlog_summary(t: Tables, as_of: date, exclude: list[str] | None = None, lines: DataFrame | None = None) -> DataFrame:
     """Headline backlog figures in one aggregation: totals, per light, awaiting invoice, waiting ten days or more."""
-    b = backlog(t, as_of, exclude)
+    b = _backlog(t, as_of, exclude, lines)
 
     def light(name: str) -> F.Column:
         return F.col("light") == name
@@ -164,9 +169,10 @@ ACTIONS = {
 }
 
 
-def action_queue(t: Tables, as_of: date, top: int = 20, exclude: list[str] | None = None) -> DataFrame:
+def action_queue(t: Tables, as_of: date, top: int = 20, exclude: list[str] | None = None, lines: DataFrame | None = None
+                 ) -> DataFrame:
     """Backlog lines needing action, by priority then balance; first matching rule wins."""
-    b = backlog(t, as_of, exclude).filter(
+    b = _backlog(t, as_of, exclude, lines).filter(
         (F.col("line_status") == "L") | F.col("light").isin("late", "urgent")
     )
     is_l = F.col("line_status") == "L"

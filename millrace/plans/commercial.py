@@ -224,9 +224,13 @@ def territory_growth_yoy(t: Tables, as_of: date, s: CommercialSettings) -> DataF
     )
 
 
-def top_movers(t: Tables, as_of: date, s: CommercialSettings) -> DataFrame:
-    """The representative with the largest rise ('up') and the one with the largest fall ('down')."""
-    g = territory_growth_yoy(t, as_of, s).select("representative", "diff", "growth_pct")
+def top_movers(t: Tables, as_of: date, s: CommercialSettings, growth: DataFrame | None = None) -> DataFrame:
+    """The representative with the largest rise ('up') and the one with the largest fall ('down').
+
+    `growth` is the territory growth when the caller has already built it.
+    """
+    growth = territory_growth_yoy(t, as_of, s) if growth is None else growth
+    g = growth.select("representative", "diff", "growth_pct")
     up = ranked_top(g, [F.col("diff").desc(), F.col("representative").asc()], 1).withColumn("movement", F.lit("up"))
     down = ranked_top(g, [F.col("diff").asc(), F.col("representative").asc()], 1).withColumn(
         "movement", F.lit("down")
@@ -287,13 +291,18 @@ def month_quotes(t: Tables, as_of: date, s: CommercialSettings) -> DataFrame:
     )
 
 
+def _month_quotes(t: Tables, as_of: date, s: CommercialSettings, quotes: DataFrame | None) -> DataFrame:
+    """The month's quotes a caller has already built, or new ones."""
+    return month_quotes(t, as_of, s) if quotes is None else quotes
+
+
 def _rate(num: F.Column, den: F.Column) -> F.Column:
     return F.when(den != 0, num.cast("double") / den.cast("double") * F.lit(100.0)).otherwise(F.lit(0.0))
 
 
-def quote_funnel(t: Tables, as_of: date, s: CommercialSettings) -> DataFrame:
+def quote_funnel(t: Tables, as_of: date, s: CommercialSettings, quotes: DataFrame | None = None) -> DataFrame:
     """Created, open, won and lost quotes of the reference month with win rates by count and by quoted value."""
-    mq = month_quotes(t, as_of, s)
+    mq = _month_quotes(t, as_of, s, quotes)
     agg = mq.agg(
         F.count(F.lit(1)).alias("created"),
         F.count_if(F.col("class") == "open").alias("open"),
@@ -312,9 +321,10 @@ def quote_funnel(t: Tables, as_of: date, s: CommercialSettings) -> DataFrame:
     )
 
 
-def quote_conversion_by_state(t: Tables, as_of: date, s: CommercialSettings, top: int = 12) -> DataFrame:
+def quote_conversion_by_state(t: Tables, as_of: date, s: CommercialSettings, top: int = 12, quotes: DataFrame | None = None
+                              ) -> DataFrame:
     """Quote outcomes and win rates per normalised customer state ('-' when blank), largest states first."""
-    mq = month_quotes(t, as_of, s)
+    mq = _month_quotes(t, as_of, s, quotes)
     st = normalize_text(F.col("state"))
     agg = mq.groupBy(F.when(st == "", "-").otherwise(st).alias("state")).agg(
         F.count(F.lit(1)).alias("created"),
@@ -333,10 +343,14 @@ def quote_conversion_by_state(t: Tables, as_of: date, s: CommercialSettings, top
                          "decided_win_rate_pct")
 
 
-def open_quote_queue(t: Tables, as_of: date, s: CommercialSettings, top: int = 15) -> DataFrame:
-    """Open quotes of the reference month, oldest first then largest; all of the month's quotes if none is open."""
+def open_quote_queue(t: Tables, as_of: date, s: CommercialSettings, top: int = 15, quotes: DataFrame | None = None
+                     ) -> DataFrame:
+    """Open quotes of the reference month, oldest first then largest; all of the month's quotes if none is open.
+
+    `quotes` are the month's quotes when the caller has already stored them.
+    """
     # Computed once into the checkpoint folder: the "any open" test and the queue both read it.
-    mq = materialize(month_quotes(t, as_of, s))
+    mq = materialize(month_quotes(t, as_of, s)) if quotes is None else quotes
     any_open = mq.agg(F.count_if(F.col("class") == "open") > 0).scalar()
     candidates = mq.filter((F.col("class") == "open") | ~any_open)
     ranked = ranked_top(

@@ -2,12 +2,14 @@
 
 Scenario 'all' uses every customer; 'without_contract' drops customers matched by the contract-customer name patterns.
 The refresh writes the sales population once, with a flag for contract customers, and every dataset of both scenarios starts
-from that copy. Each scenario's datasets are published together under the as_of run stamp; the newest run is the latest copy
-that readers get. The checks run on what was written.
+from that copy or from the part of it that it needs. A dataset that summarises another reads it back as written. Each
+scenario's datasets are published together under the as_of run stamp; the newest run is the latest copy that readers get.
+The checks run on what was written.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
 
@@ -24,6 +26,7 @@ from millrace.operators.population import (
     exclude_customers,
     excluded_customers,
     sale_lines,
+    with_stored_sales,
 )
 from millrace.plans import backlog as B
 from millrace.plans import commercial as C
@@ -88,33 +91,43 @@ def _checks_base(t: Tables, as_of: date, s: C.CommercialSettings) -> DataFrame:
     return t.spark.range(1).select(l_lines.alias("l_lines"), won.alias("won_recount"))
 
 
-def dashboard_datasets(t: Tables, as_of: date, s: C.CommercialSettings, names: tuple[str, ...] | None = None
+def dashboard_datasets(t: Tables, as_of: date, s: C.CommercialSettings, store: Callable[[str, DataFrame], DataFrame],
+                       names: tuple[str, ...] | None = None, recent: Tables | None = None, unbilled: Tables | None = None
                        ) -> dict[str, DataFrame]:
-    """The datasets of the dashboard for one scenario (its exclusion is `s.exclude`): all, or those in `names`."""
+    """The datasets of the dashboard for one scenario (its exclusion is `s.exclude`): all, or those in `names`.
+
+    Each is stored by `store`, which returns the stored copy; datasets that summarise an earlier one start from its copy.
+    `recent` and `unbilled` are the tables with only the sales of `recent_period`, and only the lines not yet invoiced.
+    """
     ex = s.exclude
     ref = previous_month(as_of)
+    recent, unbilled = recent or t, unbilled or t
+    done: dict[str, DataFrame] = {}
     builders = {
-        "closed_month_sales": lambda: C.closed_month_sales(t, as_of, ex),
-        "month_to_date": lambda: C.month_to_date(t, as_of, s.targets, ex),
-        "month_growth_yoy": lambda: C.month_growth_yoy(t, as_of, ex),
-        "sales_vs_target": lambda: C.sales_vs_target(t, as_of, s.targets, ex),
-        "backlog": lambda: B.backlog(t, as_of, ex),
-        "backlog_summary": lambda: B.backlog_summary(t, as_of, ex),
-        "action_queue": lambda: B.action_queue(t, as_of, 20, ex),
-        "awaiting_invoice": lambda: B.awaiting_invoice(t, as_of, 10, ex),
+        "closed_month_sales": lambda: C.closed_month_sales(recent, as_of, ex),
+        "month_to_date": lambda: C.month_to_date(recent, as_of, s.targets, ex),
+        "month_growth_yoy": lambda: C.month_growth_yoy(recent, as_of, ex),
+        "sales_vs_target": lambda: C.sales_vs_target(recent, as_of, s.targets, ex),
+        "backlog": lambda: B.backlog(unbilled, as_of, ex),
+        "backlog_summary": lambda: B.backlog_summary(unbilled, as_of, ex, done.get("backlog")),
+        "action_queue": lambda: B.action_queue(unbilled, as_of, 20, ex, done.get("backlog")),
+        "awaiting_invoice": lambda: B.awaiting_invoice(unbilled, as_of, 10, ex),
         "invoicing_sla": lambda: B.invoicing_sla(t, as_of, ex),
-        "abc_customers": lambda: abc_customers_by_name(t, ref.year, ex),
-        "margin_alerts": lambda: M.margin_alerts(t, ref, month_end(ref), 20, 20, ex),
-        "territory_ranking": lambda: C.territory_ranking(t, as_of, s),
-        "territory_growth_yoy": lambda: C.territory_growth_yoy(t, as_of, s),
-        "top_movers": lambda: C.top_movers(t, as_of, s),
+        "abc_customers": lambda: abc_customers_by_name(recent, ref.year, ex),
+        "margin_alerts": lambda: M.margin_alerts(recent, ref, month_end(ref), 20, 20, ex),
+        "territory_ranking": lambda: C.territory_ranking(recent, as_of, s),
+        "territory_growth_yoy": lambda: C.territory_growth_yoy(recent, as_of, s),
+        "top_movers": lambda: C.top_movers(recent, as_of, s, done.get("territory_growth_yoy")),
         "month_quotes": lambda: C.month_quotes(t, as_of, s),
-        "quote_funnel": lambda: C.quote_funnel(t, as_of, s),
-        "quote_conversion_by_state": lambda: C.quote_conversion_by_state(t, as_of, s),
-        "open_quote_queue": lambda: C.open_quote_queue(t, as_of, s),
-        "checks_base": lambda: _checks_base(t, as_of, s),
+        "quote_funnel": lambda: C.quote_funnel(t, as_of, s, done.get("month_quotes")),
+        "quote_conversion_by_state": lambda: C.quote_conversion_by_state(t, as_of, s, quotes=done.get("month_quotes")),
+        "open_quote_queue": lambda: C.open_quote_queue(t, as_of, s, quotes=done.get("month_quotes")),
+        "checks_base": lambda: _checks_base(unbilled, as_of, s),
     }
-    return {name: build() for name, build in builders.items() if names is None or name in names}
+    for name, build in builders.items():
+        if names is None or name in names:
+            done[name] = store(name, build())
+    return done
 
 
 def headline(scenario: str, d: dict[str, DataFrame]) -> DataFrame:
@@ -186,12 +199,9 @@ def validate(scenario: str, d: dict[str, DataFrame]) -> DataFrame:
     ])))
 
 
-def scenario_tables(t: Tables, contract_patterns: list[str]) -> dict[str, Tables]:
-    """The tables as each scenario sees them.
-
-    The sales population is computed once, each line flagged by whether its customer has a contract, and written to the
-    shared folder. The scenario without contract customers leaves their lines and quotes out.
-    """
+def flagged_sales(t: Tables, contract_patterns: list[str]) -> Tables:
+    """The tables with the sales population computed once, each line flagged by whether its customer has a contract, and
+    written to the shared folder."""
     lines = sale_lines(t, policy=KEEP_TYPE_23)
     contract = excluded_customers(t, contract_patterns)
     if contract is None:
@@ -201,12 +211,30 @@ def scenario_tables(t: Tables, contract_patterns: list[str]) -> dict[str, Tables
         lines = lines.join(flagged, "customer_id", "left").fillna(False, ["has_contract"])
     path = scratch_path(t.spark, "dashboard-sales")
     lines.write.parquet(path)
-    stored = t.spark.read.parquet(path)
-    return {
-        "all": t.with_tables(**{STORED_SALES: stored}),
-        "without_contract": t.with_tables(**{STORED_SALES: stored.filter(~F.col("has_contract"))},
-                                          quote=exclude_customers(t.quote, t, contract_patterns)),
-    }
+    return t.with_tables(**{STORED_SALES: t.spark.read.parquet(path)})
+
+
+def scenario_tables(sales: Tables, contract_patterns: list[str]) -> dict[str, Tables]:
+    """The tables of `flagged_sales` as each scenario sees them: the one without contract customers leaves their lines and
+    quotes out."""
+    lines = sales.stored(STORED_SALES).filter(~F.col("has_contract"))
+    quotes = exclude_customers(sales.quote, sales, contract_patterns)
+    return {"all": sales, "without_contract": sales.with_tables(**{STORED_SALES: lines}, quote=quotes)}
+
+
+def recent_period(as_of: date) -> tuple[date, date]:
+    """The dates that the dashboard's sales figures look at: the reference year, the year before, and the month of as_of."""
+    year = previous_month(as_of).year
+    return date(year - 1, 1, 1), max(date(year, 12, 31), as_of)
+
+
+def with_invoices_of(t: Tables, day: date) -> Tables:
+    """The tables with only one day's invoices and their lines, written to the shared folder."""
+    path = scratch_path(t.spark, "invoices-of-the-day")
+    t.invoice.filter(in_period("issued_at", day, day)).write.parquet(f"{path}/invoice")
+    invoices = t.spark.read.parquet(f"{path}/invoice")
+    t.invoice_item.join(invoices, "invoice_id", "left_semi").write.parquet(f"{path}/invoice_item")
+    return t.with_tables(invoice=invoices, invoice_item=t.spark.read.parquet(f"{path}/invoice_item"))
 
 
 class DashboardCheckFailed(RuntimeError):
@@ -244,10 +272,9 @@ def dashboard_validation(t: Tables, as_of: date, s: C.CommercialSettings, contra
     needed = ("backlog_summary", "invoicing_sla", "month_to_date", "quote_funnel", "checks_base")
     every = replace(s, exclude=[])
     checks = []
-    for scenario, tables in scenario_tables(t, contract_patterns).items():
-        d = dashboard_datasets(tables, as_of, every, needed)
+    for scenario, tables in scenario_tables(flagged_sales(t, contract_patterns), contract_patterns).items():
         # Each figure the checks read is computed once (one-row results, checkpointed), not once per check.
-        checks.append(validate(scenario, {name: materialize(d[name]) for name in needed}))
+        checks.append(validate(scenario, dashboard_datasets(tables, as_of, every, lambda _, df: materialize(df), needed)))
     return _report_checks(checks[0].unionByName(checks[1]), out_root, "dashboard_validation", run_stamp(as_of), fail_on_check)
 
 
@@ -261,10 +288,12 @@ def commercial_dashboard_refresh(t: Tables, as_of: date, s: C.CommercialSettings
     stamp = run_stamp(as_of)
     every = replace(s, exclude=[])
     runs = {}
-    for scenario, tables in scenario_tables(t, contract_patterns).items():
+    sales = flagged_sales(with_invoices_of(t, as_of), contract_patterns)
+    recent = scenario_tables(with_stored_sales(sales, *recent_period(as_of)), contract_patterns)
+    unbilled = scenario_tables(with_stored_sales(sales, only=~F.col("status").isin("C", "F")), contract_patterns)
+    for scenario, tables in scenario_tables(sales, contract_patterns).items():
         runs[scenario] = ReportRun(t.spark, out_root, f"dashboard/{scenario}", stamp)
-        for name, dataset in dashboard_datasets(tables, as_of, every).items():
-            runs[scenario].write(name, dataset)
+        dashboard_datasets(tables, as_of, every, runs[scenario].write, recent=recent[scenario], unbilled=unbilled[scenario])
     for run in runs.values():
         run.publish()
     checks = [validate(scenario, run.written) for scenario, run in runs.items()]

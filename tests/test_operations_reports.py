@@ -1,6 +1,7 @@
 """Receipts, billing, deliveries, stock and income: reference SQL on the test tables, and small examples worked out by hand."""
 
 import os
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -8,7 +9,7 @@ import pytest
 
 from compare import assert_same, duck
 from millrace.__main__ import main
-from millrace.plans import alerts, cash, deliveries, income, opportunities, stock_use
+from millrace.plans import alerts, cash, commercial, dashboard, deliveries, income, opportunities, stock_use
 from millrace.sources.reports import read_report, report_runs
 from millrace.sources.schemas import SCHEMAS
 from millrace.sources.tables import Tables
@@ -156,3 +157,48 @@ def test_a_failed_dashboard_check_is_a_row_and_a_failing_exit_status(made_up, tm
         main(["dashboard_checks", "--tables", str(tmp_path), "--out", str(tmp_path / "out"), "--as-of", "2026-03-10", "--master", "local[*]",
               "--settings", str(tmp_path / "settings")])
     assert capsys.readouterr().out.count("FAIL") == 2
+
+
+def test_dashboard_copies_hold_every_line_its_datasets_need(spark, made_up, tmp_path):
+    # Made up: a customer without an id, one with a contract, missing amounts and dates, a line stored twice, orders just inside
+    # and outside the dates that the sales figures look at, and lines invoiced on the day, earlier and never.
+    days = [datetime(2023, 12, 31, 23), datetime(2024, 1, 1), datetime(2024, 12, 5), datetime(2025, 12, 31, 23), datetime(2026, 1, 9, 8), None]
+    orders = [{**ORDER, "order_id": k, "ordered_at": day, "customer_id": customer}
+              for k, (day, customer) in enumerate(((day, customer) for day in days for customer in (1, 2, None)), 1)]
+    lines = [{**PART, "item_id": 10 * o["order_id"] + k, "order_id": o["order_id"], "status": status, "total": total, "qty": "2", "unit_price": total,
+              "unit_cost": "9", "qty_invoiced": "1", "released_at": day, "invoice_item_id": billed, "sale_type_id": kind}
+             for o in orders for k, (status, total, day, billed, kind) in enumerate([
+                 ("L", "10", datetime(2026, 1, 9), None, 1), ("F", "20", None, 1, 1), ("F", None, None, 2, 1), ("V", "5", None, 1, 23), ("A", None, None, None, 1)])]
+    quotes = [{"quote_id": k, "created_at": datetime(2025, 12, k), "branch": 1, "customer_id": customer, "status": status, "quoted": quoted}
+              for k, (customer, status, quoted) in enumerate([(1, "E", "7"), (2, "P", None), (None, None, "3")], 1)]
+    t = made_up(sales_order=orders, sales_order_item=[*lines, lines[0]], quote=quotes, seller=PEOPLE["seller"],
+                party=[{"party_id": 1, "name": "ONE", "state": "PR"}, {"party_id": 2, "name": "HIDRO TWO", "state": None}],
+                invoice=[{"invoice_id": 1, "issued_at": datetime(2026, 1, 9, 7)}, {"invoice_id": 2, "issued_at": datetime(2026, 1, 8), "status": "V"}],
+                invoice_item=[{"invoice_item_id": 1, "invoice_id": 1}, {"invoice_item_id": 2, "invoice_id": 2}])
+    for name in SCHEMAS:
+        t.get(name).coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    t, day, out = Tables(spark, str(tmp_path)), date(2026, 1, 9), str(tmp_path / "out")
+    settings, _ = commercial.load_settings(spark, str(tmp_path))
+    dashboard.commercial_dashboard_refresh(t, day, settings, ["hidro"], out)
+    for scenario, patterns in (("all", []), ("without_contract", ["hidro"])):
+        plain = dashboard.dashboard_datasets(t, day, replace(settings, exclude=patterns), lambda _, df: df)
+        for name, df in plain.items():
+            written = read_report(spark, out, f"dashboard/{scenario}", name)
+            assert sorted(map(str, written.collect())) == sorted(map(str, df.collect())), (scenario, name)
+
+
+def test_dashboard_summaries_start_from_stored_datasets(spark, tmp_path):
+    t, read = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")), {}
+
+    def store(name, df):
+        read[name] = df.inputFiles()
+        df.write.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    summaries = {"backlog": ("backlog_summary", "action_queue"), "territory_growth_yoy": ("top_movers",),
+                 "month_quotes": ("quote_funnel", "quote_conversion_by_state", "open_quote_queue")}
+    settings, _ = commercial.load_settings(spark, str(tmp_path))
+    dashboard.dashboard_datasets(t, date(2026, 10, 15), settings, store, (*summaries, *sum(summaries.values(), ())))
+    for source, names in summaries.items():
+        for name in names:
+            assert read[name] and all(f"/{source}/" in path for path in read[name]), name
