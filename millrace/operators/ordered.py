salary_report shuffles its events once to find each previous salary

Symptom: The report shuffled every salary event twice to find the salary before it, and read the first of these shuffles four times; ranking the recent events did the same.
Evidence: For 150,000 events it wrote 20 MB and read 39 MB of shuffle data.
Fix: Events are grouped by contract in one shuffle, and spread over ranges only if one contract has very many of them. Rows in ranges are stored at once instead of being read again for each use, and the ranking leaves out the changes, which follow from the two salaries.
Effect: at 1 GB of input CPU 799 -> 705 s, shuffle 1.62 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 398 -> 398 MB; at 6 GB of input CPU 2304 -> 2061 s, shuffle 12.84 -> 8.10 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.48 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 1 GB of input CPU 812 -> 799 s, shuffle 1.56 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 398 -> 398 MB.

@@ -26,9 +26,11 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 
 
 def _pin(df: DataFrame) -> DataFrame:
-    """One RDD for every branch that reads `df`, checkpointed lazily to the shared folder."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=False)
+    """One copy for every branch that reads `df`, written to the shared folder at once.
+
+    A lazy checkpoint would read the shuffled rows again for each branch and once more to write them.
+    """
+    return materialize(df)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -119,6 +121,17 @@ def positions(df: DataFrame, order_by: list[Column], position: str, checkpoint_i
         *df.columns, (F.col("_before") + F.col("_place")).cast("int").alias(position))
 
 
+def _has_large_key(df: DataFrame, keys: list[str], partitions: int) -> bool:
+    """Whether one key holds more rows than half an evenly filled partition.
+
+    Keys are counted by their hash in a frequent-items sketch, so only one small row per task is shuffled. The sketch names no
+    key when none stands out.
+    """
+    found = df.select(F.xxhash64(*keys).alias("_key")).agg(
+        F.count(F.lit(1)).alias("rows"), F.expr("get(approx_top_k(_key, 1), 0).count").alias("largest")).first()
+    return 2 * partitions * (found.largest or 0) > found.rows
+
+
 def previous_within(
     df: DataFrame,
     keys: list[str],
@@ -129,16 +142,19 @@ def previous_within(
 ) -> DataFrame:
     """Add `out`: the `value` of the preceding row of the same key in `order_by` order (NULL for the first row).
 
-    A window partitioned by the key would put a hot key (say, a third of all rows) into one task. Instead rows are
-    range-partitioned on (keys, order): a hot key spreads over several ranges. Inside a range the previous row is a
-    plain lag; the first row of a key in a range takes the last row of the nearest earlier non-empty range when that
-    row has the same key. Those per-range last rows are one row per partition, a bounded table that is broadcast.
+    A window partitioned by the key shuffles the rows once, but would put a hot key (say, a third of all rows) into one
+    task. If there is such a key, rows are range-partitioned on (keys, order) instead: a hot key spreads over several
+    ranges. Inside a range the previous row is a plain lag; the first row of a key in a range takes the last row of the
+    nearest earlier non-empty range when that row has the same key. Those per-range last rows are one row per partition,
+    a bounded table that is broadcast.
     `order_cols` sort ascending with NULL first and must make the order within a key total.
     """
     n = _partitions(df, partitions)
     key_cols = [F.col(k) for k in keys]
     order_by = [F.col(c).asc_nulls_first() for c in order_cols]
     source = materialize(df)
+    if not _has_large_key(source, keys, n):
+        return source.withColumn(out, F.lag(value).over(Window.partitionBy(*keys).orderBy(*order_by)))
     ranged = _pin(source.repartitionByRange(n, *[k.asc_nulls_first() for k in key_cols], *order_by).withColumn(
         "_range", F.spark_partition_id()
     ))

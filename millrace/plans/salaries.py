@@ -37,6 +37,14 @@ def active_workforce(hr: HrTables) -> DataFrame:
     )
 
 
+def _change() -> F.Column:
+    return F.col("salary") - F.col("previous_salary")
+
+
+def _change_pct() -> F.Column:
+    return F.when(F.col("previous_salary") != 0, _change() / F.col("previous_salary") * F.lit(100.0))
+
+
 def salary_history(hr: HrTables) -> DataFrame:
     """Every salary event with the contract's previous salary, the change and the change in percent.
 
@@ -49,16 +57,12 @@ def salary_history(hr: HrTables) -> DataFrame:
     with_prev = previous_within(ev, ["contract_id"], ["event_at", "event_id"], "salary", "previous_salary")
     c = hr.contract.select("contract_id", "department", "sector")
     e = hr.employee.select("employee_id", "name")
-    change = F.col("salary") - F.col("previous_salary")
     return (
         with_prev.join(c, "contract_id", "left")
         .join(e, "employee_id", "left")
         .select(
             "event_id", "contract_id", "employee_id", "name", "department", "sector", "event_at", "status", "reason",
-            "salary", "previous_salary", change.alias("change"),
-            F.when(F.col("previous_salary") != 0, change / F.col("previous_salary") * F.lit(100.0)).alias(
-                "change_pct"
-            ),
+            "salary", "previous_salary", _change().alias("change"), _change_pct().alias("change_pct"),
         )
     )
 
@@ -100,16 +104,18 @@ def payroll_summary(hr: HrTables, as_of: date, months: int = 12, history: DataFr
 
 def recent_adjustments(hr: HrTables, as_of: date, months: int = 12, history: DataFrame | None = None) -> DataFrame:
     """Events of the last months, newest first; `top_raise` marks the first 100 raises in that order."""
+    # The changes follow from the two salaries, so they are left out while the events are put in order.
     recent = _recent(_history(hr, history), as_of, months).select(
-        "event_id", "contract_id", "event_at", "salary", "previous_salary", "change", "change_pct"
+        "event_id", "contract_id", "event_at", "salary", "previous_salary"
     )
-    order = [F.col("event_at").desc(), F.col("change").desc_nulls_last(), F.col("event_id").asc()]
+    order = [F.col("event_at").desc(), _change().desc_nulls_last(), F.col("event_id").asc()]
     ranked = global_running(
-        recent, order, sums={"_raises": F.when(F.col("change") > 0, F.lit(1)).otherwise(F.lit(0))}, position="rank"
+        recent, order, sums={"_raises": F.when(_change() > 0, F.lit(1)).otherwise(F.lit(0))}, position="rank"
     )
-    top = (F.col("change") > 0) & (F.col("_raises") <= RAISE_LIST_SIZE)
+    top = (_change() > 0) & (F.col("_raises") <= RAISE_LIST_SIZE)
     return ranked.select(
-        "rank", "event_id", "contract_id", "event_at", "salary", "previous_salary", "change", "change_pct",
+        "rank", "event_id", "contract_id", "event_at", "salary", "previous_salary",
+        _change().alias("change"), _change_pct().alias("change_pct"),
         F.coalesce(top, F.lit(False)).alias("top_raise"),
     )
 

@@ -25,6 +25,19 @@ def test_previous_within_equals_window_lag(spark):
     assert _rows(got, cols) == _rows(want, cols)
 
 
+def test_previous_within_shuffles_once_when_no_key_is_large(spark):
+    # Small keys only, one of them NULL, with NULL order values and NULL amounts.
+    df = spark.range(3000).selectExpr("if(id % 300 = 7, null, id % 300) as k", "if(id % 11 = 0, null, id * 37 % 50) as day", "id",
+                                      "if(id % 13 = 0, null, id % 17) as v")
+    got = previous_within(df, ["k"], ["day", "id"], "v", "prev", partitions=7)
+    want = df.withColumn("prev", F.lag("v").over(Window.partitionBy("k").orderBy(F.col("day").asc_nulls_first(), "id")))
+    cols = ["k", "day", "id", "v", "prev"]
+    assert _rows(got, cols) == _rows(want, cols)
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    none = previous_within(df.limit(0), ["k"], ["day", "id"], "v", "prev")
+    assert none.columns == cols and none.count() == 0
+
+
 def test_global_running_equals_single_window(spark):
     df = _data(spark)
     order = [F.col("v").desc(), F.col("id").asc()]
