sales_kpi_stream_refresh keeps only the line columns its totals need

Symptom: Every batch shuffled whole order lines four times, with their descriptions, prices and dates, and stored them twice.
Evidence: For 0.04 GB of tables it wrote and read 369 MB of shuffle data; all but 19 MB of it were whole lines.
Fix: The stream is cut down to the seven columns behind the totals as it is read. State folders that hold whole lines can still be continued.
Effect: at 1 GB of input CPU 815 -> 392 s, shuffle 3.80 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.43 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 270 -> 287 MB; at 6 GB of input CPU 2435 -> 1200 s, shuffle 23.77 -> 8.27 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 2.62 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 575 -> 442 s, shuffle 3.80 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.43 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 504 -> 321 MB.

@@ -29,6 +29,8 @@ from millrace.sources.tables import Tables, table_path
 
 REPORT = "daily_sales"
 TOTALS = ("order_date", "lines", "orders", "revenue")
+# What the totals need of an order line; nothing else is shuffled or stored.
+LINE_COLUMNS = ("item_id", "order_id", "status", "sale_type_id", "material", "split_flag", "total")
 
 
 def read_table_stream(spark: SparkSession, table: str, folder: str, glob: str = "*.parquet", files_per_batch: int | None = None
@@ -72,16 +74,15 @@ def _newest(lines: DataFrame, arrival: str) -> DataFrame:
 def apply_batch(batch: DataFrame, t: Tables, state_dir: str, batch_id: int) -> None:
     """Merge one micro-batch of order lines into the stored ones and publish the daily table with the dates it touches."""
     spark = batch.sparkSession
-    columns = SCHEMAS["sales_order_item"].fieldNames()
     run = ReportRun(spark, state_dir, REPORT, batch_stamp(batch_id))
     before = last_run_before(spark, state_dir, REPORT, "daily", batch_id)
-    arriving = batch.select(*columns, F.monotonically_increasing_id().alias("_arrival"))
+    arriving = batch.select(*LINE_COLUMNS, F.monotonically_increasing_id().alias("_arrival"))
     if before:
         # Every batch carries all waiting lines on, so the last one has them all.
         waiting = read_report(spark, state_dir, REPORT, "arrived", before).filter("order_date is null")
-        arriving = arriving.unionByName(waiting.select(*columns, F.lit(-1).cast("long").alias("_arrival")))
+        arriving = arriving.unionByName(waiting.select(*LINE_COLUMNS, F.lit(-1).cast("long").alias("_arrival")))
     dates = t.sales_order.select("order_id", F.to_date("ordered_at").alias("order_date"))
-    arrived = run.write("arrived", _newest(arriving, "_arrival").join(dates, "order_id", "left").select(*columns, "order_date"))
+    arrived = run.write("arrived", _newest(arriving, "_arrival").join(dates, "order_id", "left").select(*LINE_COLUMNS, "order_date"))
 
     touched = [r[0] for r in arrived.filter("order_date is not null").select("order_date").distinct().collect()]  # calendar days
     current = arrived.filter("order_date is not null").withColumn("_arrival", F.lit(1))
@@ -94,7 +95,7 @@ def apply_batch(batch: DataFrame, t: Tables, state_dir: str, batch_id: int) -> N
         if folders:
             stored = spark.read.parquet(*folders).filter(F.col("order_date").isin(touched)).join(
                 held, ["order_date", "held_in"], "left_semi")
-            current = current.unionByName(stored.drop("held_in").withColumn("_arrival", F.lit(0)))
+            current = current.unionByName(stored.select(*LINE_COLUMNS, "order_date", F.lit(0).alias("_arrival")))
     lines = run.write("lines", _newest(current, "_arrival").withColumn("held_in", F.lit(run.attempt)).hint("rebalance", "order_date"))
 
     # A touched date left without any valid line gets zero counts, so that older totals do not stay.
@@ -119,7 +120,7 @@ def refresh_daily_sales(
     `checkpoint` keeps the stream's progress; running again after a stop resumes from it.
     """
     shared_dir(spark)
-    stream = read_table_stream(spark, "sales_order_item", source_folder, glob, files_per_batch)
+    stream = read_table_stream(spark, "sales_order_item", source_folder, glob, files_per_batch).select(*LINE_COLUMNS)
     query = (
         stream.writeStream.foreachBatch(lambda df, batch_id: apply_batch(df, t, state_dir, batch_id))
         .option("checkpointLocation", checkpoint)

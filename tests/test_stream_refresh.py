@@ -76,3 +76,16 @@ def test_written_table_has_one_row_per_date_and_keeps_missing_amounts(spark, tmp
     K.apply_batch(lines, t, str(tmp_path), 1)
     written = read_report(spark, str(tmp_path), K.REPORT, "daily").collect()
     assert len(written) == 1 and written[0].order_date == day and written[0].revenue > 0
+
+
+def test_only_columns_behind_the_totals_are_stored(spark, tmp_path, monkeypatch):
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    halves = t.sales_order_item.filter("item_id % 2 = 0"), t.sales_order_item.filter("item_id % 2 = 1")
+    # A state folder may still hold whole lines from an earlier version, waiting ones among them.
+    late = t.with_tables(sales_order=t.sales_order.filter("order_id % 7 <> 0"))
+    with monkeypatch.context() as earlier:
+        earlier.setattr(K, "LINE_COLUMNS", tuple(t.sales_order_item.columns))
+        K.apply_batch(halves[0], late, str(tmp_path), 0)
+    K.apply_batch(halves[1], t, str(tmp_path), 1)
+    assert read_report(spark, str(tmp_path), K.REPORT, "lines").columns == [*K.LINE_COLUMNS, "order_date", "held_in"]
+    assert _rows(K.read_daily_sales(spark, str(tmp_path))) == _rows(K.daily_sales_batch(t))
